@@ -32,6 +32,7 @@ from lotshift.plans import conversions as conv
 from lotshift.plans import panel as pan
 from lotshift.plans import reports as rep
 from lotshift.plans import stock as stk
+from lotshift.plans import summaries as summ
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
@@ -280,3 +281,113 @@ def notebook_conversion_share(spark: SparkSession, tables_dir: str) -> DataFrame
 def notebook_conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), NOTEBOOK)
     return rep.conversion_events(history, NOTEBOOK)
+
+
+# ---------------------------------------------------------------- per-lot and per-site summaries
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pan.classify_use(lot_panel(spark, tables_dir))
+
+
+def site_year_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.site_year_sums(lot_panel(spark, tables_dir))
+
+
+def new_building_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.new_building_test(_classified(spark, tables_dir))
+
+
+def median_area_by_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.median_area_by_use(_classified(spark, tables_dir))
+
+
+def year_bounds_by_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.year_bounds_by_use(_classified(spark, tables_dir))
+
+
+def boundary_row_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.boundary_row_values(_classified(spark, tables_dir))
+
+
+def office_before_res(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.office_before_res(_classified(spark, tables_dir))
+
+
+def sites_with_residential_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pan.sites_with(_classified(spark, tables_dir), conv.is_res())
+
+
+def lot_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.lot_sequence(lot_panel(spark, tables_dir))
+
+
+def site_year_lot_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.site_year_lot_count(lot_panel(spark, tables_dir))
+
+
+def latest_site_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.latest_site_rows(lot_panel(spark, tables_dir))
+
+
+def newest_row_per_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.newest_row_per_lot(lot_panel(spark, tables_dir))
+
+
+def office_rows_first_of_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.office_rows_first_of_site(lot_panel(spark, tables_dir))
+
+
+def class_before_first_res(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.class_before_first_res(lot_panel(spark, tables_dir))
+
+
+def fill_area_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.fill_area_from_latest(lot_panel(spark, tables_dir))
+
+
+def rounded_median_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.rounded_median_area(lot_panel(spark, tables_dir))
+
+
+def area_change_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.area_change_ratios(lot_panel(spark, tables_dir))
+
+
+def class_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.class_transition_counts(lot_panel(spark, tables_dir))
+
+
+def lot_year_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.lot_year_gaps(lot_panel(spark, tables_dir))
+
+
+def duplicate_lot_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summ.duplicate_lot_years(lot_panel(spark, tables_dir))
+
+
+def panel_period_order(spark: SparkSession, tables_dir: str, direction: str = "newest") -> DataFrame:
+    """Every row's rank in the panel, newest year first (or oldest first),
+    ties by input position."""
+    order = NEWEST if direction == "newest" else CHRONO
+    rows = raw_panel(spark, tables_dir).select("src_row", "year")
+    return global_rank(rows, order, "rank").select("src_row", "year", "rank")
+
+
+def sorted_area_listing(spark: SparkSession, tables_dir: str, year: int = 2017) -> DataFrame:
+    """Rows of one year ranked by borough, then building area descending,
+    missing values last."""
+    rows = raw_panel(spark, tables_dir).where(F.col("year") == year).select("src_row", "borough", "bldg_area")
+    order = (("borough", "asc"), ("bldg_area", "desc"), ("src_row", "asc"))
+    return global_rank(rows, order, "rank").select("src_row", "borough", "bldg_area", "rank")
+
+
+def lot_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = lot_panel(spark, tables_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return rows.select("src_row", "lot_key", F.struct(F.col("lon").alias("x"), F.col("lat").alias("y")).alias("point"))
+
+
+def conversion_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2 without writing it: converted floor area per neighborhood over
+    its office stock."""
+    return _share(spark, tables_dir, SCRIPT)

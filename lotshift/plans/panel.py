@@ -88,7 +88,7 @@ def classify_use(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
 def sites_with(df: DataFrame, predicate: F.Column, key: str = "site_key") -> DataFrame:
     """Whole groups of ``key`` in which some row satisfies ``predicate``."""
     keys = df.where(predicate).select(key).distinct()
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_semi").select(*df.columns)
 
 
 def site_year_area(classified: DataFrame, rules: Rules = SCRIPT) -> DataFrame:

@@ -31,7 +31,7 @@ ZONE_COLUMNS = [
 ]
 
 # Every part is a non-empty list of rings; every vertex holds two numbers.
-_READABLE = F.expr(
+_READABLE = (
     "forall(__parts, p -> p IS NOT NULL AND size(p) > 0 AND forall(p, r -> r IS NOT NULL AND "
     "forall(r, v -> v IS NOT NULL AND size(v) >= 2 AND try_element_at(v, 1) IS NOT NULL "
     "AND try_element_at(v, 2) IS NOT NULL)))"
@@ -66,7 +66,7 @@ def parse_zone_features(features: DataFrame) -> DataFrame:
         F.get_json_object(f, "$.properties.borough").alias("borough"),
         feature_parts(f).alias("__parts"),
     )
-    parts = F.when(F.col("__parts").isNotNull() & _READABLE, F.col("__parts"))
+    parts = F.when(F.col("__parts").isNotNull() & F.expr(_READABLE), F.col("__parts"))
     staged = staged.withColumn("parts", parts).drop("__parts")
     vertices = F.flatten(F.flatten(F.col("parts")))
     return staged.select(
