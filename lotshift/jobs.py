@@ -33,6 +33,7 @@ from lotshift.plans import panel as pan
 from lotshift.plans import reports as rep
 from lotshift.plans import stock as stk
 from lotshift.plans import summaries as summ
+from lotshift.plans import zones as zq
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
@@ -391,3 +392,33 @@ def conversion_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 2 without writing it: converted floor area per neighborhood over
     its office stock."""
     return _share(spark, tables_dir, SCRIPT)
+
+
+# ---------------------------------------------------------------- neighborhoods
+
+
+def lots_in_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zq.lots_in_zones(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
+
+
+def lot_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conv.lot_neighborhoods(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir)).select(
+        "lot_key", "located_year", "zone_id", "neighborhood"
+    )
+
+
+def zone_use_area_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zq.zone_use_area_by_year(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
+
+
+def approx_area_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zq.approx_area_quantiles_by_zone(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
+
+
+def approx_distinct_lots_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zq.approx_distinct_lots_by_zone(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
+
+
+def zone_layer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features = read_zone_features(spark, table_path(tables_dir, "zone_features"))
+    return zq.zone_layer_checks(features, parse_zone_features(features))

@@ -361,3 +361,253 @@ CLASS_TRANSITION_COUNTS = _with(LOTS_CTE) + """
 SELECT year, from_group, to_group, CAST(count(DISTINCT lot_key) AS BIGINT) AS n_lots,
        CAST(count(*) AS BIGINT) AS n_pairs
 FROM pairs WHERE rn > 1 AND from_group IS DISTINCT FROM to_group GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- zones and reports
+
+FOCUS = "('Financial District', 'Tribeca', 'Civic Center', 'Midtown')"
+
+ZONES_CTE = """
+zones0 AS (
+  SELECT zone_id, json_extract_string(feature, '$.properties.neighborhood') AS neighborhood,
+         json_extract_string(feature, '$.geometry.type') AS gtype,
+         json_extract(feature, '$.geometry.coordinates') AS coords
+  FROM zone_features),
+zones AS (
+  SELECT zone_id, neighborhood,
+         CASE WHEN gtype = 'Polygon' THEN [TRY_CAST(coords AS DOUBLE[][][])]
+              WHEN gtype = 'MultiPolygon' THEN TRY_CAST(coords AS DOUBLE[][][][]) END AS parts
+  FROM zones0),
+zparts AS (SELECT zone_id, neighborhood, unnest(parts) AS part, generate_subscripts(parts, 1) AS pi
+           FROM zones WHERE parts IS NOT NULL),
+zrings AS (SELECT zone_id, neighborhood, pi, unnest(part) AS ring FROM zparts),
+zedges AS (
+  SELECT zone_id, neighborhood, pi, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+  FROM zrings, LATERAL (SELECT unnest(range(1, len(ring))) AS i))"""
+
+
+def _contains_ctes(points: str, name: str) -> str:
+    """CTE ``name`` (pid, zone_id, neighborhood): zones containing each point
+    of CTE ``points`` (pid, x, y), boundary included, holes excluded."""
+    cross = "((e.x2 - e.x1) * (p.y - e.y1) - (p.x - e.x1) * (e.y2 - e.y1))"
+    return f"""
+{name}_parts AS (
+  SELECT p.pid, e.zone_id, e.neighborhood, e.pi,
+         bool_or({cross} = 0 AND p.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge,
+         count(*) FILTER (WHERE ((e.y1 > p.y) <> (e.y2 > p.y)) AND (({cross} > 0) = (e.y2 > e.y1))) AS crossings
+  FROM {points} p CROSS JOIN zedges e GROUP BY ALL),
+{name} AS (
+  SELECT pid, zone_id, any_value(neighborhood) AS neighborhood FROM {name}_parts
+  GROUP BY pid, zone_id HAVING bool_or(on_edge OR crossings % 2 = 1))"""
+
+
+def _chain(notebook: bool) -> str:
+    """CTEs from the panel to the repaired history ``repaired``."""
+    if notebook:
+        rows = """
+rows0 AS (SELECT * FROM classified WHERE site_key IN (SELECT site_key FROM classified WHERE category IN ('OFF', 'RES'))),
+gate AS (
+  SELECT site_key FROM rows0 GROUP BY site_key
+  HAVING count(*) FILTER (WHERE category = 'OFF') > 0 AND count(*) FILTER (WHERE category = 'RES') > 0
+     AND coalesce(max((CAST(year AS BIGINT) * 10000000000 + src_row)) FILTER (WHERE category = 'OFF')
+                  < min((CAST(year AS BIGINT) * 10000000000 + src_row)) FILTER (WHERE category = 'RES'), false)
+     AND NOT bool_or(coalesce(class_group = 'V', false))),
+selected AS (SELECT * FROM rows0 WHERE coalesce(borough = 'MN', false) AND site_key IN (SELECT site_key FROM gate))"""
+        head = [LOTS_CTE, CHANGED_CTE, CLASSIFIED_CTE, rows]
+    else:
+        head = [LOTS_CTE, CHANGED_CTE, CLASSIFIED_CTE, SYA_CTE, PROFILE_CTE, SELECTED_CTE]
+    tail = """
+hist0 AS (
+  SELECT * FROM selected
+  WHERE site_key IN (SELECT site_key FROM selected WHERE category = 'RES')
+    AND coalesce(class_group IN ('C', 'D', 'O', 'R'), false)),
+history AS (SELECT * FROM hist0 QUALIFY row_number() OVER (PARTITION BY lot_key, year, bldg_class ORDER BY src_row) = 1),
+hpts AS (
+  SELECT lot_key AS pid, lon AS x, lat AS y FROM history WHERE lat IS NOT NULL AND lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lot_key ORDER BY year DESC, src_row) = 1),""" + _contains_ctes("hpts", "hcont") + """,
+hzone AS (SELECT h.pid AS lot_key, arg_min(c.neighborhood, c.zone_id) AS neighborhood
+          FROM hpts h LEFT JOIN hcont c ON h.pid = c.pid GROUP BY h.pid),
+located AS (SELECT h.*, z.neighborhood FROM history h LEFT JOIN hzone z ON h.lot_key = z.lot_key),
+donors AS (
+  SELECT lot_key, arg_min_null(bldg_area, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_bldg,
+         arg_min_null(res_area, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_res,
+         arg_min_null(year, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_year
+  FROM lots WHERE bldg_area > 0 GROUP BY lot_key),
+repaired AS (
+  SELECT l.* REPLACE (CASE WHEN l.bldg_area = 0 THEN d.d_bldg ELSE l.bldg_area END AS bldg_area,
+                      CASE WHEN l.res_area = 0 THEN d.d_res ELSE l.res_area END AS res_area),
+         d.d_year AS donor_year
+  FROM located l LEFT JOIN donors d ON l.lot_key = d.lot_key),
+listed AS (
+  SELECT * FROM repaired QUALIFY row_number() OVER (PARTITION BY site_key ORDER BY year DESC, src_row) = 1),
+listed_focus AS (SELECT * FROM listed WHERE neighborhood IN """ + FOCUS + """),
+labels AS (SELECT site_key, address, neighborhood FROM listed),
+ev_seq AS (
+  SELECT *, row_number() OVER w AS rn, lag(bldg_class) OVER w AS prev_class
+  FROM repaired WINDOW w AS (PARTITION BY site_key ORDER BY year, src_row)),"""
+    area = (
+        "arg_min_null(bldg_area, rn) FILTER (WHERE category = 'RES')"
+        if notebook
+        else "round_even(median(bldg_area) FILTER (WHERE category = 'RES'), 0)"
+    )
+    events = f"""
+events AS (
+  SELECT site_key, arg_min(year, rn) FILTER (WHERE category = 'RES') AS conv_year,
+         arg_min_null(prev_class, rn) FILTER (WHERE category = 'RES') AS conv_from,
+         arg_min_null(bldg_class, rn) FILTER (WHERE category = 'RES') AS conv_to,
+         {area} AS conv_area
+  FROM ev_seq GROUP BY site_key)"""
+    return _with(*head, ZONES_CTE, tail + events)
+
+
+def _stock(strict_office: bool) -> str:
+    bldg = (
+        "CASE WHEN count(bldg_area) = count(*) THEN sum(bldg_area) END"
+        if strict_office
+        else "coalesce(sum(bldg_area), 0)"
+    )
+    return f""",
+stock0 AS (
+  SELECT * FROM (SELECT * FROM lots QUALIFY row_number() OVER (PARTITION BY lot_key ORDER BY year DESC, src_row) = 1)
+  WHERE year = 2017 AND coalesce(borough = 'MN', false)),
+stock1 AS (
+  SELECT s.* REPLACE (CASE WHEN s.bldg_area = 0 THEN d.d_bldg ELSE s.bldg_area END AS bldg_area,
+                      CASE WHEN s.res_area = 0 THEN d.d_res ELSE s.res_area END AS res_area),
+         d.d_year AS donor_year
+  FROM stock0 s LEFT JOIN donors d ON s.lot_key = d.lot_key),
+cdon AS (
+  SELECT lot_key, arg_min_null(lat, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_lat,
+         arg_min_null(lon, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_lon
+  FROM lots WHERE lat IS NOT NULL GROUP BY lot_key),
+stock2 AS (
+  SELECT s.* REPLACE (coalesce(s.lat, c.d_lat) AS lat, coalesce(s.lon, c.d_lon) AS lon)
+  FROM stock1 s LEFT JOIN cdon c ON s.lot_key = c.lot_key),
+spts AS (SELECT lot_key AS pid, lon AS x, lat AS y FROM stock2 WHERE lat IS NOT NULL AND lon IS NOT NULL),
+{_contains_ctes("spts", "scont")[1:]},
+stock_located AS (
+  SELECT s.*, c.zone_id, c.neighborhood FROM stock2 s LEFT JOIN scont c ON s.lot_key = c.pid),
+office1 AS (
+  SELECT * EXCLUDE (f) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_key ORDER BY year DESC, src_row, zone_id NULLS LAST) = 1 AS f
+    FROM stock_located)
+  WHERE (f AND coalesce(class_group = 'O', false)) OR coalesce(bldg_class IN ('RB', 'RC', 'R5'), false)),
+office2 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_key ORDER BY year DESC, src_row, zone_id NULLS LAST) = 1 AS f
+    FROM office1)
+  WHERE f AND neighborhood IN {FOCUS}),
+office_zone AS (
+  SELECT neighborhood, CAST(count(*) AS BIGINT) AS n_office, {bldg} AS office_bldg_area,
+         CASE WHEN count(office_area) = count(*) THEN sum(office_area) END AS office_area
+  FROM office2 GROUP BY neighborhood),
+conv_zone AS (
+  SELECT neighborhood, CAST(count(*) AS BIGINT) AS n_converted, coalesce(sum(bldg_area), 0) AS converted_area
+  FROM stock_located WHERE lot_key IN (SELECT lot_key FROM listed_focus) GROUP BY neighborhood)
+"""
+
+
+_SCRIPT_CHAIN = _chain(False).rstrip("\n")
+_NOTEBOOK_CHAIN = _chain(True).rstrip("\n")
+
+REPAIR_HISTORY = _SCRIPT_CHAIN + f"\nSELECT {SYA_COLS}, neighborhood, donor_year FROM repaired"
+
+LOCATE_HISTORY = _SCRIPT_CHAIN + f"\nSELECT {SYA_COLS}, neighborhood FROM located"
+
+CONVERTED_BUILDINGS_REPORT = _SCRIPT_CHAIN + """
+SELECT site_key, address, bldg_area, neighborhood, zip_code,
+       CAST(row_number() OVER (ORDER BY neighborhood, bldg_area DESC NULLS LAST, year DESC, src_row) AS INTEGER) AS rank
+FROM listed_focus"""
+
+NOTEBOOK_CONVERTED_BUILDINGS = _NOTEBOOK_CHAIN + """
+SELECT site_key, address, bldg_area, neighborhood, zip_code,
+       CAST(row_number() OVER (ORDER BY neighborhood, bldg_area DESC NULLS LAST, year DESC, src_row) AS INTEGER) AS rank
+FROM listed_focus"""
+
+LISTED_BY_ZONE = _SCRIPT_CHAIN + """
+SELECT neighborhood, CAST(count(*) AS BIGINT) AS n_sites, coalesce(sum(bldg_area), 0) AS listed_area
+FROM listed_focus GROUP BY neighborhood"""
+
+LISTED_AREA_TOTALS = _SCRIPT_CHAIN + """
+SELECT neighborhood, CAST(count(*) AS BIGINT) AS n_sites,
+       CASE WHEN count(bldg_area) = count(*) THEN sum(bldg_area) END AS bldg_area_sum,
+       CASE WHEN count(res_area) = count(*) THEN sum(res_area) END AS res_area_sum
+FROM listed_focus GROUP BY neighborhood"""
+
+CONVERSION_EVENTS_REPORT = _SCRIPT_CHAIN + f"""
+SELECT l.address, e.site_key, e.conv_year, e.conv_from, e.conv_to, e.conv_area, l.neighborhood
+FROM events e LEFT JOIN labels l ON e.site_key = l.site_key WHERE l.neighborhood IN {FOCUS}"""
+
+HISTORY_LABELS_JOIN = _SCRIPT_CHAIN + """
+SELECT e.site_key, e.conv_year, e.conv_from, e.conv_to, e.conv_area, l.address, l.neighborhood
+FROM events e LEFT JOIN labels l ON e.site_key = l.site_key"""
+
+CONVERTED_BY_YEAR_REPORT = _SCRIPT_CHAIN + f"""
+SELECT e.conv_year, l.neighborhood,
+       CASE WHEN count(e.conv_area) = count(*) THEN sum(e.conv_area) END AS area_converted
+FROM events e LEFT JOIN labels l ON e.site_key = l.site_key
+WHERE e.site_key IN (SELECT site_key FROM repaired WHERE neighborhood IN {FOCUS})
+GROUP BY e.conv_year, l.neighborhood"""
+
+NOTEBOOK_CONVERSION_EVENTS = _NOTEBOOK_CHAIN + """
+SELECT site_key, conv_year, conv_from, conv_to, conv_area FROM events"""
+
+REPAIR_STOCK_COORDS = _SCRIPT_CHAIN + _stock(False) + f"SELECT {LOT_COLS}, donor_year FROM stock2"
+
+LOCATE_STOCK = _SCRIPT_CHAIN + _stock(False) + f"SELECT {LOT_COLS}, donor_year, zone_id, neighborhood FROM stock_located"
+
+CONVERTED_BY_ZONE = _SCRIPT_CHAIN + _stock(False) + "SELECT * FROM conv_zone"
+
+OFFICE_BY_ZONE = _SCRIPT_CHAIN + _stock(False) + "SELECT * FROM office_zone"
+
+CONVERSION_SHARE_REPORT = _SCRIPT_CHAIN + _stock(False) + """
+SELECT c.neighborhood, c.n_converted, c.converted_area, o.office_bldg_area, o.office_area,
+       c.converted_area / nullif(o.office_bldg_area, 0) AS converted_ratio
+FROM conv_zone c LEFT JOIN office_zone o ON c.neighborhood IS NOT DISTINCT FROM o.neighborhood"""
+
+NOTEBOOK_CONVERSION_SHARE = _NOTEBOOK_CHAIN + _stock(True) + """
+, num AS (
+  SELECT neighborhood, CAST(count(*) AS BIGINT) AS n_converted,
+         CASE WHEN count(res_area) = count(*) THEN sum(res_area) END AS converted_area
+  FROM listed_focus GROUP BY neighborhood)
+SELECT c.neighborhood, c.n_converted, c.converted_area, o.office_bldg_area, o.office_area,
+       c.converted_area / nullif(o.office_bldg_area, 0) AS converted_ratio
+FROM num c LEFT JOIN office_zone o ON c.neighborhood IS NOT DISTINCT FROM o.neighborhood"""
+
+_PANEL_ZONES = _with(LOTS_CTE, ZONES_CTE)
+
+LOTS_IN_ZONES = _PANEL_ZONES.rstrip("\n") + """,
+pts AS (SELECT src_row AS pid, lon AS x, lat AS y FROM lots WHERE lat IS NOT NULL AND lon IS NOT NULL),""" + _contains_ctes(
+    "pts", "cont"
+) + """
+SELECT p.pid AS src_row, c.zone_id, c.neighborhood FROM pts p LEFT JOIN cont c ON p.pid = c.pid"""
+
+_LOT_ZONE_CTE = """,
+lpts AS (
+  SELECT lot_key AS pid, lon AS x, lat AS y, year FROM lots WHERE lat IS NOT NULL AND lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lot_key ORDER BY year DESC, src_row) = 1),""" + _contains_ctes(
+    "lpts", "lcont"
+) + """,
+lot_zone AS (
+  SELECT p.pid AS lot_key, any_value(p.year) AS located_year, min(c.zone_id) AS zone_id,
+         arg_min(c.neighborhood, c.zone_id) AS neighborhood
+  FROM lpts p LEFT JOIN lcont c ON p.pid = c.pid GROUP BY p.pid)"""
+
+LOT_ZONE = _PANEL_ZONES.rstrip("\n") + _LOT_ZONE_CTE + "\nSELECT * FROM lot_zone"
+
+ZONE_USE_AREA_BY_YEAR = _PANEL_ZONES.rstrip("\n") + _LOT_ZONE_CTE + """
+SELECT z.neighborhood, l.year, CAST(count(*) AS BIGINT) AS n_rows,
+       coalesce(sum(l.office_area), 0) AS office_area, coalesce(sum(l.res_area), 0) AS res_area,
+       coalesce(sum(l.retail_area), 0) AS retail_area, coalesce(sum(l.bldg_area), 0) AS bldg_area,
+       CAST(count(*) FILTER (WHERE l.class_group = 'O') AS BIGINT) AS n_office_rows
+FROM lots l LEFT JOIN lot_zone z ON l.lot_key = z.lot_key GROUP BY z.neighborhood, l.year"""
+
+LATEST_OFFICE_TOTALS = _PANEL_ZONES.rstrip("\n") + f""",
+newest AS (
+  SELECT * FROM (SELECT * FROM lots QUALIFY row_number() OVER (PARTITION BY lot_key ORDER BY year DESC, src_row) = 1)
+  WHERE coalesce(class_group = 'O', false) AND lat IS NOT NULL AND lon IS NOT NULL),
+npts AS (SELECT lot_key AS pid, lon AS x, lat AS y FROM newest),{_contains_ctes("npts", "ncont")},
+nzone AS (SELECT pid, arg_min(neighborhood, zone_id) AS neighborhood FROM ncont GROUP BY pid)
+SELECT z.neighborhood, CAST(count(*) AS BIGINT) AS n_lots,
+       CASE WHEN count(n.bldg_area) = count(*) THEN sum(n.bldg_area) END AS bldg_area_sum
+FROM newest n JOIN nzone z ON n.lot_key = z.pid WHERE z.neighborhood IN {FOCUS} GROUP BY z.neighborhood"""

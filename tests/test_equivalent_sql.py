@@ -52,6 +52,26 @@ CASES = {
     "duplicate_lot_years": sql.DUPLICATE_LOT_YEARS,
     "lot_year_gaps": sql.LOT_YEAR_GAPS,
     "class_transition_counts": sql.CLASS_TRANSITION_COUNTS,
+    "locate_history": sql.LOCATE_HISTORY,
+    "repair_history": sql.REPAIR_HISTORY,
+    "history_labels_join": sql.HISTORY_LABELS_JOIN,
+    "listed_by_zone": sql.LISTED_BY_ZONE,
+    "listed_area_totals": sql.LISTED_AREA_TOTALS,
+    "repair_stock_coords": sql.REPAIR_STOCK_COORDS,
+    "locate_stock": sql.LOCATE_STOCK,
+    "converted_by_zone": sql.CONVERTED_BY_ZONE,
+    "office_by_zone": sql.OFFICE_BY_ZONE,
+    "latest_office_totals": sql.LATEST_OFFICE_TOTALS,
+    "converted_buildings_report": sql.CONVERTED_BUILDINGS_REPORT,
+    "conversion_share_report": sql.CONVERSION_SHARE_REPORT,
+    "conversion_events_report": sql.CONVERSION_EVENTS_REPORT,
+    "converted_by_year_report": sql.CONVERTED_BY_YEAR_REPORT,
+    "notebook_converted_buildings": sql.NOTEBOOK_CONVERTED_BUILDINGS,
+    "notebook_conversion_share": sql.NOTEBOOK_CONVERSION_SHARE,
+    "notebook_conversion_events": sql.NOTEBOOK_CONVERSION_EVENTS,
+    "lots_in_zones": sql.LOTS_IN_ZONES,
+    "lot_zone": sql.LOT_ZONE,
+    "zone_use_area_by_year": sql.ZONE_USE_AREA_BY_YEAR,
 }
 
 
