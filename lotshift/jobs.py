@@ -30,6 +30,7 @@ from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, global_rank,
 from lotshift.operators.spatial import locate_points
 from lotshift.plans import conversions as conv
 from lotshift.plans import panel as pan
+from lotshift.plans import quality as qual
 from lotshift.plans import reports as rep
 from lotshift.plans import stock as stk
 from lotshift.plans import summaries as summ
@@ -422,3 +423,19 @@ def approx_distinct_lots_by_zone(spark: SparkSession, tables_dir: str) -> DataFr
 def zone_layer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = read_zone_features(spark, table_path(tables_dir, "zone_features"))
     return zq.zone_layer_checks(features, parse_zone_features(features))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def quarantine_bad_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows no job can key or place, with reasons; clean and quarantined
+    rows are written to tables ``lot_panel_clean`` and ``lot_panel_quarantine``."""
+    clean, bad = qual.split_bad_lots(lot_panel(spark, tables_dir))
+    sinks.save_table(clean, "lot_panel_clean")
+    name = sinks.save_table(bad, "lot_panel_quarantine")
+    return spark.table(name).select("src_row", "year", "bbl", "reasons")
+
+
+def panel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.panel_null_profile(raw_panel(spark, tables_dir))

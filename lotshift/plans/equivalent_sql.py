@@ -611,3 +611,34 @@ nzone AS (SELECT pid, arg_min(neighborhood, zone_id) AS neighborhood FROM ncont
 SELECT z.neighborhood, CAST(count(*) AS BIGINT) AS n_lots,
        CASE WHEN count(n.bldg_area) = count(*) THEN sum(n.bldg_area) END AS bldg_area_sum
 FROM newest n JOIN nzone z ON n.lot_key = z.pid WHERE z.neighborhood IN {FOCUS} GROUP BY z.neighborhood"""
+
+_AREAS = ["bldg_area", "com_area", "res_area", "office_area", "retail_area", "garage_area", "storage_area", "factory_area"]
+
+QUARANTINE_BAD_LOTS = _with(LOTS_CTE) + f"""
+SELECT * FROM (
+  SELECT src_row, year, bbl, list_sort(list_filter([
+      CASE WHEN contains(lot_key, 'NA') THEN 'no_lot_key' END,
+      CASE WHEN NOT coalesce(borough IN ('MN', 'BX', 'BK', 'QN', 'SI'), false) THEN 'bad_borough' END,
+      CASE WHEN bldg_class IS NULL THEN 'no_class' END,
+      CASE WHEN lat IS NULL OR lon IS NULL THEN 'no_point' END,
+      CASE WHEN coalesce(app_bbl <> 0, false) AND app_year IS NULL THEN 'bad_app_date' END,
+      CASE WHEN {" OR ".join(f"coalesce({a} < 0, false)" for a in _AREAS)} THEN 'negative_area' END],
+    lambda x: x IS NOT NULL)) AS reasons
+  FROM lots)
+WHERE len(reasons) > 0"""
+
+_PROFILED = [
+    ("borough", "text"), ("block", "num"), ("lot", "num"), ("bbl", "text"), ("app_bbl", "num"),
+    ("app_date", "text"), ("address", "text"), ("zip_code", "text"), ("bldg_class", "text"),
+    ("bldg_area", "num"), ("com_area", "num"), ("res_area", "num"), ("office_area", "num"),
+    ("retail_area", "num"), ("garage_area", "num"), ("storage_area", "num"), ("factory_area", "num"),
+    ("units_res", "num"), ("year_built", "num"), ("year_alter1", "num"), ("lon", "num"), ("lat", "num"),
+]
+
+PANEL_NULL_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT year, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
+    f"CAST(count(*) FILTER (WHERE {c} = {repr('') if kind == 'text' else 0}) AS BIGINT) AS n_zero "
+    "FROM tax_lots GROUP BY year"
+    for c, kind in _PROFILED
+)

@@ -72,6 +72,8 @@ CASES = {
     "lots_in_zones": sql.LOTS_IN_ZONES,
     "lot_zone": sql.LOT_ZONE,
     "zone_use_area_by_year": sql.ZONE_USE_AREA_BY_YEAR,
+    "quarantine_bad_lots": sql.QUARANTINE_BAD_LOTS,
+    "panel_null_profile": sql.PANEL_NULL_PROFILE,
 }
 
 
