@@ -34,10 +34,12 @@ from lotshift.plans import quality as qual
 from lotshift.plans import reports as rep
 from lotshift.plans import stock as stk
 from lotshift.plans import summaries as summ
+from lotshift.plans import updates as upd
 from lotshift.plans import zones as zq
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
+from lotshift.streaming import updates as stream
 from lotshift.sources.tables import read_panel, read_updates, table_path
 from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_zone_features
 
@@ -439,3 +441,30 @@ def quarantine_bad_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.panel_null_profile(raw_panel(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def merge_lot_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build table ``lot_panel_current`` from the panel and merge the
+    deliveries into it in place; returns the merged table."""
+    table = upd.create_panel_table(raw_panel(spark, tables_dir), "lot_panel_current")
+    upd.merge_into_table(spark, table, updates(spark, tables_dir))
+    return spark.table(table).select(*upd.MERGED_COLUMNS)
+
+
+def stream_lot_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the deliveries as a stream into table ``lot_updates_current``."""
+    source = table_path(tables_dir, "lot_updates")
+    progress = stream.new_checkpoint(spark, "lot_updates_current")
+    table = stream.current_deliveries(spark, source, "lot_updates_current", progress)
+    return spark.table(table)
+
+
+def update_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the deliveries into weekly arrival counts (table ``update_arrivals``)."""
+    source = table_path(tables_dir, "lot_updates")
+    progress = stream.new_checkpoint(spark, "update_arrivals")
+    stream.arrivals_by_week(spark, source, "update_arrivals", progress)
+    return stream.weekly_result(spark, "update_arrivals")

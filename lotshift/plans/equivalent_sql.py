@@ -642,3 +642,34 @@ PANEL_NULL_PROFILE = "\nUNION ALL\n".join(
     "FROM tax_lots GROUP BY year"
     for c, kind in _PROFILED
 )
+
+# ---------------------------------------------------------------- deliveries
+
+_SNAP = RAW_COLS.replace("src_row, ", "")
+_W_SNAP = ", ".join(f"w.{c.strip()}" for c in _SNAP.split(","))
+
+MERGE_LOT_UPDATES = f"""
+WITH w AS (
+  SELECT * FROM lot_updates WHERE bbl IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bbl, year ORDER BY received_at DESC, update_id) = 1),
+rep AS (SELECT bbl, year, min(src_row) AS src_row FROM tax_lots WHERE bbl IS NOT NULL GROUP BY bbl, year)
+SELECT t.src_row, CAST(NULL AS BIGINT) AS update_id, {", ".join(f"t.{c.strip()}" for c in _SNAP.split(","))}
+FROM tax_lots t WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.bbl = t.bbl AND w.year = t.year)
+UNION ALL
+SELECT r.src_row, w.update_id, {_W_SNAP} FROM w LEFT JOIN rep r ON w.bbl = r.bbl AND w.year = r.year
+UNION ALL
+SELECT CAST(NULL AS BIGINT), min(update_id), {_SNAP} FROM lot_updates WHERE bbl IS NULL GROUP BY ALL"""
+
+STREAM_LOT_UPDATES = f"""
+SELECT update_id, received_at, {_SNAP}, n_deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY bbl, year ORDER BY received_at DESC, update_id) AS rn,
+         count(*) OVER (PARTITION BY bbl, year) AS n_deliveries
+  FROM lot_updates WHERE bbl IS NOT NULL)
+WHERE rn = 1"""
+
+UPDATE_ARRIVALS_BY_WEEK = """
+SELECT CAST(date_trunc('week', received_at) AS TIMESTAMP) AS week_start, CAST(count(*) AS BIGINT) AS n_updates,
+       CAST(count(*) FILTER (WHERE year < 2018) AS BIGINT) AS n_restated,
+       CAST(count(*) FILTER (WHERE year >= 2018) AS BIGINT) AS n_new_year,
+       CAST(count(DISTINCT row(bbl, year)) AS BIGINT) AS n_keys
+FROM lot_updates GROUP BY 1"""

@@ -10,7 +10,7 @@ import math
 import os
 import tempfile
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -65,6 +65,8 @@ def _norm(v):
         return _norm(float(v))
     if isinstance(v, int):
         return v
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, (date, datetime)):
         return v.isoformat()
     if isinstance(v, dict):

@@ -74,6 +74,9 @@ CASES = {
     "zone_use_area_by_year": sql.ZONE_USE_AREA_BY_YEAR,
     "quarantine_bad_lots": sql.QUARANTINE_BAD_LOTS,
     "panel_null_profile": sql.PANEL_NULL_PROFILE,
+    "merge_lot_updates": sql.MERGE_LOT_UPDATES,
+    "stream_lot_updates": sql.STREAM_LOT_UPDATES,
+    "update_arrivals_by_week": sql.UPDATE_ARRIVALS_BY_WEEK,
 }
 
 
