@@ -29,6 +29,7 @@ from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, global_rank, keep_first, position, sequence_number
 from lotshift.operators.spatial import locate_points
 from lotshift.plans import conversions as conv
+from lotshift.plans import lineage as lin
 from lotshift.plans import panel as pan
 from lotshift.plans import quality as qual
 from lotshift.plans import reports as rep
@@ -468,3 +469,54 @@ def update_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     progress = stream.new_checkpoint(spark, "update_arrivals")
     stream.arrivals_by_week(spark, source, "update_arrivals", progress)
     return stream.weekly_result(spark, "update_arrivals")
+
+
+# ---------------------------------------------------------------- lineage and the full run
+
+
+def site_lineage_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lot's root lot, following parent keys through any number of hops."""
+    return lin.lineage_roots(lot_panel(spark, tables_dir))
+
+
+REPORT_TABLES = {
+    "converted_buildings_report": ("converted_buildings", ","),
+    "conversion_share_report": ("conversion_share", "\t"),
+    "conversion_events_report": ("conversion_events", "\t"),
+    "converted_by_year_report": ("converted_by_year", "\t"),
+}
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
+    """Build and write the four reports in one run; one row per report with
+    the number of rows written.
+
+    The repaired conversion history, the located stock and the lot donors
+    feed several reports, so each is computed once and checkpointed; every
+    report table is replaced as a whole.
+    """
+    panel = lot_panel(spark, tables_dir)
+    zones = zone_layer(spark, tables_dir)
+    donors = cut_lineage(area_donors(panel))
+    history = cut_lineage(conv.history_rows(panel, zones, rules, donors))
+    stock = cut_lineage(stk.stock_rows(panel, zones, rules, donors))
+    listed_rows = rep.listed_conversions(history, rules)
+    if rules.share_uses_res_area:
+        numerator = rep.listed_residential_area(listed_rows)
+    else:
+        numerator = rep.converted_by_zone(stock, listed_rows)
+    reports = {
+        "converted_buildings_report": rep.converted_buildings(listed_rows),
+        "conversion_share_report": rep.conversion_share(numerator, rep.office_by_zone(stock, rules)),
+        "conversion_events_report": rep.conversion_events_report(history, rules),
+        "converted_by_year_report": rep.converted_by_year(history, rules),
+    }
+    counts = []
+    for report, df in reports.items():
+        table, sep = REPORT_TABLES[report]
+        if report == "converted_buildings_report":
+            written = sinks.save_report(df, table, sep=sep, order_by=["rank"], drop=["rank"])
+        else:
+            written = sinks.save_report(df, table, sep=sep)
+        counts.append((report, spark.table(written).count()))
+    return spark.createDataFrame(counts, "report string, n_rows long")

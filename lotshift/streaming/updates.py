@@ -12,9 +12,11 @@ micro-batch replayed after a failure leaves the same table.
 * :func:`arrivals_by_week` counts deliveries per calendar week of arrival
   (weeks start Monday 00:00 UTC), separating restatements of years before
   ``new_year`` from new-year rows, and counts the distinct keys per week from
-  a state of one row per (week, key).  Weeks that can no longer change, older
-  than the newest arrival by more than ``lateness``, are appended to the
-  output table once.
+  a state of one row per (week, key).  A week that ended more than
+  ``lateness`` before the newest arrival is taken as finished and appended to
+  the output table once; a delivery that arrives later still than that is
+  counted in the state (and in :func:`weekly_result`) but does not rewrite
+  the appended row.
 """
 
 from __future__ import annotations
