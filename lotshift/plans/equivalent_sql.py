@@ -673,3 +673,41 @@ SELECT CAST(date_trunc('week', received_at) AS TIMESTAMP) AS week_start, CAST(co
        CAST(count(*) FILTER (WHERE year >= 2018) AS BIGINT) AS n_new_year,
        CAST(count(DISTINCT row(bbl, year)) AS BIGINT) AS n_keys
 FROM lot_updates GROUP BY 1"""
+
+# ---------------------------------------------------------------- zone layer
+
+_ZONE_PARSE = """
+WITH z0 AS (
+  SELECT zone_id, json_extract_string(feature, '$.properties.neighborhood') AS neighborhood,
+         json_extract_string(feature, '$.properties.borough') AS borough,
+         json_extract_string(feature, '$.geometry.type') AS gtype,
+         json_extract(feature, '$.geometry.coordinates') AS coords
+  FROM zone_features),
+z AS (
+  SELECT zone_id, neighborhood, borough, gtype,
+         CASE WHEN gtype = 'Polygon' AND TRY_CAST(coords AS DOUBLE[][][]) IS NOT NULL
+              THEN [TRY_CAST(coords AS DOUBLE[][][])]
+              WHEN gtype = 'MultiPolygon' THEN TRY_CAST(coords AS DOUBLE[][][][]) END AS parts
+  FROM z0),
+zv AS (
+  SELECT zone_id, flatten(flatten(parts)) AS vs, flatten(parts) AS rings FROM z)"""
+
+INGEST_ZONE_LAYER = _ZONE_PARSE + """
+SELECT z.zone_id, z.neighborhood, z.borough, z.parts,
+       CAST(coalesce(len(z.parts), 0) AS INTEGER) AS n_parts,
+       CAST(coalesce(len(v.rings), 0) AS INTEGER) AS n_rings,
+       list_min(list_transform(v.vs, lambda p: p[1])) AS min_lon,
+       list_min(list_transform(v.vs, lambda p: p[2])) AS min_lat,
+       list_max(list_transform(v.vs, lambda p: p[1])) AS max_lon,
+       list_max(list_transform(v.vs, lambda p: p[2])) AS max_lat
+FROM z JOIN zv v ON z.zone_id = v.zone_id"""
+
+ZONE_LAYER_CHECKS = _ZONE_PARSE + """
+SELECT z.zone_id, z.neighborhood, CASE WHEN z.parts IS NOT NULL THEN z.gtype END AS geometry_type,
+       CAST(coalesce(len(z.parts), 0) AS INTEGER) AS n_parts,
+       CAST(coalesce(len(v.rings), 0) AS INTEGER) AS n_rings,
+       CAST(coalesce(len(v.vs), 0) AS INTEGER) AS n_vertices,
+       list_bool_and(list_transform(v.rings, lambda r: len(r) > 0 AND r[1] = r[len(r)])) AS all_closed,
+       CAST(list_min(list_transform(v.rings, lambda r: len(r))) AS INTEGER) AS min_ring_size,
+       CAST(coalesce(list_sum(list_transform(z.parts, lambda p: len(p) - 1)), 0) AS INTEGER) AS n_holes
+FROM z JOIN zv v ON z.zone_id = v.zone_id"""

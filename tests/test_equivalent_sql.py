@@ -77,6 +77,8 @@ CASES = {
     "merge_lot_updates": sql.MERGE_LOT_UPDATES,
     "stream_lot_updates": sql.STREAM_LOT_UPDATES,
     "update_arrivals_by_week": sql.UPDATE_ARRIVALS_BY_WEEK,
+    "ingest_zone_layer": sql.INGEST_ZONE_LAYER,
+    "zone_layer_checks": sql.ZONE_LAYER_CHECKS,
 }
 
 
