@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotshift.config import HISTORY_GROUPS, OFF, RES, SCRIPT, Rules
-from lotshift.functions.aggregates import any_strict, median_where, strict_sum, value_at_first, value_at_last
+from lotshift.functions.aggregates import any_strict, count_levels, median_where, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of, replace_zero, zero_to_null
 from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, keep_first, position
 from lotshift.operators.spatial import first_zone
-from lotshift.plans.panel import classified_with_sites, classify_use, site_year_area, sites_with
+from lotshift.plans.panel import sites_with, use_category
+from lotshift.session import cut_lineage
 
 PROFILE_COLUMNS = [
     "site_key",
@@ -180,14 +181,39 @@ def repair_history(located: DataFrame, panel: DataFrame, rules: Rules = SCRIPT,
 
 
 def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, donors: DataFrame | None = None) -> DataFrame:
-    """The repaired, located conversion history of the panel under ``rules``."""
+    """The repaired, located conversion history of the panel under ``rules``.
+
+    Gives the same rows as chaining :func:`lotshift.plans.panel.classify_use`,
+    ``site_year_area``, :func:`site_profile`, :func:`select_conversions`,
+    :func:`conversion_history`, :func:`locate_history` and
+    :func:`repair_history`, with fewer passes over the data: the use
+    category is a property of the row alone, so whether a site's class
+    changed and whether it has an OFF or RES row come from one aggregation,
+    and whether a passing site keeps a RES row inside the borough is one more
+    measure of its profile.
+    """
+    in_borough = member_of("borough", [rules.borough])
+    classified = panel.withColumn("category", use_category(rules))
+    flags = classified.groupBy("site_key").agg(
+        count_levels("bldg_class").alias("__n_classes"),
+        F.count_if(member_of("category", [OFF, RES])).alias("__n_use"),
+        F.count_if(is_res() & in_borough).alias("__n_res_here"),
+    )
+    flags = cut_lineage(flags)
+    keep = flags.where((F.col("__n_classes") > 1) & (F.col("__n_use") > 0)).select("site_key")
+    res_here = flags.where(F.col("__n_res_here") > 0).select("site_key")
+    rows = classified.join(keep, "site_key", "left_semi").select(*classified.columns)
     if rules.null_zero_areas:
-        rows = site_year_area(classify_use(panel, rules), rules)
-    else:
-        rows = classified_with_sites(panel, rules)
-    profile = lighter_profile(rows) if not rules.full_gate else site_profile(rows, rules)
-    selected = select_conversions(rows, profile, rules)
-    located = locate_history(conversion_history(selected), zones)
+        rows = rows.withColumn("bldg_area", zero_to_null("bldg_area"))
+        totals = rows.groupBy("site_key", "year").agg(
+            strict_sum("bldg_area").alias("site_area"), F.count_distinct("lot_key").alias("lot_count")
+        )
+        rows = rows.join(totals, ["site_key", "year"], "inner").select(*classified.columns, "site_area", "lot_count")
+    profile = site_profile(rows, rules) if rules.full_gate else lighter_profile(rows)
+    gate = passing_sites(profile, rules).join(res_here, "site_key", "left_semi")
+    selected = rows.where(in_borough & member_of("class_group", HISTORY_GROUPS)).join(gate, "site_key", "left_semi")
+    history = keep_first(selected, ["lot_key", "year", "bldg_class"], NEWEST)
+    located = locate_history(history.select(*rows.columns), zones)
     return repair_history(located, panel, rules, donors)
 
 
