@@ -197,9 +197,17 @@ def locate_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _history_and_stock(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT):
+    """The repaired history and the located stock, each materialized once
+    because every report reads them more than once."""
     panel = lot_panel(spark, tables_dir)
     zones = zone_layer(spark, tables_dir)
-    return conv.history_rows(panel, zones, rules), stk.stock_rows(panel, zones, rules)
+    donors = cut_lineage(area_donors(panel))
+    history = cut_lineage(conv.history_rows(panel, zones, rules, donors))
+    return history, cut_lineage(stk.stock_rows(panel, zones, rules, donors))
+
+
+def _history(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
+    return cut_lineage(conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), rules))
 
 
 def listed(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
@@ -233,7 +241,7 @@ def _share(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
 
 def conversion_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 3, also written as tab-separated table ``conversion_events``."""
-    history = conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), SCRIPT)
+    history = _history(spark, tables_dir)
     report = cut_lineage(rep.conversion_events_report(history, SCRIPT))
     sinks.save_report(report, "conversion_events", sep="\t")
     return report
@@ -241,7 +249,7 @@ def conversion_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def converted_by_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 4, also written as tab-separated table ``converted_by_year``."""
-    history = conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), SCRIPT)
+    history = _history(spark, tables_dir)
     report = cut_lineage(rep.converted_by_year(history, SCRIPT))
     sinks.save_report(report, "converted_by_year", sep="\t")
     return report
@@ -271,7 +279,7 @@ def latest_office_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site events labelled with address and neighborhood, all sites."""
-    history = conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), SCRIPT)
+    history = _history(spark, tables_dir)
     return rep.label_events(rep.conversion_events(history), rep.site_labels(history))
 
 
@@ -284,7 +292,7 @@ def notebook_conversion_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def notebook_conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = conv.history_rows(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), NOTEBOOK)
+    history = _history(spark, tables_dir, NOTEBOOK)
     return rep.conversion_events(history, NOTEBOOK)
 
 

@@ -71,6 +71,20 @@ def zone_index(zones: DataFrame, cells_per_degree: int = 128) -> DataFrame:
     )
 
 
+# Measured index sizes per zone-layer plan, so one session measures a layer once.
+_WEIGHTS: dict[tuple[int, int], int] = {}
+
+
+def index_weight(index: DataFrame, zones: DataFrame, cells_per_degree: int) -> int:
+    """Edges times cells of the zone index: the work and memory a broadcast of
+    it costs.  Measured with one small job and remembered for the layer."""
+    key = (zones.semanticHash(), cells_per_degree)
+    if key not in _WEIGHTS:
+        weight = index.select(F.coalesce(F.sum(F.aggregate("__edges", F.lit(0), lambda a, p: a + F.size(p))), F.lit(0)))
+        _WEIGHTS[key] = int(weight.first()[0])
+    return _WEIGHTS[key]
+
+
 def locate_points(
     points: DataFrame,
     zones: DataFrame,
@@ -89,9 +103,7 @@ def locate_points(
     """
     cpd = float(cells_per_degree)
     index = zone_index(zones, cells_per_degree)
-    weight = index.select(F.coalesce(F.sum(F.aggregate("__edges", F.lit(0), lambda a, p: a + F.size(p))), F.lit(0)))
-    small = weight.first()[0] <= broadcast_limit
-    right = F.broadcast(index) if small else index
+    right = F.broadcast(index) if index_weight(index, zones, cells_per_degree) <= broadcast_limit else index
     left = points.withColumns({"__pcx": F.floor(F.col(x) * cpd), "__pcy": F.floor(F.col(y) * cpd)})
     cond = (
         (left["__pcx"] == right["__zcx"])
