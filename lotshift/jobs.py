@@ -40,6 +40,7 @@ from lotshift.plans import zones as zq
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
+from lotshift.streaming import refresh as live
 from lotshift.streaming import updates as stream
 from lotshift.sources.tables import read_panel, read_updates, table_path
 from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_zone_features
@@ -487,44 +488,16 @@ def site_lineage_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lin.lineage_roots(lot_panel(spark, tables_dir))
 
 
-REPORT_TABLES = {
-    "converted_buildings_report": ("converted_buildings", ","),
-    "conversion_share_report": ("conversion_share", "\t"),
-    "conversion_events_report": ("conversion_events", "\t"),
-    "converted_by_year_report": ("converted_by_year", "\t"),
-}
-
-
 def run_all_reports(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
     """Build and write the four reports in one run; one row per report with
-    the number of rows written.
+    the number of rows written.  See :func:`lotshift.plans.reports.write_reports`."""
+    counts = rep.write_reports(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir), rules)
+    return spark.createDataFrame(list(counts.items()), "report string, n_rows long")
 
-    The repaired conversion history, the located stock and the lot donors
-    feed several reports, so each is computed once and checkpointed; every
-    report table is replaced as a whole.
-    """
-    panel = lot_panel(spark, tables_dir)
-    zones = zone_layer(spark, tables_dir)
-    donors = cut_lineage(area_donors(panel))
-    history = cut_lineage(conv.history_rows(panel, zones, rules, donors))
-    stock = cut_lineage(stk.stock_rows(panel, zones, rules, donors))
-    listed_rows = rep.listed_conversions(history, rules)
-    if rules.share_uses_res_area:
-        numerator = rep.listed_residential_area(listed_rows)
-    else:
-        numerator = rep.converted_by_zone(stock, listed_rows)
-    reports = {
-        "converted_buildings_report": rep.converted_buildings(listed_rows),
-        "conversion_share_report": rep.conversion_share(numerator, rep.office_by_zone(stock, rules)),
-        "conversion_events_report": rep.conversion_events_report(history, rules),
-        "converted_by_year_report": rep.converted_by_year(history, rules),
-    }
-    counts = []
-    for report, df in reports.items():
-        table, sep = REPORT_TABLES[report]
-        if report == "converted_buildings_report":
-            written = sinks.save_report(df, table, sep=sep, order_by=["rank"], drop=["rank"])
-        else:
-            written = sinks.save_report(df, table, sep=sep)
-        counts.append((report, spark.table(written).count()))
-    return spark.createDataFrame(counts, "report string, n_rows long")
+
+def refresh_reports_on_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the four reports current while deliveries stream in; returns the
+    row counts of the reports after the last delivery."""
+    progress = stream.new_checkpoint(spark, "live_reports")
+    counts = live.refresh_reports(spark, tables_dir, progress)
+    return spark.createDataFrame(list(counts.items()), "report string, n_rows long")

@@ -200,3 +200,46 @@ def latest_office_totals(panel: DataFrame, zones: DataFrame, rules: Rules = SCRI
     return rows.groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("n_lots"), strict_sum("bldg_area").alias("bldg_area_sum")
     )
+
+
+REPORT_TABLES = {
+    "converted_buildings_report": ("converted_buildings", ","),
+    "conversion_share_report": ("conversion_share", "\t"),
+    "conversion_events_report": ("conversion_events", "\t"),
+    "converted_by_year_report": ("converted_by_year", "\t"),
+}
+
+
+def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, prefix: str = "") -> dict[str, int]:
+    """Build the four reports from a normalized panel and replace their tables
+    (named ``prefix`` plus the report table name); returns rows per report.
+
+    The repaired history, the located stock and the lot donors feed several
+    reports, so each is computed once and checkpointed.
+    """
+    from lotshift.operators.fill import area_donors
+    from lotshift.plans.conversions import history_rows
+    from lotshift.plans.stock import stock_rows
+    from lotshift.session import cut_lineage
+    from lotshift.sources import sinks
+
+    donors = cut_lineage(area_donors(panel))
+    history = cut_lineage(history_rows(panel, zones, rules, donors))
+    stock = cut_lineage(stock_rows(panel, zones, rules, donors))
+    listed = listed_conversions(history, rules)
+    numerator = listed_residential_area(listed) if rules.share_uses_res_area else converted_by_zone(stock, listed)
+    reports = {
+        "converted_buildings_report": converted_buildings(listed),
+        "conversion_share_report": conversion_share(numerator, office_by_zone(stock, rules)),
+        "conversion_events_report": conversion_events_report(history, rules),
+        "converted_by_year_report": converted_by_year(history, rules),
+    }
+    counts = {}
+    for report, df in reports.items():
+        table, sep = REPORT_TABLES[report]
+        ranked = report == "converted_buildings_report"
+        written = sinks.save_report(
+            df, prefix + table, sep=sep, order_by=["rank"] if ranked else (), drop=["rank"] if ranked else ()
+        )
+        counts[report] = df.sparkSession.table(written).count()
+    return counts
