@@ -117,3 +117,65 @@ def global_rank(df: DataFrame, order: Order, name: str = "rank", partitions: int
         .withColumn(name, F.col("__offset") + local)
         .drop("__part", "__offset")
     )
+
+
+def _pieces(df: DataFrame, keys: Sequence[str], order: Order, partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned on keys then order, materialized, with the
+    partition number in ``__part``.  A key with many rows spans several
+    partitions, each holding a contiguous piece of the key's ordered rows."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.asc_nulls_last(k) for k in keys] + sort_columns(order)
+    return cut_lineage(df.repartitionByRange(n, *cols).withColumn("__part", F.spark_partition_id()))
+
+
+def sequence_number_balanced(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str = "seq", partitions: int | None = None
+) -> DataFrame:
+    """Like :func:`sequence_number`, for keys of any size.
+
+    Rows are numbered inside each (partition, key) piece, and each piece is
+    offset by the row count of the key's pieces in earlier partitions.  Only
+    the piece counts (one row per partition and key) are combined per key.
+    """
+    staged = _pieces(df, keys, order, partitions)
+    piece = ["__part", *keys]
+    local = F.row_number().over(Window.partitionBy(*piece).orderBy(*sort_columns(order)))
+    counts = staged.groupBy(*piece).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*piece, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = staged.withColumn("__local", local).join(offsets, [c for c in piece], "inner")
+    cols = [c for c in df.columns]
+    return numbered.select(*cols, (F.col("__offset") + F.col("__local")).cast("int").alias(name))
+
+
+def previous_values_balanced(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    columns: dict[str, str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Like :func:`previous_values`, for keys of any size.
+
+    Inside each (partition, key) piece the previous row is a plain ``lag``.
+    The first row of a piece takes the values of the last row of the key's
+    nearest earlier piece, found from one row per piece.
+    """
+    staged = _pieces(df, keys, order, partitions)
+    piece = ["__part", *keys]
+    w = Window.partitionBy(*piece).orderBy(*sort_columns(order))
+    sources = sorted(set(columns.values()))
+    lagged = staged.withColumns(
+        {"__first": F.row_number().over(w) == 1, **{f"__lag_{s}": F.lag(s).over(w) for s in sources}}
+    )
+    pos = position(order)
+    ends = staged.groupBy(*piece).agg(F.max_by(F.struct(*[F.col(s).alias(s) for s in sources]), pos).alias("__last"))
+    earlier = Window.partitionBy(*keys).orderBy("__part")
+    carried = ends.select(*piece, F.lag("__last").over(earlier).alias("__carry"))
+    joined = lagged.join(carried, piece, "inner")
+    values = {
+        new: F.when(F.col("__first"), F.col(f"__carry.{src}")).otherwise(F.col(f"__lag_{src}"))
+        for new, src in columns.items()
+    }
+    return joined.withColumns(values).select(*df.columns, *columns.keys())

@@ -6,7 +6,8 @@ serve as building blocks and checks on their own.  Order-dependent answers
 compare ``(year, src_row)`` positions inside aggregates and join one row per
 key back, so no key is ever sorted whole in one task; only the three queries
 that need each row's predecessor (:func:`lot_sequence`,
-:func:`area_change_ratios`, :func:`class_transition_counts`) use windows.
+:func:`area_change_ratios`, :func:`class_transition_counts`) range-partition
+the rows first, so a lot with a large share of the rows spans many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,15 @@ from lotshift.config import RESIDENTIAL_GROUPS
 from lotshift.functions.aggregates import any_strict, median_where, present_sum, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donors
-from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, keep_first, position, previous_values, sequence_number
+from lotshift.operators.ordering import (
+    CHRONO,
+    NEWEST,
+    flag_first,
+    keep_first,
+    position,
+    previous_values_balanced,
+    sequence_number_balanced,
+)
 from lotshift.plans.conversions import is_off, is_res
 from lotshift.schema import LOT_COLUMNS, SNAPSHOT_COLUMNS
 
@@ -126,7 +135,8 @@ def class_before_first_res(panel: DataFrame) -> DataFrame:
 
 
 def lot_sequence(panel: DataFrame) -> DataFrame:
-    return sequence_number(panel, ["lot_key"], CHRONO, "seq").select("src_row", "lot_key", "seq")
+    rows = panel.select("src_row", "lot_key", "year")
+    return sequence_number_balanced(rows, ["lot_key"], CHRONO, "seq").select("src_row", "lot_key", "seq")
 
 
 def fill_area_from_latest(panel: DataFrame) -> DataFrame:
@@ -144,7 +154,8 @@ def rounded_median_area(panel: DataFrame) -> DataFrame:
 def area_change_ratios(panel: DataFrame) -> DataFrame:
     """Per row: residential plus office area, the lot's previous building
     area, the relative and absolute change, and the office share."""
-    prev = previous_values(panel, ["lot_key"], CHRONO, {"prev_area": "bldg_area"})
+    rows = panel.select("src_row", "lot_key", "year", "bldg_area", "res_area", "office_area")
+    prev = previous_values_balanced(rows, ["lot_key"], CHRONO, {"prev_area": "bldg_area"})
     rel = F.try_divide(F.col("bldg_area") - F.col("prev_area"), F.col("prev_area"))
     return prev.select(
         "src_row",
@@ -160,7 +171,7 @@ def area_change_ratios(panel: DataFrame) -> DataFrame:
 def class_transition_counts(panel: DataFrame) -> DataFrame:
     """Year-to-year class-group changes of lots (NULL a group of its own),
     counted by the later row's year and the two groups."""
-    pairs = previous_values(
+    pairs = previous_values_balanced(
         panel.select("lot_key", "year", "src_row", "class_group"),
         ["lot_key"],
         CHRONO,
