@@ -13,21 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotshift.config import NOTEBOOK, SCRIPT, Rules
-from lotshift.functions.aggregates import any_strict, median_where, present_sum, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import (
     borough_digit,
     class_group,
     is_office_class,
     lenient_long,
-    member_of,
     parse_mdy,
     replace_zero,
     unpack_key,
     zero_to_null,
 )
 from lotshift.operators.fill import area_donors
-from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, global_rank, keep_first, position, sequence_number
-from lotshift.operators.spatial import locate_points
+from lotshift.operators.ordering import CHRONO, NEWEST, global_rank
 from lotshift.plans import conversions as conv
 from lotshift.plans import lineage as lin
 from lotshift.plans import panel as pan
@@ -40,10 +37,10 @@ from lotshift.plans import zones as zq
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
-from lotshift.streaming import refresh as live
-from lotshift.streaming import updates as stream
 from lotshift.sources.tables import read_panel, read_updates, table_path
 from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_zone_features
+from lotshift.streaming import refresh as live
+from lotshift.streaming import updates as stream
 
 # ---------------------------------------------------------------- inputs
 

@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from lotshift.config import SCRIPT, Rules
 from lotshift.functions.aggregates import median_where, present_sum, strict_sum, value_at_first
 from lotshift.functions.columns import member_of
+from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, global_rank, keep_first, position
 from lotshift.operators.spatial import first_zone
-from lotshift.plans.conversions import is_res
+from lotshift.plans.conversions import history_rows, is_res
+from lotshift.plans.stock import stock_rows
+from lotshift.session import cut_lineage
+from lotshift.sources import sinks
 
 STOCK_ORDER = (("year", "desc"), ("src_row", "asc"), ("zone_id", "asc"))
 LISTING_ORDER = (("neighborhood", "asc"), ("bldg_area", "desc"), ("year", "desc"), ("src_row", "asc"))
@@ -217,12 +221,6 @@ def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, pre
     The repaired history, the located stock and the lot donors feed several
     reports, so each is computed once and checkpointed.
     """
-    from lotshift.operators.fill import area_donors
-    from lotshift.plans.conversions import history_rows
-    from lotshift.plans.stock import stock_rows
-    from lotshift.session import cut_lineage
-    from lotshift.sources import sinks
-
     donors = cut_lineage(area_donors(panel))
     history = cut_lineage(history_rows(panel, zones, rules, donors))
     stock = cut_lineage(stock_rows(panel, zones, rules, donors))
