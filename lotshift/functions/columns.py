@@ -68,9 +68,15 @@ def number_text(c: Column | str) -> Column:
     return whole.otherwise(d.cast("string"))
 
 
-def compose_key(*parts: Column | str) -> Column:
-    """Join numeric parts with ``_``; a NULL or unreadable part is spelled ``NA``."""
-    return F.concat_ws("_", *[F.coalesce(number_text(p), F.lit("NA")) for p in parts])
+def compose_key(*parts: Column | str, whole: tuple[Column | str, ...] = ()) -> Column:
+    """Join numeric parts with ``_``; a NULL or unreadable part is spelled ``NA``.
+
+    ``parts`` are read as numbers first; ``whole`` parts are integer columns
+    that are already written without leading zeros and are only cast.
+    """
+    texts = [F.coalesce(number_text(p), F.lit("NA")) for p in parts]
+    texts += [F.coalesce(as_col(p).cast("string"), F.lit("NA")) for p in whole]
+    return F.concat_ws("_", *texts)
 
 
 def unpack_key(packed: Column | str) -> Column:
@@ -109,14 +115,14 @@ def parse_mdy(c: Column | str, pivot: int = 69) -> Column:
     and dates that do not exist give NULL.
     """
     c = as_col(c)
-    ok = c.rlike(DATE_SHAPE)
-    m = F.regexp_extract(c, DATE_SHAPE, 1).try_cast("int")
-    d = F.regexp_extract(c, DATE_SHAPE, 2).try_cast("int")
-    ytext = F.regexp_extract(c, DATE_SHAPE, 3)
+    parts = F.split(c, "/")
+    m = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    d = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    ytext = F.try_element_at(parts, F.lit(3))
     y2 = ytext.try_cast("int")
     y = F.when(F.length(ytext) == 4, y2).when(y2 >= pivot, y2 + 1900).otherwise(y2 + 2000)
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def class_group(bldg_class: Column | str = "bldg_class") -> Column:

@@ -661,14 +661,14 @@ UNION ALL
 SELECT CAST(NULL AS BIGINT), min(update_id), {_SNAP} FROM lot_updates WHERE bbl IS NULL GROUP BY ALL"""
 
 STREAM_LOT_UPDATES = f"""
-SELECT update_id, received_at, {_SNAP}, n_deliveries FROM (
+SELECT update_id, received_at AT TIME ZONE 'UTC' AS received_at, {_SNAP}, n_deliveries FROM (
   SELECT *, row_number() OVER (PARTITION BY bbl, year ORDER BY received_at DESC, update_id) AS rn,
          count(*) OVER (PARTITION BY bbl, year) AS n_deliveries
   FROM lot_updates WHERE bbl IS NOT NULL)
 WHERE rn = 1"""
 
 UPDATE_ARRIVALS_BY_WEEK = """
-SELECT CAST(date_trunc('week', received_at) AS TIMESTAMP) AS week_start, CAST(count(*) AS BIGINT) AS n_updates,
+SELECT date_trunc('week', received_at AT TIME ZONE 'UTC') AS week_start, CAST(count(*) AS BIGINT) AS n_updates,
        CAST(count(*) FILTER (WHERE year < 2018) AS BIGINT) AS n_restated,
        CAST(count(*) FILTER (WHERE year >= 2018) AS BIGINT) AS n_new_year,
        CAST(count(DISTINCT row(bbl, year)) AS BIGINT) AS n_keys

@@ -46,7 +46,8 @@ def normalize_lots(raw: DataFrame) -> DataFrame:
             "class_group": class_group("bldg_class"),
         }
     )
-    with_lot = with_boro.withColumn("lot_key", compose_key("boro_code", "block", "lot"))
+    # block and lot are integers by the schema, so they need no number reading.
+    with_lot = with_boro.withColumn("lot_key", compose_key("boro_code", whole=("block", "lot")))
     return with_lot.withColumn("site_key", F.coalesce("parent_key", "lot_key")).select(*LOT_COLUMNS)
 
 
