@@ -70,9 +70,3 @@ def save_report(
         .saveAsTable(full)
     )
     return full
-
-
-def read_report(df_or_spark, name: str, sep: str = ",") -> DataFrame:
-    """A written report read back as text columns (``NA`` stays text)."""
-    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
-    return spark.table(table_name(spark, name))
