@@ -465,8 +465,8 @@ def stream_lot_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the deliveries as a stream into table ``lot_updates_current``."""
     source = table_path(tables_dir, "lot_updates")
     progress = stream.new_checkpoint(spark, "lot_updates_current")
-    table = stream.current_deliveries(spark, source, "lot_updates_current", progress)
-    return spark.table(table)
+    stream.current_deliveries(spark, source, "lot_updates_current", progress)
+    return stream.current_deliveries_table(spark, "lot_updates_current")
 
 
 def update_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:

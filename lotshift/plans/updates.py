@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotshift.schema import PANEL_COLUMNS, SNAPSHOT_COLUMNS
 from lotshift.session import cut_lineage, table_name
+from lotshift.sources.sinks import overwrite_partitions
 
 MERGED_COLUMNS = ["src_row", "update_id", *SNAPSHOT_COLUMNS]
 KEY = ["bbl", "year"]
@@ -84,11 +85,5 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame) -> str
     years = [r[0] for r in updates.select("year").distinct().collect()]
     current = spark.table(table).where(F.col("year").isin(years))
     merged = cut_lineage(merge_updates(current, updates.where(F.col("year").isin(years))))
-    columns = spark.table(table).columns
-    (
-        merged.select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    overwrite_partitions(merged, table)
     return table

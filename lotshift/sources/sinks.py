@@ -70,3 +70,19 @@ def save_report(
         .saveAsTable(full)
     )
     return full
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    Dynamic partition overwrite is a session setting for ``insertInto``; it is
+    switched on for this write only and restored afterwards.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)

@@ -8,7 +8,8 @@ micro-batch replayed after a failure leaves the same table.
   last (ties to the smaller ``update_id``) and the number of deliveries.
   Spark's state store holds one row per key; the winner is chosen with
   ``max_by`` over (received_at, -update_id), which is order-independent, so
-  the result does not depend on arrival order or batch boundaries.
+  the result does not depend on arrival order or batch boundaries.  Each
+  trigger upserts only the changed keys into the output table.
 * :func:`arrivals_by_week` counts deliveries per calendar week of arrival
   (weeks start Monday 00:00 UTC), separating restatements of years before
   ``new_year`` from new-year rows, and counts the distinct keys per week from
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 from lotshift.plans.updates import latest_deliveries
 from lotshift.schema import SNAPSHOT_COLUMNS, UPDATES_SCHEMA
-from lotshift.session import checkpoint_dir, table_name
+from lotshift.session import checkpoint_dir, cut_lineage, table_name
+from lotshift.sources.sinks import overwrite_partitions
 
 DELIVERY_COLUMNS = ["update_id", "received_at", *SNAPSHOT_COLUMNS, "n_deliveries"]
 WEEK_COLUMNS = ["week_start", "n_updates", "n_restated", "n_new_year", "n_keys"]
@@ -63,26 +65,52 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
+def upsert_buckets(batch: DataFrame, full: str, keys: list[str], columns: list[str], buckets: int, batch_id: int) -> None:
+    """Upsert the changed rows of one micro-batch into table ``full``.
+
+    The table is partitioned by a hash bucket of ``keys``; only the buckets
+    the batch touches are read, merged (changed keys replaced) and rewritten.
+    Batch 0 of a fresh stream replaces the table.  Replaying a batch writes
+    the same rows again, so a restart after a failure gives the same table.
+    """
+    session = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+    changed = batch.select(*columns, bucket)
+    if batch_id == 0 or not session.catalog.tableExists(full):
+        changed.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(full)
+        return
+    # At most `buckets` values.
+    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    current = session.table(full).where(F.col("bucket").isin(touched))
+    kept = current.join(changed.select(*keys), [current[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
+    overwrite_partitions(cut_lineage(kept.unionByName(changed)), full)
+
+
 def current_deliveries(
     spark: SparkSession,
     source: str,
     table: str,
     progress: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> str:
     """Run the current-delivery stream over all available input and stop.
 
-    The state table is replaced with the complete aggregate after every
-    micro-batch; ``progress`` is the checkpoint folder of the stream.
+    The stream emits only the keys each micro-batch changes (update mode);
+    they are upserted into ``table``, partitioned by a hash of the key, so a
+    trigger rewrites only the buckets it touches.  ``progress`` is the
+    checkpoint folder of the stream.
     """
     full = table_name(spark, table)
     agg = latest_deliveries(read_deliveries(spark, source, max_files_per_trigger), with_count=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*DELIVERY_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(full)
+        upsert_buckets(batch, full, ["bbl", "year"], DELIVERY_COLUMNS, buckets, batch_id)
 
     query = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -94,6 +122,12 @@ def current_deliveries(
     return full
 
 
+def current_deliveries_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current-delivery table (plain or qualified name) without its bucket column."""
+    name = table if "." in table else table_name(spark, table)
+    return spark.table(name).select(*DELIVERY_COLUMNS)
+
+
 def weekly_counts(keys: DataFrame) -> DataFrame:
     """Per week: deliveries, restatements, new-year rows and distinct keys,
     from per-(week, bbl, year) counts."""

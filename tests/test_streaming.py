@@ -29,11 +29,11 @@ def test_current_deliveries_any_batch_split(spark):
     whole = stream.current_deliveries(
         spark, os.path.join(data_dir("sf0.001"), "lot_updates.parquet"), "t_whole", stream.new_checkpoint(spark, "w")
     )
-    expected = rows_of_spark(spark.table(whole))
+    expected = rows_of_spark(stream.current_deliveries_table(spark, whole))
     folder, files = split_files(spark, 4)
     assert len(files) > 1
     split = stream.current_deliveries(spark, folder, "t_split", stream.new_checkpoint(spark, "s"), max_files_per_trigger=1)
-    assert rows_of_spark(spark.table(split)) == expected
+    assert rows_of_spark(stream.current_deliveries_table(spark, split)) == expected
 
 
 def test_current_deliveries_restart(spark):
@@ -47,7 +47,7 @@ def test_current_deliveries_restart(spark):
         os.link(os.path.join(folder, f), os.path.join(live, f))
     restarted = stream.current_deliveries(spark, live, "t_restart", progress)
     whole = stream.current_deliveries(spark, folder, "t_all", stream.new_checkpoint(spark, "a"))
-    assert rows_of_spark(spark.table(restarted)) == rows_of_spark(spark.table(whole))
+    assert rows_of_spark(stream.current_deliveries_table(spark, restarted)) == rows_of_spark(stream.current_deliveries_table(spark, whole))
 
 
 def test_weekly_arrivals_any_batch_split(spark):
