@@ -1,8 +1,10 @@
 """Structured Streaming jobs over the feed of panel deliveries.
 
 Both jobs keep their progress in a checkpoint folder, so a stopped job
-restarts where it left off, and both write their sink idempotently, so a
-micro-batch replayed after a failure leaves the same table.
+restarts where it left off.  Each trigger emits only the keys it changed, and
+:func:`upsert_buckets` writes them into a table partitioned by a hash of the
+key, rewriting only the touched buckets; a micro-batch replayed after a
+failure writes the same rows again.
 
 * :func:`current_deliveries` keeps, per (bbl, year), the delivery received
   last (ties to the smaller ``update_id``) and the number of deliveries.
@@ -35,6 +37,7 @@ from lotshift.sources.sinks import overwrite_partitions
 
 DELIVERY_COLUMNS = ["update_id", "received_at", *SNAPSHOT_COLUMNS, "n_deliveries"]
 WEEK_COLUMNS = ["week_start", "n_updates", "n_restated", "n_new_year", "n_keys"]
+KEY_COLUMNS = ["week_start", "bbl", "year", "n", "n_restated", "n_new_year", "last_arrival"]
 
 # Spark's tumbling windows start at the Unix epoch, a Thursday; shifting them
 # by four days makes each window a Monday-to-Monday week.
@@ -147,6 +150,7 @@ def arrivals_by_week(
     new_year: int = 2018,
     lateness: str = "14 days",
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> str:
     """Run the weekly-arrivals stream over all available input and stop.
 
@@ -165,7 +169,7 @@ def arrivals_by_week(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(keys_table)
+        upsert_buckets(batch, keys_table, ["week_start", "bbl", "year"], KEY_COLUMNS, buckets, batch_id)
         state = batch.sparkSession.table(keys_table)
         horizon = state.agg(F.max("last_arrival") - F.expr(f"INTERVAL {lateness}")).first()[0]
         if horizon is None:
@@ -176,7 +180,7 @@ def arrivals_by_week(
         finished.select(*WEEK_COLUMNS).write.mode("append").format("parquet").saveAsTable(full)
 
     query = (
-        per_key.writeStream.outputMode("complete")
+        per_key.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
         .foreachBatch(write)
         .trigger(availableNow=True)
