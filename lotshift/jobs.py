@@ -26,6 +26,7 @@ from lotshift.functions.columns import (
 from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, global_rank
 from lotshift.plans import conversions as conv
+from lotshift.plans import likelihood as likely
 from lotshift.plans import lineage as lin
 from lotshift.plans import panel as pan
 from lotshift.plans import quality as qual
@@ -498,3 +499,16 @@ def refresh_reports_on_updates(spark: SparkSession, tables_dir: str) -> DataFram
     progress = stream.new_checkpoint(spark, "live_reports")
     counts = live.refresh_reports(spark, tables_dir, progress)
     return spark.createDataFrame(list(counts.items()), "report string, n_rows long")
+
+
+# ---------------------------------------------------------------- forward-looking model
+
+
+def conversion_likelihood_model(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
+    """Office sites of the stock year scored by the learned likelihood that
+    they turn residential within the next years; the held-out quality of the
+    model is written to table ``conversion_model_metrics``.  See
+    :mod:`lotshift.plans.likelihood`."""
+    scores, metrics = likely.conversion_likelihood(lot_panel(spark, tables_dir), rules)
+    sinks.save_table(spark.createDataFrame(sorted(metrics.items()), "metric string, value double"), "conversion_model_metrics")
+    return scores
