@@ -276,6 +276,11 @@ def latest_office_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.latest_office_totals(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
 
 
+def converted_area_by_class_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted floor area per conversion year, previous and new building class."""
+    return rep.converted_area_by_class_pair(_history(spark, tables_dir))
+
+
 def history_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site events labelled with address and neighborhood, all sites."""
     history = _history(spark, tables_dir)
@@ -370,6 +375,11 @@ def class_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.class_transition_counts(lot_panel(spark, tables_dir))
 
 
+def lot_use_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive years in which a lot keeps its use and class group."""
+    return summ.lot_use_spells(lot_panel(spark, tables_dir))
+
+
 def lot_year_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.lot_year_gaps(lot_panel(spark, tables_dir))
 

@@ -72,9 +72,8 @@ changed AS (
          AS n_classes
   FROM lots GROUP BY site_key HAVING n_classes > 1)"""
 
-CLASSIFIED_CTE = f"""
-tests AS (
-  SELECT *,
+# The office and residential tests of a row, and its use category from them.
+USE_TESTS = """
     ((coalesce(class_group = 'O', false) OR coalesce(bldg_class IN ('RB', 'RC', 'R5'), false))
       AND office_area > res_area AND office_area > garage_area AND office_area > factory_area
       AND office_area > retail_area)
@@ -83,12 +82,19 @@ tests AS (
     (coalesce(class_group IN ('C', 'D'), false)
       OR (coalesce(class_group = 'R', false)
           AND NOT coalesce(bldg_class IN ('RA', 'R5', 'RB', 'RC', 'RG', 'RH', 'RI', 'RK', 'RW', 'RS'), false)))
-    AND (units_res > 2 OR res_area > 2500) AS res_t
+    AND (units_res > 2 OR res_area > 2500) AS res_t"""
+CATEGORY = (
+    "CASE WHEN off_t THEN 'OFF' WHEN NOT off_t THEN "
+    "(CASE WHEN res_t THEN 'RES' WHEN NOT res_t THEN 'OTHER' END) END"
+)
+
+CLASSIFIED_CTE = f"""
+tests AS (
+  SELECT *,{USE_TESTS}
   FROM lots WHERE site_key IN (SELECT site_key FROM changed)),
 classified AS (
   SELECT {LOT_COLS},
-    CASE WHEN off_t THEN 'OFF' WHEN NOT off_t THEN
-      (CASE WHEN res_t THEN 'RES' WHEN NOT res_t THEN 'OTHER' END) END AS category
+    {CATEGORY} AS category
   FROM tests)"""
 
 SYA_CTE = f"""
@@ -711,3 +717,26 @@ SELECT z.zone_id, z.neighborhood, CASE WHEN z.parts IS NOT NULL THEN z.gtype END
        CAST(list_min(list_transform(v.rings, lambda r: len(r))) AS INTEGER) AS min_ring_size,
        CAST(coalesce(list_sum(list_transform(z.parts, lambda p: len(p) - 1)), 0) AS INTEGER) AS n_holes
 FROM z JOIN zv v ON z.zone_id = v.zone_id"""
+
+LOT_USE_SPELLS = _with(LOTS_CTE) + f"""
+, tested AS (SELECT lot_key, year, src_row, class_group,{USE_TESTS} FROM lots),
+per_year AS (
+  SELECT lot_key, year, arg_min_null({CATEGORY}, src_row) AS category,
+         arg_min_null(class_group, src_row) AS class_group
+  FROM tested GROUP BY lot_key, year),
+starts AS (
+  SELECT *, CASE WHEN lag(year) OVER w IS NULL OR lag(year) OVER w <> year - 1
+                   OR lag(category) OVER w IS DISTINCT FROM category
+                   OR lag(class_group) OVER w IS DISTINCT FROM class_group THEN 1 ELSE 0 END AS st
+  FROM per_year WINDOW w AS (PARTITION BY lot_key ORDER BY year)),
+numbered AS (
+  SELECT *, sum(st) OVER (PARTITION BY lot_key ORDER BY year ROWS UNBOUNDED PRECEDING) AS spell FROM starts)
+SELECT lot_key, CAST(spell AS INTEGER) AS spell_no, min(category) AS category, min(class_group) AS class_group,
+       min(year) AS first_year, max(year) AS last_year, CAST(count(*) AS BIGINT) AS n_years
+FROM numbered GROUP BY lot_key, spell"""
+
+CONVERTED_AREA_BY_CLASS_PAIR = _SCRIPT_CHAIN + """
+SELECT conv_year, conv_from, conv_to, CAST(count(*) AS BIGINT) AS n_sites,
+       CASE WHEN count(conv_area) = count(*) THEN sum(conv_area) END AS area_converted,
+       coalesce(sum(conv_area), 0) AS area_known
+FROM events GROUP BY conv_year, conv_from, conv_to"""

@@ -194,6 +194,18 @@ def converted_by_year(history: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     return labelled.groupBy("conv_year", "neighborhood").agg(strict_sum("conv_area").alias("area_converted"))
 
 
+def converted_area_by_class_pair(history: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """Conversion events of all gated sites grouped by conversion year,
+    previous class and new class: number of sites, strict sum of the event
+    area (NULL if any is unknown) and the sum of the known areas."""
+    events = conversion_events(history, rules)
+    return events.groupBy("conv_year", "conv_from", "conv_to").agg(
+        F.count(F.lit(1)).alias("n_sites"),
+        strict_sum("conv_area").alias("area_converted"),
+        present_sum("conv_area").alias("area_known"),
+    )
+
+
 def latest_office_totals(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Lots whose newest row is of class group O and lies in a focus zone
     (smallest containing zone): count and strict building area per zone."""

@@ -12,10 +12,10 @@ the rows first, so a lot with a large share of the rows spans many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotshift.config import RESIDENTIAL_GROUPS
+from lotshift.config import RESIDENTIAL_GROUPS, SCRIPT, Rules
 from lotshift.functions.aggregates import any_strict, median_where, present_sum, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donors
@@ -29,6 +29,7 @@ from lotshift.operators.ordering import (
     sequence_number_balanced,
 )
 from lotshift.plans.conversions import is_off, is_res
+from lotshift.plans.panel import use_category
 from lotshift.schema import LOT_COLUMNS, SNAPSHOT_COLUMNS
 
 
@@ -208,3 +209,38 @@ def duplicate_lot_years(panel: DataFrame) -> DataFrame:
     return groups.where(F.col("n_rows") > 1).select(
         "lot_key", "year", "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"), "min_src_row"
     )
+
+
+def lot_use_spells(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """Per lot, the maximal runs of consecutive snapshot years with the same
+    use category and class group (NULL counts as a value; a missing year ends
+    a run): ``spell_no`` from 1, ``category``, ``class_group``, ``first_year``,
+    ``last_year`` and ``n_years``.
+
+    The use of a lot-year is that of its first row in input order.  One
+    aggregation per (lot, year) comes first, combined map-side, so the window
+    over a lot's years holds at most one row per year however many rows the
+    lot has.
+    """
+    rows = panel.select("lot_key", "year", "src_row", use_category(rules).alias("category"), "class_group")
+    per_year = rows.groupBy("lot_key", "year").agg(
+        F.min_by(F.struct("category", "class_group"), "src_row").alias("__use")
+    ).select("lot_key", "year", "__use.category", "__use.class_group")
+    years = Window.partitionBy("lot_key").orderBy("year")
+    start = (
+        F.lag("year").over(years).isNull()
+        | (F.lag("year").over(years) != F.col("year") - 1)
+        | ~F.lag("category").over(years).eqNullSafe(F.col("category"))
+        | ~F.lag("class_group").over(years).eqNullSafe(F.col("class_group"))
+    )
+    running = years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = per_year.withColumn("__start", start.cast("int")).withColumn(
+        "spell_no", F.sum("__start").over(running).cast("int")
+    )
+    return numbered.groupBy("lot_key", "spell_no").agg(
+        F.min_by("category", "year").alias("category"),
+        F.min_by("class_group", "year").alias("class_group"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+    )

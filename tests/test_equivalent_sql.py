@@ -78,6 +78,8 @@ CASES = {
     "stream_lot_updates": sql.STREAM_LOT_UPDATES,
     "update_arrivals_by_week": sql.UPDATE_ARRIVALS_BY_WEEK,
     "ingest_zone_layer": sql.INGEST_ZONE_LAYER,
+    "lot_use_spells": sql.LOT_USE_SPELLS,
+    "converted_area_by_class_pair": sql.CONVERTED_AREA_BY_CLASS_PAIR,
     "zone_layer_checks": sql.ZONE_LAYER_CHECKS,
 }
 
