@@ -226,24 +226,21 @@ REPORT_TABLES = {
 }
 
 
-def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, prefix: str = "") -> dict[str, int]:
-    """Build the four reports from a normalized panel and replace their tables
-    (named ``prefix`` plus the report table name); returns rows per report.
-
-    The repaired history, the located stock and the lot donors feed several
-    reports, so each is computed once and checkpointed.
-    """
-    donors = cut_lineage(area_donors(panel))
-    history = cut_lineage(history_rows(panel, zones, rules, donors))
-    stock = cut_lineage(stock_rows(panel, zones, rules, donors))
+def build_reports(history: DataFrame, stock: DataFrame, rules: Rules = SCRIPT) -> dict[str, DataFrame]:
+    """The four reports from the repaired history and the located stock."""
     listed = listed_conversions(history, rules)
     numerator = listed_residential_area(listed) if rules.share_uses_res_area else converted_by_zone(stock, listed)
-    reports = {
+    return {
         "converted_buildings_report": converted_buildings(listed),
         "conversion_share_report": conversion_share(numerator, office_by_zone(stock, rules)),
         "conversion_events_report": conversion_events_report(history, rules),
         "converted_by_year_report": converted_by_year(history, rules),
     }
+
+
+def save_reports(reports: dict[str, DataFrame], prefix: str = "") -> dict[str, int]:
+    """Replace the report tables (``prefix`` plus the report table name);
+    returns rows per report."""
     counts = {}
     for report, df in reports.items():
         table, sep = REPORT_TABLES[report]
@@ -253,3 +250,16 @@ def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, pre
         )
         counts[report] = df.sparkSession.table(written).count()
     return counts
+
+
+def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, prefix: str = "") -> dict[str, int]:
+    """Build the four reports from a normalized panel and replace their tables
+    (named ``prefix`` plus the report table name); returns rows per report.
+
+    The repaired history, the located stock and the lot donors feed several
+    reports, so each is computed once and checkpointed.
+    """
+    donors = cut_lineage(area_donors(panel))
+    history = cut_lineage(history_rows(panel, zones, rules, donors))
+    stock = cut_lineage(stock_rows(panel, zones, rules, donors))
+    return save_reports(build_reports(history, stock, rules), prefix)

@@ -2,10 +2,26 @@
 
 A Structured Streaming aggregation holds the winning delivery of every
 (bbl, year) in Spark's state store; the winner is order-independent, so any
-arrival order and batch split lead to the same state.  After each micro-batch
-the panel is re-derived from the base table and the current winners, and the
-four report tables are replaced, so they always match the deliveries received
-so far; a replayed batch rewrites the same tables.
+arrival order and batch split lead to the same state.  Each micro-batch holds
+only the keys whose winner the batch changed (update mode), and the work it
+does grows with what those keys touch, not with the panel:
+
+1. The merged panel is kept as table ``<prefix>panel``, partitioned by a hash
+   bucket of ``bbl``.  Only the buckets of the changed keys are read and
+   merged.
+2. A changed lot-year can alter any site that holds a row of its lot, and a
+   site's history reads every row of its lots (area donors, the lot's
+   neighborhood, the first row per lot-year).  The affected sites and lots
+   are closed under "shares a row" until nothing new is added, starting from
+   the lots and sites of the changed rows before and after the change.
+3. The repaired history and the located stock are recomputed for that slice
+   only and replace the slice in tables ``<prefix>history`` and
+   ``<prefix>stock``; the four reports are rebuilt from those two tables,
+   which hold only gated sites and stock-year lots.
+
+Every write replaces whole tables or partitions with rows computed from the
+tables as they were before the batch, and the panel is written last, so a
+micro-batch replayed after a failure at any step writes the same tables.
 """
 
 from __future__ import annotations
@@ -14,10 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotshift.config import SCRIPT, Rules
+from lotshift.operators.fill import area_donors
+from lotshift.plans.conversions import history_rows
 from lotshift.plans.panel import normalize_lots
-from lotshift.plans.reports import write_reports
-from lotshift.plans.updates import latest_deliveries, merge_updates
+from lotshift.plans.reports import build_reports, save_reports
+from lotshift.plans.stock import stock_rows
+from lotshift.plans.updates import KEY, MERGED_COLUMNS, latest_deliveries, merge_updates
 from lotshift.schema import PANEL_COLUMNS
+from lotshift.session import cut_lineage, table_name
+from lotshift.sources.sinks import overwrite_partitions, save_table
 from lotshift.sources.tables import read_panel, table_path
 from lotshift.sources.zones import parse_zone_features, read_zone_features
 from lotshift.streaming.updates import read_deliveries
@@ -30,11 +51,87 @@ NEW_ROW_OFFSET = 1 << 62
 def panel_with_deliveries(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """The raw panel with the winning deliveries applied, every row with a
     position (``src_row``) so "first row" rules stay exact."""
-    merged = merge_updates(panel, winners)
+    return positioned(merge_updates(panel, winners))
+
+
+def positioned(merged: DataFrame) -> DataFrame:
+    """Merged panel rows (``src_row`` NULL for lot-years new to the panel) as
+    raw panel rows with a position."""
     position = F.coalesce(F.col("src_row"), F.lit(NEW_ROW_OFFSET) + F.col("update_id"))
     return merged.withColumn("src_row", position).select(*PANEL_COLUMNS)
 
 
+def key_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("bbl"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def affected_slice(panel: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sites, lots) reachable from the seeds through panel rows: a site
+    brings in the lots of its rows and a lot the sites of its rows, until a
+    round adds nothing.  Each round is two semi joins against the panel's
+    key columns; the sets are checkpointed so rounds do not stack lineage."""
+    edges = panel.select("lot_key", "site_key")
+    sites = cut_lineage(seed_sites.select("site_key").distinct())
+    lots = cut_lineage(seed_lots.select("lot_key").distinct())
+    sizes = (sites.count(), lots.count())
+    while True:
+        lots = cut_lineage(
+            lots.unionByName(edges.join(sites, "site_key", "left_semi").select("lot_key")).distinct()
+        )
+        sites = cut_lineage(
+            sites.unionByName(edges.join(lots, "lot_key", "left_semi").select("site_key")).distinct()
+        )
+        grown = (sites.count(), lots.count())
+        if grown == sizes:
+            return sites, lots
+        sizes = grown
+
+
+def _rebuild_all(
+    session: SparkSession, base: DataFrame, winners: DataFrame, zones: DataFrame, bare: dict[str, str], rules: Rules, buckets: int
+) -> None:
+    names = {part: table_name(session, name) for part, name in bare.items()}
+    merged = merge_updates(base, winners).select(*MERGED_COLUMNS, key_bucket(buckets))
+    merged.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(names["panel"])
+    panel = normalize_lots(positioned(session.table(names["panel"])))
+    donors = cut_lineage(area_donors(panel))
+    save_table(history_rows(panel, zones, rules, donors), bare["history"])
+    save_table(stock_rows(panel, zones, rules, donors), bare["stock"])
+
+
+def _apply_changes(
+    session: SparkSession, winners: DataFrame, zones: DataFrame, bare: dict[str, str], rules: Rules, buckets: int
+) -> None:
+    names = {part: table_name(session, name) for part, name in bare.items()}
+    # At most `buckets` values.
+    touched = [r[0] for r in winners.select(key_bucket(buckets)).distinct().collect()]
+    if not touched:
+        return
+    stored = session.table(names["panel"])
+    current = stored.where(F.col("bucket").isin(touched))
+    merged = cut_lineage(merge_updates(current, winners).select(*MERGED_COLUMNS, key_bucket(buckets)))
+    keys = winners.select(*KEY)
+    before = normalize_lots(positioned(current.join(keys, KEY, "left_semi")))
+    after_rows = normalize_lots(positioned(merged.join(keys, KEY, "left_semi")))
+    seed_lots = before.select("lot_key").unionByName(after_rows.select("lot_key"))
+    seed_sites = before.select("site_key").unionByName(after_rows.select("site_key"))
+
+    panel = normalize_lots(positioned(stored.where(~F.col("bucket").isin(touched)).unionByName(merged)))
+    sites, lots = affected_slice(panel, seed_lots, seed_sites)
+    rows = cut_lineage(panel.join(sites, "site_key", "left_semi"))
+    donors = area_donors(rows)
+    history = session.table(names["history"])
+    stock = session.table(names["stock"])
+    kept_history = history.join(sites, "site_key", "left_anti").select(*history.columns)
+    kept_stock = stock.join(lots, "lot_key", "left_anti").select(*stock.columns)
+    new_history = kept_history.unionByName(history_rows(rows, zones, rules, donors))
+    new_stock = kept_stock.unionByName(stock_rows(rows, zones, rules, donors))
+    # Materialized first: a table is never read and replaced by one job.
+    save_table(cut_lineage(new_history), bare["history"])
+    save_table(cut_lineage(new_stock), bare["stock"])
+    overwrite_partitions(merged, names["panel"])
+
+
 def refresh_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -42,26 +139,41 @@ def refresh_reports(
     rules: Rules = SCRIPT,
     prefix: str = "live_",
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> dict[str, int]:
     """Run the refresh over all deliveries available now and stop; returns
-    the report row counts after the last micro-batch."""
+    the report row counts after the last micro-batch.
+
+    The first micro-batch of a fresh ``progress`` folder builds the tables
+    from the panel; later ones apply only what changed.
+    """
     deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
     current = latest_deliveries(deliveries)
+    bare = {part: f"{prefix}{part}" for part in ("panel", "history", "stock")}
+    names = {part: table_name(spark, name) for part, name in bare.items()}
     counts: dict[str, int] = {}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        base = read_panel(session, table_path(tables_dir, "tax_lots"))
-        zones = parse_zone_features(read_zone_features(session, table_path(tables_dir, "zone_features")))
-        panel = normalize_lots(panel_with_deliveries(base, batch))
-        counts.update(write_reports(panel, zones, rules, prefix))
+        zones = cut_lineage(parse_zone_features(read_zone_features(session, table_path(tables_dir, "zone_features"))))
+        if batch_id == 0 or not session.catalog.tableExists(names["panel"]):
+            base = read_panel(session, table_path(tables_dir, "tax_lots"))
+            _rebuild_all(session, base, batch, zones, bare, rules, buckets)
+        else:
+            _apply_changes(session, cut_lineage(batch), zones, bare, rules, buckets)
+        for name in names.values():
+            session.catalog.refreshTable(name)
+        reports = build_reports(session.table(names["history"]), session.table(names["stock"]), rules)
+        counts.update(save_reports(reports, prefix))
 
     query = (
-        current.writeStream.outputMode("complete")
+        current.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
         .foreachBatch(refresh)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    for name in names.values():
+        spark.catalog.refreshTable(name)
     return counts

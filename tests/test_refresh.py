@@ -6,17 +6,22 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from lotshift import jobs
+from lotshift.plans.conversions import history_rows
 from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import REPORT_TABLES, write_reports
+from lotshift.plans.stock import stock_rows
 from lotshift.plans.updates import latest_deliveries
-from lotshift.streaming.refresh import panel_with_deliveries, refresh_reports
+from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports
 from lotshift.streaming.updates import new_checkpoint
 from tests.conftest import data_dir, rows_of_spark
 
 
-def test_refresh_matches_batch_reports(spark):
-    source = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_matches_batch_reports(spark, folder):
+    source = data_dir(folder)
     folder = tempfile.mkdtemp(prefix="refresh-input-")
     for name in ("tax_lots", "zone_features"):
         os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
@@ -30,8 +35,24 @@ def test_refresh_matches_batch_reports(spark):
     refresh_reports(spark, folder, new_checkpoint(spark, "refresh"), prefix="live_", max_files_per_trigger=1)
 
     panel = normalize_lots(panel_with_deliveries(jobs.raw_panel(spark, source), latest_deliveries(updates)))
-    write_reports(panel, jobs.zone_layer(spark, source), prefix="batch_")
+    zones = jobs.zone_layer(spark, source)
+    write_reports(panel, zones, prefix="batch_")
     for table, _ in REPORT_TABLES.values():
         spark.catalog.refreshTable(f"live_{table}")
         assert rows_of_spark(spark.table(f"live_{table}")) == rows_of_spark(spark.table(f"batch_{table}"))
+    # The history and stock patched batch by batch equal those of the merged panel.
+    assert rows_of_spark(spark.table("live_history")) == rows_of_spark(history_rows(panel, zones))
+    assert rows_of_spark(spark.table("live_stock")) == rows_of_spark(stock_rows(panel, zones))
     shutil.rmtree(folder)
+
+
+def test_affected_slice_is_the_connected_part(spark):
+    # Made-up keys: lots a, b share site S; b also has rows in site T; c sits
+    # alone in U; d in T.  From lot a the whole of {S, T} x {a, b, d} is reached.
+    edges = [("a", "S"), ("b", "S"), ("b", "T"), ("d", "T"), ("c", "U"), ("a", "S")]
+    panel = spark.createDataFrame(edges, "lot_key string, site_key string")
+    seeds_lots = spark.createDataFrame([("a",)], "lot_key string")
+    seeds_sites = spark.createDataFrame([("V",)], "site_key string")
+    sites, lots = affected_slice(panel, seeds_lots, seeds_sites)
+    assert {r[0] for r in sites.collect()} == {"S", "T", "V"}
+    assert {r[0] for r in lots.collect()} == {"a", "b", "d"}
