@@ -6,7 +6,8 @@ expressions and stays inside the JVM:
 1. Each zone's bounding box is cut into grid cells of ``1 / cells_per_degree``
    degrees.  ``cells_per_degree`` is a power of two, so cell numbers are exact
    in floating point and a point on a cell border lands in the same cell as
-   the zone edge through it.
+   the zone edge through it.  Each cell keeps only the zone edges a ray from
+   one of its points can meet.
 2. A point has exactly one cell, so an equi join on the cell yields each
    candidate zone at most once.  The index is broadcast only after its size
    has been measured against ``broadcast_limit``; a larger layer is joined by
@@ -68,7 +69,27 @@ def zone_index(zones: DataFrame, cells_per_degree: int = 128) -> DataFrame:
         "__edges",
         "__zcx",
         F.explode(F.sequence(F.floor(F.col("min_lat") * cpd), F.floor(F.col("max_lat") * cpd))).alias("__zcy"),
-    )
+    ).withColumn("__edges", _edges_for_cell(cpd))
+
+
+def _edges_for_cell(cpd: float) -> Column:
+    """The part edges a point of the cell can lie on or whose crossing it can
+    count: those reaching into the cell's latitude band and reaching at least
+    the cell's west side.  A ray cast east from a point of the cell meets no
+    other edge, so the test stays exact while each cell keeps only the edges
+    near it (a large polygon no longer costs every point all its edges)."""
+    south = F.col("__zcy") / F.lit(cpd)
+    north = (F.col("__zcy") + 1) / F.lit(cpd)
+    west = F.col("__zcx") / F.lit(cpd)
+
+    def near(e: Column) -> Column:
+        return (
+            (F.greatest(e["y1"], e["y2"]) >= south)
+            & (F.least(e["y1"], e["y2"]) <= north)
+            & (F.greatest(e["x1"], e["x2"]) >= west)
+        )
+
+    return F.transform("__edges", lambda part: F.filter(part, near))
 
 
 # Measured index sizes per zone-layer plan, so one session measures a layer once.

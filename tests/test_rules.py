@@ -102,3 +102,44 @@ def test_point_in_polygon_cases(spark):
     got = {r.pid: r.zone_id for r in locate_points(points, zones).collect()}
     assert got == {1: 0, 2: 0, 3: None, 4: None, 5: 1, 6: 0, 7: None}
     assert locate_points(points, zones, cells_per_degree=1024).count() == 7
+
+
+def _inside(poly_rings, x, y):
+    """Direct test: on an edge of any ring, or an odd number of ray crossings."""
+    crossings = 0
+    for ring in poly_rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            cross = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+            if cross == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+                return True
+            if (y1 > y) != (y2 > y) and (cross > 0) == (y2 > y1):
+                crossings += 1
+    return crossings % 2 == 1
+
+
+def test_many_edge_polygon_matches_direct_test(spark):
+    import math
+    import random
+
+    # Made-up layer: a 1500-vertex star with a star-shaped hole, spanning many
+    # grid cells, so each cell keeps only part of the edges.
+    def star(cx, cy, r_out, r_in, n):
+        pts = []
+        for i in range(n):
+            r = r_out if i % 2 == 0 else r_in
+            a = 2 * math.pi * i / n
+            pts.append([round(cx + r * math.cos(a), 9), round(cy + r * math.sin(a), 9)])
+        return pts + [pts[0]]
+
+    outer = star(0.1, 0.1, 0.09, 0.07, 1500)
+    hole = star(0.1, 0.1, 0.03, 0.02, 300)
+    feature = {"type": "Feature", "properties": {"neighborhood": "Star"},
+               "geometry": {"type": "Polygon", "coordinates": [outer, hole]}}
+    zones = parse_zone_features(spark.createDataFrame([(0, json.dumps(feature))], "zone_id int, feature string"))
+    rng = random.Random(5)
+    pts = [(i, rng.uniform(0.0, 0.2), rng.uniform(0.0, 0.2)) for i in range(3000)]
+    pts += [(3000 + i, outer[i][0], outer[i][1]) for i in range(0, 1500, 50)]  # vertices
+    points = spark.createDataFrame(pts, "pid int, lon double, lat double")
+    got = {r.pid for r in locate_points(points, zones).where("zone_id = 0").collect()}
+    want = {pid for pid, x, y in pts if _inside([outer, hole], x, y)}
+    assert got == want
