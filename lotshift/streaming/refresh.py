@@ -15,9 +15,10 @@ does grows with what those keys touch, not with the panel:
    are closed under "shares a row" until nothing new is added, starting from
    the lots and sites of the changed rows before and after the change.
 3. The repaired history and the located stock are recomputed for that slice
-   only and replace the slice in tables ``<prefix>history`` and
-   ``<prefix>stock``; the four reports are rebuilt from those two tables,
-   which hold only gated sites and stock-year lots.
+   only and replace it in tables ``<prefix>history`` (bucketed by site) and
+   ``<prefix>stock`` (bucketed by lot), rewriting only the buckets of the
+   slice; the four reports are rebuilt from those two tables, which hold only
+   gated sites and stock-year lots.
 
 Every write replaces whole tables or partitions with rows computed from the
 tables as they were before the batch, and the panel is written last, so a
@@ -38,7 +39,7 @@ from lotshift.plans.stock import stock_rows
 from lotshift.plans.updates import KEY, MERGED_COLUMNS, latest_deliveries, merge_updates
 from lotshift.schema import PANEL_COLUMNS
 from lotshift.session import cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions, save_table
+from lotshift.sources.sinks import overwrite_partitions
 from lotshift.sources.tables import read_panel, table_path
 from lotshift.sources.zones import parse_zone_features, read_zone_features
 from lotshift.streaming.updates import read_deliveries
@@ -61,8 +62,43 @@ def positioned(merged: DataFrame) -> DataFrame:
     return merged.withColumn("src_row", position).select(*PANEL_COLUMNS)
 
 
-def key_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("bbl"), F.lit(buckets)).cast("int").alias("bucket")
+def key_bucket(buckets: int, key: str = "bbl") -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def replace_buckets(rows: DataFrame, table: str, touched: list[int]) -> None:
+    """Make the ``touched`` buckets of ``table`` hold exactly ``rows`` (which
+    carry a ``bucket`` column and lie in those buckets).
+
+    The rows are materialized first, written with dynamic partition
+    overwrite, and touched buckets left without rows are dropped, so a bucket
+    whose last site or lot went away does not keep stale rows.
+    """
+    session = rows.sparkSession
+    staged = cut_lineage(rows)
+    # At most len(touched) values.
+    present = {r[0] for r in staged.select("bucket").distinct().collect()}
+    overwrite_partitions(staged, table)
+    for bucket in sorted(set(touched) - present):
+        session.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket = {int(bucket)})")
+    session.catalog.refreshTable(table)
+
+
+def _save_bucketed(rows: DataFrame, table: str, key: str, buckets: int) -> None:
+    rows.withColumn("bucket", key_bucket(buckets, key)).write.mode("overwrite").partitionBy("bucket").format(
+        "parquet"
+    ).saveAsTable(table)
+
+
+def _patch(table: DataFrame, name: str, key: str, changed: DataFrame, fresh: DataFrame, buckets: int) -> None:
+    """Replace the rows of the ``changed`` keys in bucketed table ``name``
+    with ``fresh``, rewriting only the buckets those keys hash to."""
+    # At most `buckets` values.
+    touched = [r[0] for r in changed.select(key_bucket(buckets, key)).distinct().collect()]
+    if not touched:
+        return
+    kept = table.where(F.col("bucket").isin(touched)).join(changed, key, "left_anti").select(*table.columns)
+    replace_buckets(kept.unionByName(fresh.withColumn("bucket", key_bucket(buckets, key))), name, touched)
 
 
 def affected_slice(panel: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,21 +124,19 @@ def affected_slice(panel: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame
 
 
 def _rebuild_all(
-    session: SparkSession, base: DataFrame, winners: DataFrame, zones: DataFrame, bare: dict[str, str], rules: Rules, buckets: int
+    session: SparkSession, base: DataFrame, winners: DataFrame, zones: DataFrame, names: dict[str, str], rules: Rules, buckets: int
 ) -> None:
-    names = {part: table_name(session, name) for part, name in bare.items()}
     merged = merge_updates(base, winners).select(*MERGED_COLUMNS, key_bucket(buckets))
     merged.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(names["panel"])
     panel = normalize_lots(positioned(session.table(names["panel"])))
     donors = cut_lineage(area_donors(panel))
-    save_table(history_rows(panel, zones, rules, donors), bare["history"])
-    save_table(stock_rows(panel, zones, rules, donors), bare["stock"])
+    _save_bucketed(history_rows(panel, zones, rules, donors), names["history"], "site_key", buckets)
+    _save_bucketed(stock_rows(panel, zones, rules, donors), names["stock"], "lot_key", buckets)
 
 
 def _apply_changes(
-    session: SparkSession, winners: DataFrame, zones: DataFrame, bare: dict[str, str], rules: Rules, buckets: int
+    session: SparkSession, winners: DataFrame, zones: DataFrame, names: dict[str, str], rules: Rules, buckets: int
 ) -> None:
-    names = {part: table_name(session, name) for part, name in bare.items()}
     # At most `buckets` values.
     touched = [r[0] for r in winners.select(key_bucket(buckets)).distinct().collect()]
     if not touched:
@@ -122,13 +156,8 @@ def _apply_changes(
     donors = area_donors(rows)
     history = session.table(names["history"])
     stock = session.table(names["stock"])
-    kept_history = history.join(sites, "site_key", "left_anti").select(*history.columns)
-    kept_stock = stock.join(lots, "lot_key", "left_anti").select(*stock.columns)
-    new_history = kept_history.unionByName(history_rows(rows, zones, rules, donors))
-    new_stock = kept_stock.unionByName(stock_rows(rows, zones, rules, donors))
-    # Materialized first: a table is never read and replaced by one job.
-    save_table(cut_lineage(new_history), bare["history"])
-    save_table(cut_lineage(new_stock), bare["stock"])
+    _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules, donors), buckets)
+    _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules, donors), buckets)
     overwrite_partitions(merged, names["panel"])
 
 
@@ -149,8 +178,7 @@ def refresh_reports(
     """
     deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
     current = latest_deliveries(deliveries)
-    bare = {part: f"{prefix}{part}" for part in ("panel", "history", "stock")}
-    names = {part: table_name(spark, name) for part, name in bare.items()}
+    names = {part: table_name(spark, f"{prefix}{part}") for part in ("panel", "history", "stock")}
     counts: dict[str, int] = {}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -158,12 +186,14 @@ def refresh_reports(
         zones = cut_lineage(parse_zone_features(read_zone_features(session, table_path(tables_dir, "zone_features"))))
         if batch_id == 0 or not session.catalog.tableExists(names["panel"]):
             base = read_panel(session, table_path(tables_dir, "tax_lots"))
-            _rebuild_all(session, base, batch, zones, bare, rules, buckets)
+            _rebuild_all(session, base, batch, zones, names, rules, buckets)
         else:
-            _apply_changes(session, cut_lineage(batch), zones, bare, rules, buckets)
+            _apply_changes(session, cut_lineage(batch), zones, names, rules, buckets)
         for name in names.values():
             session.catalog.refreshTable(name)
-        reports = build_reports(session.table(names["history"]), session.table(names["stock"]), rules)
+        history = session.table(names["history"]).drop("bucket")
+        stock = session.table(names["stock"]).drop("bucket")
+        reports = build_reports(history, stock, rules)
         counts.update(save_reports(reports, prefix))
 
     query = (

@@ -14,7 +14,7 @@ from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import REPORT_TABLES, write_reports
 from lotshift.plans.stock import stock_rows
 from lotshift.plans.updates import latest_deliveries
-from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports
+from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports, replace_buckets
 from lotshift.streaming.updates import new_checkpoint
 from tests.conftest import data_dir, rows_of_spark
 
@@ -41,8 +41,8 @@ def test_refresh_matches_batch_reports(spark, folder):
         spark.catalog.refreshTable(f"live_{table}")
         assert rows_of_spark(spark.table(f"live_{table}")) == rows_of_spark(spark.table(f"batch_{table}"))
     # The history and stock patched batch by batch equal those of the merged panel.
-    assert rows_of_spark(spark.table("live_history")) == rows_of_spark(history_rows(panel, zones))
-    assert rows_of_spark(spark.table("live_stock")) == rows_of_spark(stock_rows(panel, zones))
+    assert rows_of_spark(spark.table("live_history").drop("bucket")) == rows_of_spark(history_rows(panel, zones))
+    assert rows_of_spark(spark.table("live_stock").drop("bucket")) == rows_of_spark(stock_rows(panel, zones))
     shutil.rmtree(folder)
 
 
@@ -56,3 +56,13 @@ def test_affected_slice_is_the_connected_part(spark):
     sites, lots = affected_slice(panel, seeds_lots, seeds_sites)
     assert {r[0] for r in sites.collect()} == {"S", "T", "V"}
     assert {r[0] for r in lots.collect()} == {"a", "b", "d"}
+
+
+def test_replace_buckets_clears_emptied_buckets(spark):
+    rows = spark.createDataFrame([(i, i % 4) for i in range(12)], "id long, bucket int")
+    rows.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable("bucket_probe")
+    # Bucket 1 gets new rows, bucket 3 loses all of its rows, 0 and 2 are untouched.
+    fresh = spark.createDataFrame([(101, 1), (105, 1)], "id long, bucket int")
+    replace_buckets(fresh, "default.bucket_probe", [1, 3])
+    got = sorted(tuple(r) for r in spark.table("bucket_probe").collect())
+    assert got == sorted([(0, 0), (4, 0), (8, 0), (2, 2), (6, 2), (10, 2), (101, 1), (105, 1)])
