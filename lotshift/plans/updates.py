@@ -64,26 +64,42 @@ def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updated).unionByName(keyless)
 
 
-def create_panel_table(panel: DataFrame, name: str) -> str:
-    """Write the raw panel as table ``name`` partitioned by year, with an
-    empty ``update_id`` column; returns the qualified name."""
+def key_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the raw key ``bbl`` (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64("bbl"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def create_panel_table(panel: DataFrame, name: str, buckets: int = 16) -> str:
+    """Write the raw panel as table ``name`` partitioned by year and by a hash
+    bucket of ``bbl``, with an empty ``update_id`` column; returns the
+    qualified name.  Size ``buckets`` so one partition is a few files."""
     full = table_name(panel.sparkSession, name)
     rows = panel.select(*PANEL_COLUMNS).withColumn("update_id", F.lit(None).cast("long")).select(*MERGED_COLUMNS)
-    rows.write.mode("overwrite").partitionBy("year").format("parquet").saveAsTable(full)
+    rows = rows.withColumn("bucket", key_bucket(buckets))
+    rows.write.mode("overwrite").partitionBy("year", "bucket").format("parquet").saveAsTable(full)
     return full
 
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame) -> str:
-    """Apply ``updates`` to the year-partitioned panel table in place.
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, buckets: int = 16) -> str:
+    """Apply ``updates`` to the panel table made by :func:`create_panel_table`
+    (with the same ``buckets``) in place.
 
-    Only the year partitions touched by a delivery are read and rewritten.
-    The merged partitions are first materialized in the checkpoint folder, so
-    the table is never read and written by the same job; the rewrite then
-    replaces just those partitions.  Because the merge is idempotent, a rerun
-    after a stop at any point leaves the same table.
+    Only the (year, bucket) partitions holding a delivered key are read and
+    rewritten; every other partition is left as it is.  The merged partitions
+    are first materialized in the checkpoint folder, so the table is never
+    read and written by the same job; the rewrite then replaces just those
+    partitions.  Because the merge is idempotent, a rerun after a stop at any
+    point leaves the same table.
     """
-    years = [r[0] for r in updates.select("year").distinct().collect()]
-    current = spark.table(table).where(F.col("year").isin(years))
-    merged = cut_lineage(merge_updates(current, updates.where(F.col("year").isin(years))))
-    overwrite_partitions(merged, table)
+    touched = updates.select("year", key_bucket(buckets)).distinct()
+    # At most (distinct years) x buckets rows.
+    pairs = touched.collect()
+    if not pairs:
+        return table
+    years = sorted({r["year"] for r in pairs})
+    ids = sorted({r["bucket"] for r in pairs})
+    stored = spark.table(table).where(F.col("year").isin(years) & F.col("bucket").isin(ids))
+    current = stored.join(F.broadcast(touched), ["year", "bucket"], "left_semi")
+    merged = merge_updates(current, updates).withColumn("bucket", key_bucket(buckets))
+    overwrite_partitions(cut_lineage(merged), table)
     return table

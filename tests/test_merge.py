@@ -1,4 +1,4 @@
-"""The in-place merge keeps untouched year partitions and can be rerun."""
+"""The in-place merge keeps untouched partitions and can be rerun."""
 
 from __future__ import annotations
 
@@ -19,3 +19,28 @@ def test_merge_touching_some_years(spark):
     assert rows_of_spark(spark.table(table).select(*MERGED_COLUMNS)) == expected
     merge_into_table(spark, table, updates)
     assert rows_of_spark(spark.table(table).select(*MERGED_COLUMNS)) == expected
+
+
+def _files_by_partition(spark, table):
+    """Data files of the table grouped by their year partition folder."""
+    out = {}
+    for path in spark.table(table).inputFiles():
+        year = int(path.split("year=")[1].split("/")[0])
+        out.setdefault(year, set()).add(path)
+    return out
+
+
+def test_merge_rewrites_only_touched_partitions(spark):
+    path = data_dir("odd")
+    panel = jobs.raw_panel(spark, path)
+    updates = jobs.updates(spark, path).where(F.col("year") == 2010)
+    table = create_panel_table(panel, "merge_touched_only", buckets=8)
+    before = _files_by_partition(spark, table)
+    merge_into_table(spark, table, updates, buckets=8)
+    spark.catalog.refreshTable(table)
+    after = _files_by_partition(spark, table)
+    assert before.keys() == after.keys()
+    assert all(after[year] == before[year] for year in before if year != 2010)
+    assert after[2010] != before[2010]
+    expected = rows_of_spark(merge_updates(panel, updates).select(*MERGED_COLUMNS))
+    assert rows_of_spark(spark.table(table).select(*MERGED_COLUMNS)) == expected
