@@ -13,7 +13,11 @@ does grows with what those keys touch, not with the panel:
    site's history reads every row of its lots (area donors, the lot's
    neighborhood, the first row per lot-year).  The affected sites and lots
    are closed under "shares a row" until nothing new is added, starting from
-   the lots and sites of the changed rows before and after the change.
+   the lots and sites of the changed rows before and after the change.  The
+   closure reads table ``<prefix>links``, the distinct (lot, site) pairs the
+   panel has held: one row per pair instead of one per lot-year.  Pairs are
+   only ever added; a pair a later delivery made stale can only widen the
+   slice, and a wider slice is recomputed just as exactly.
 3. The repaired history and the located stock are recomputed for that slice
    only and replace it in tables ``<prefix>history`` (bucketed by site) and
    ``<prefix>stock`` (bucketed by lot), rewriting only the buckets of the
@@ -101,12 +105,13 @@ def _patch(table: DataFrame, name: str, key: str, changed: DataFrame, fresh: Dat
     replace_buckets(kept.unionByName(fresh.withColumn("bucket", key_bucket(buckets, key))), name, touched)
 
 
-def affected_slice(panel: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sites, lots) reachable from the seeds through panel rows: a site
-    brings in the lots of its rows and a lot the sites of its rows, until a
-    round adds nothing.  Each round is two semi joins against the panel's
-    key columns; the sets are checkpointed so rounds do not stack lineage."""
-    edges = panel.select("lot_key", "site_key")
+def affected_slice(links: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sites, lots) reachable from the seeds through ``links`` (``lot_key``,
+    ``site_key`` pairs: panel rows, or the distinct pairs they hold): a site
+    brings in the lots linked to it and a lot its sites, until a round adds
+    nothing.  Each round is two semi joins against the links; the sets are
+    checkpointed so rounds do not stack lineage."""
+    edges = links.select("lot_key", "site_key")
     sites = cut_lineage(seed_sites.select("site_key").distinct())
     lots = cut_lineage(seed_lots.select("lot_key").distinct())
     sizes = (sites.count(), lots.count())
@@ -129,6 +134,7 @@ def _rebuild_all(
     merged = merge_updates(base, winners).select(*MERGED_COLUMNS, key_bucket(buckets))
     merged.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(names["panel"])
     panel = normalize_lots(positioned(session.table(names["panel"])))
+    panel.select("lot_key", "site_key").distinct().write.mode("overwrite").format("parquet").saveAsTable(names["links"])
     donors = cut_lineage(area_donors(panel))
     _save_bucketed(history_rows(panel, zones, rules, donors), names["history"], "site_key", buckets)
     _save_bucketed(stock_rows(panel, zones, rules, donors), names["stock"], "lot_key", buckets)
@@ -150,14 +156,17 @@ def _apply_changes(
     seed_lots = before.select("lot_key").unionByName(after_rows.select("lot_key"))
     seed_sites = before.select("site_key").unionByName(after_rows.select("site_key"))
 
+    new_links = cut_lineage(after_rows.select("lot_key", "site_key").distinct())
+    links = session.table(names["links"]).unionByName(new_links)
+    sites, lots = affected_slice(links, seed_lots, seed_sites)
     panel = normalize_lots(positioned(stored.where(~F.col("bucket").isin(touched)).unionByName(merged)))
-    sites, lots = affected_slice(panel, seed_lots, seed_sites)
     rows = cut_lineage(panel.join(sites, "site_key", "left_semi"))
     donors = area_donors(rows)
     history = session.table(names["history"])
     stock = session.table(names["stock"])
     _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules, donors), buckets)
     _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules, donors), buckets)
+    new_links.write.mode("append").format("parquet").saveAsTable(names["links"])
     overwrite_partitions(merged, names["panel"])
 
 
@@ -178,7 +187,7 @@ def refresh_reports(
     """
     deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
     current = latest_deliveries(deliveries)
-    names = {part: table_name(spark, f"{prefix}{part}") for part in ("panel", "history", "stock")}
+    names = {part: table_name(spark, f"{prefix}{part}") for part in ("panel", "links", "history", "stock")}
     counts: dict[str, int] = {}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
