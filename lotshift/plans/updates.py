@@ -69,10 +69,12 @@ def key_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("bbl"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def create_panel_table(panel: DataFrame, name: str, buckets: int = 16) -> str:
+def create_panel_table(panel: DataFrame, name: str, buckets: int = 8) -> str:
     """Write the raw panel as table ``name`` partitioned by year and by a hash
     bucket of ``bbl``, with an empty ``update_id`` column; returns the
-    qualified name.  Size ``buckets`` so one partition is a few files."""
+    qualified name.  Size ``buckets`` so a (year, bucket) partition holds
+    about a gigabyte: the default suits a small panel, a very large one wants
+    hundreds or thousands."""
     full = table_name(panel.sparkSession, name)
     rows = panel.select(*PANEL_COLUMNS).withColumn("update_id", F.lit(None).cast("long")).select(*MERGED_COLUMNS)
     rows = rows.withColumn("bucket", key_bucket(buckets))
@@ -80,7 +82,7 @@ def create_panel_table(panel: DataFrame, name: str, buckets: int = 16) -> str:
     return full
 
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, buckets: int = 16) -> str:
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, buckets: int = 8) -> str:
     """Apply ``updates`` to the panel table made by :func:`create_panel_table`
     (with the same ``buckets``) in place.
 
