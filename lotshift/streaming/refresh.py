@@ -177,13 +177,16 @@ def refresh_reports(
     rules: Rules = SCRIPT,
     prefix: str = "live_",
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> dict[str, int]:
     """Run the refresh over all deliveries available now and stop; returns
     the report row counts after the last micro-batch.
 
     The first micro-batch of a fresh ``progress`` folder builds the tables
-    from the panel; later ones apply only what changed.
+    from the panel; later ones apply only what changed.  ``buckets`` sets how
+    finely the panel, history and stock tables are split: more buckets mean
+    less rewritten per trigger and more files; a very large panel wants
+    hundreds or thousands.
     """
     deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
     current = latest_deliveries(deliveries)
