@@ -740,3 +740,15 @@ SELECT conv_year, conv_from, conv_to, CAST(count(*) AS BIGINT) AS n_sites,
        CASE WHEN count(conv_area) = count(*) THEN sum(conv_area) END AS area_converted,
        coalesce(sum(conv_area), 0) AS area_known
 FROM events GROUP BY conv_year, conv_from, conv_to"""
+
+# Sites the conversion-likelihood model scores: sites in office use and not
+# residential in the stock year (2017), never residential before, keyed lots only.
+OFFICE_SITES_SCORED = _with(LOTS_CTE) + f"""
+, tested AS (SELECT site_key, year, class_group,{USE_TESTS} FROM lots WHERE lot_key NOT LIKE '%NA%'),
+site_years AS (
+  SELECT site_key, year, bool_or(coalesce({CATEGORY} = 'OFF', false)) AS is_office,
+         bool_or(coalesce({CATEGORY} = 'RES', false)) AS is_res
+  FROM tested GROUP BY site_key, year)
+SELECT s.site_key FROM site_years s
+WHERE s.year = 2017 AND s.is_office AND NOT s.is_res
+  AND NOT EXISTS (SELECT 1 FROM site_years p WHERE p.site_key = s.site_key AND p.year < s.year AND p.is_res)"""

@@ -7,13 +7,17 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from lotshift import jobs
 from lotshift.config import SCRIPT
+from lotshift.plans import equivalent_sql as sql
 from lotshift.plans.likelihood import FEATURES, ModelSettings, examples, fit_conversion_model, score_sites
 from lotshift.plans.panel import normalize_lots
 from lotshift.schema import PANEL_SCHEMA
+from tests.conftest import assert_same, data_dir, duck_for
 
 OFFICE = dict(bldg_class="O4", bldg_area=100000.0, office_area=90000.0, res_area=0.0, units_res=0)
 HOUSING = dict(bldg_class="D4", bldg_area=100000.0, office_area=0.0, res_area=90000.0, units_res=80)
@@ -122,3 +126,11 @@ def test_held_out_accuracy(spark):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     # Missing features are shown as they came in, not as filled.
     assert scored.where(F.col("building_age").isNull()).count() == len(range(0, 2000, 17))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scores_every_office_site_of_the_stock_year(spark, folder):
+    path = data_dir(folder)
+    scores = jobs.conversion_likelihood_model(spark, path)
+    assert_same(scores.select("site_key"), duck_for(path), sql.OFFICE_SITES_SCORED)
+    assert scores.where(F.col("score").isNull()).count() == 0
