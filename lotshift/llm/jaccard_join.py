@@ -97,7 +97,8 @@ def _in_tiles(rows: DataFrame, group: str, members: str) -> DataFrame:
     """Deal the rows of each group into tiles so that every two rows meet in one.
 
     A group of up to ``TILE`` rows is one tile.  A larger one is cut into blocks,
-    and every two blocks are a tile.
+    and every two blocks are a tile.  ``tells`` marks the rows of each block in
+    the one tile that reports links inside the block.
     """
     blocks = F.ceil(F.col(members) / TILE).cast("int")
     return (
@@ -105,8 +106,9 @@ def _in_tiles(rows: DataFrame, group: str, members: str) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where("blocks = 1 or block != other")
         .withColumn("tile", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
-        .drop("blocks", "block", "other", group, members)
-        .repartition("tile").sortWithinPartitions("tile")
+        .withColumn("tells", (F.col("block") + 1) % F.col("blocks") == F.col("other"))
+        .drop("blocks", "other", group, members)
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile").sortWithinPartitions("tile")
     )
 
 
@@ -137,14 +139,19 @@ def _links(percent: int, exact: bool) -> Callable:
         for tile in groups(batches, "tile"):
             ids, sizes, links = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), []
             sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()] if exact else None
+            block, tells = tile["block"].to_numpy(), tile["tells"].to_numpy()
+            pairs = list(_bounded_pairs(sizes, tile["bits"].to_pylist(), percent))
+            inside = [(i, others[block[others] == block[i]], tells[i]) for i, others in pairs]
+            across = [(i, others[block[others] != block[i]], True) for i, others in pairs]
             joined = np.arange(len(ids))  # rows with one number are connected already
-            for i, others in _bounded_pairs(sizes, tile["bits"].to_pylist(), percent):
+            for i, others, told in inside + across:
                 while len(others := others[joined[others] != joined[i]]):
                     j, others = others[0], others[1:]
                     if exact and len(np.intersect1d(sets[i], sets[j], assume_unique=True)) < overlap_needed(sizes[i], sizes[j], percent):
                         continue
                     joined[joined == joined[j]] = joined[i]
-                    links.append((ids[i], ids[j]))
+                    if told:
+                        links.append((ids[i], ids[j]))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
