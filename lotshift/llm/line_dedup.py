@@ -67,7 +67,8 @@ def remove_repeated_lines(
     runs = matches.select(*document, F.sequence(
         F.col("nth") - _common(F.col("before"), F.col("first.before")), F.col("nth") + _common(F.col("after"), F.col("first.after")) - 1).alias("run"))
     repeated = runs.groupBy(*document).agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("repeated"))
-    repeated = space.save("repeated", repeated).withColumnsRenamed({"id": "own_id", "version": "own_version"})
+    # This table grows with the documents, so it is merged with them and never sent whole to every executor.
+    repeated = space.save("repeated", repeated).withColumnsRenamed({"id": "own_id", "version": "own_version"}).hint("merge")
 
     found = rows.join(repeated, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version")), "left")
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
