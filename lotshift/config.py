@@ -77,6 +77,7 @@ NOTEBOOK = Rules(
     preset="notebook",
     null_zero_areas=False,
     full_gate=False,
+    repair_stock_coords=False,
     share_uses_res_area=True,
     strict_office_bldg_area=True,
     event_area_is_median=False,

@@ -39,7 +39,7 @@ from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
 from lotshift.sources.tables import read_panel, read_updates, table_path
-from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_zone_features
+from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_geojson, read_zone_features, unreadable_features
 from lotshift.streaming import refresh as live
 from lotshift.streaming import updates as stream
 
@@ -78,12 +78,20 @@ def ingest_zone_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     geometry cannot be read go to table ``zone_layer_rejects``."""
     features = read_zone_features(spark, table_path(tables_dir, "zone_features"))
     zones = parse_zone_features(features)
-    rejects = features.join(zones.where(F.col("parts").isNull()).select("zone_id"), "zone_id", "left_semi")
-    sinks.save_table(rejects, "zone_layer_rejects")
+    sinks.save_table(unreadable_features(features, zones), "zone_layer_rejects")
     name = sinks.save_table(zones, "zone_layer")
     return spark.table(name).select(*ZONE_COLUMNS)
 
 
+def load_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """Zones of a GeoJSON file; features whose geometry cannot be read go to
+    table ``zone_file_rejects``."""
+    features = read_geojson(spark, path)
+    zones = parse_zone_features(features)
+    sinks.save_table(unreadable_features(features, zones), "zone_file_rejects")
+    return zones.select(*ZONE_COLUMNS)
+
+
 # ---------------------------------------------------------------- column rules
 
 
@@ -217,7 +225,7 @@ def listed(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataF
 def converted_buildings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1, also written as CSV table ``converted_buildings``."""
     report = cut_lineage(rep.converted_buildings(listed(spark, tables_dir)))
-    sinks.save_report(report, "converted_buildings", order_by=["rank"], drop=["rank"])
+    sinks.save_report(report, "converted_buildings", order_by=["rank"])
     return report
 
 
@@ -287,6 +295,14 @@ def history_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.label_events(rep.conversion_events(history), rep.site_labels(history))
 
 
+def candidate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site with both uses, and the rule that keeps it off report 1 (or ``listed``)."""
+    panel = lot_panel(spark, tables_dir)
+    rows = cut_lineage(pan.site_year_area(pan.classify_use(panel)))
+    history = cut_lineage(conv.history_rows(panel, zone_layer(spark, tables_dir), SCRIPT))
+    return rep.candidate_outcomes(conv.site_profile(rows), history, panel)
+
+
 def notebook_converted_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.converted_buildings(listed(spark, tables_dir, NOTEBOOK))
 

@@ -187,21 +187,21 @@ def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, dono
     ``site_year_area``, :func:`site_profile`, :func:`select_conversions`,
     :func:`conversion_history`, :func:`locate_history` and
     :func:`repair_history`, with fewer passes over the data: the use
-    category is a property of the row alone, so whether a site's class
-    changed and whether it has an OFF or RES row come from one aggregation,
-    and whether a passing site keeps a RES row inside the borough is one more
-    measure of its profile.
+    category is a property of the row alone, so one aggregation tells which
+    sites changed class, have both uses and keep a RES row inside the borough,
+    and only their rows are joined and profiled.
     """
     in_borough = member_of("borough", [rules.borough])
     classified = panel.withColumn("category", use_category(rules))
     flags = classified.groupBy("site_key").agg(
         count_levels("bldg_class").alias("__n_classes"),
-        F.count_if(member_of("category", [OFF, RES])).alias("__n_use"),
+        F.count_if(is_off()).alias("__n_off"),
         F.count_if(is_res() & in_borough).alias("__n_res_here"),
     )
     flags = cut_lineage(flags)
-    keep = flags.where((F.col("__n_classes") > 1) & (F.col("__n_use") > 0)).select("site_key")
-    res_here = flags.where(F.col("__n_res_here") > 0).select("site_key")
+    # Only sites with both uses and a RES row in the borough can pass the gate.
+    # The rest, unmatched records of all boroughs among them, go no further.
+    keep = flags.where((F.col("__n_classes") > 1) & (F.col("__n_off") > 0) & (F.col("__n_res_here") > 0)).select("site_key")
     rows = classified.join(keep, "site_key", "left_semi").select(*classified.columns)
     if rules.null_zero_areas:
         rows = rows.withColumn("bldg_area", zero_to_null("bldg_area"))
@@ -210,7 +210,7 @@ def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, dono
         )
         rows = rows.join(totals, ["site_key", "year"], "inner").select(*classified.columns, "site_area", "lot_count")
     profile = site_profile(rows, rules) if rules.full_gate else lighter_profile(rows)
-    gate = passing_sites(profile, rules).join(res_here, "site_key", "left_semi")
+    gate = passing_sites(profile, rules)
     selected = rows.where(in_borough & member_of("class_group", HISTORY_GROUPS)).join(gate, "site_key", "left_semi")
     history = keep_first(selected, ["lot_key", "year", "bldg_class"], NEWEST)
     located = locate_history(history.select(*rows.columns), zones)

@@ -467,10 +467,11 @@ events AS (
     return _with(*head, ZONES_CTE, tail + events)
 
 
-def _stock(strict_office: bool) -> str:
+def _stock(notebook: bool) -> str:
+    place = "s.lat AS lat, s.lon AS lon" if notebook else "coalesce(s.lat, c.d_lat) AS lat, coalesce(s.lon, c.d_lon) AS lon"
     bldg = (
         "CASE WHEN count(bldg_area) = count(*) THEN sum(bldg_area) END"
-        if strict_office
+        if notebook
         else "coalesce(sum(bldg_area), 0)"
     )
     return f""",
@@ -487,7 +488,7 @@ cdon AS (
          arg_min_null(lon, -CAST(year AS BIGINT) * 10000000000 + src_row) AS d_lon
   FROM lots WHERE lat IS NOT NULL GROUP BY lot_key),
 stock2 AS (
-  SELECT s.* REPLACE (coalesce(s.lat, c.d_lat) AS lat, coalesce(s.lon, c.d_lon) AS lon)
+  SELECT s.* REPLACE ({place})
   FROM stock1 s LEFT JOIN cdon c ON s.lot_key = c.lot_key),
 spts AS (SELECT lot_key AS pid, lon AS x, lat AS y FROM stock2 WHERE lat IS NOT NULL AND lon IS NOT NULL),
 {_contains_ctes("spts", "scont")[1:]},

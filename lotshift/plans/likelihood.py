@@ -74,11 +74,11 @@ class ModelSettings:
 def site_years(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """One row per (site, year) of the keyed panel with its use and size.
 
-    Rows whose lot key has a missing part are left out: they cannot be told
+    Rows whose site key has a missing part are left out: they cannot be told
     apart as sites.  Areas are lenient sums (NULLs ignored); ``bldg_area`` of
     0 is unknown.
     """
-    keyed = panel.where(~F.col("lot_key").contains("NA")).withColumn("category", use_category(rules))
+    keyed = panel.where(~F.col("site_key").contains("NA")).withColumn("category", use_category(rules))
     return keyed.groupBy("site_key", "year").agg(
         F.bool_or(member_of("category", [OFF])).alias("is_office"),
         F.bool_or(member_of("category", [RES])).alias("is_res"),

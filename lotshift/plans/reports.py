@@ -218,6 +218,28 @@ def latest_office_totals(panel: DataFrame, zones: DataFrame, rules: Rules = SCRI
     )
 
 
+def candidate_outcomes(profile: DataFrame, history: DataFrame, panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """One row per site of ``profile`` with both uses: ``outcome`` names the first
+    rule that keeps it off report 1, or is ``listed``; with the address of the
+    site's newest panel row and the measures that the rules compare."""
+    mark = lambda rows, name: rows.select("site_key").distinct().withColumn(name, F.lit(True))
+    sites = profile.where("has_both").join(mark(history, "__kept"), "site_key", "left")
+    sites = sites.join(mark(listed_conversions(history, rules), "__listed"), "site_key", "left")
+    outcome = (
+        F.when(~F.col("converted"), "order")
+        .when(F.col("ever_vacant"), "vacant")
+        .when(F.abs("area_change") > rules.max_area_change, "area")
+        .when(F.col("res_median").isNull() | (F.col("res_median") < rules.min_res_median), "small")
+        .when(F.coalesce("newly_built", F.lit(True)), "new")
+        .when(F.col("__kept").isNull(), "borough")
+        .when(F.col("__listed").isNull(), "zone")
+        .otherwise("listed")
+    )
+    newest = keep_first(panel.select("site_key", "year", "src_row", "address", "zip_code"), ["site_key"], NEWEST)
+    return sites.withColumn("outcome", outcome).join(newest, "site_key").select(
+        "site_key", "outcome", "address", "zip_code", "off_last", "res_median", "area_change")
+
+
 REPORT_TABLES = {
     "converted_buildings_report": ("converted_buildings", ","),
     "conversion_share_report": ("conversion_share", "\t"),
@@ -244,11 +266,9 @@ def save_reports(reports: dict[str, DataFrame], prefix: str = "") -> dict[str, i
     counts = {}
     for report, df in reports.items():
         table, sep = REPORT_TABLES[report]
-        ranked = report == "converted_buildings_report"
-        written = sinks.save_report(
-            df, prefix + table, sep=sep, order_by=["rank"] if ranked else (), drop=["rank"] if ranked else ()
-        )
-        counts[report] = df.sparkSession.table(written).count()
+        df = cut_lineage(df)
+        sinks.save_report(df, prefix + table, sep=sep, order_by=["rank"] if "rank" in df.columns else ())
+        counts[report] = df.count()
     return counts
 
 

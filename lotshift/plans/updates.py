@@ -18,25 +18,35 @@ from pyspark.sql import functions as F
 
 from lotshift.schema import PANEL_COLUMNS, SNAPSHOT_COLUMNS
 from lotshift.session import cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions
+from lotshift.sources.sinks import overwrite_partitions, write_table
 
 MERGED_COLUMNS = ["src_row", "update_id", *SNAPSHOT_COLUMNS]
 KEY = ["bbl", "year"]
 
 
-def latest_deliveries(updates: DataFrame, with_count: bool = False) -> DataFrame:
+def latest_deliveries(updates: DataFrame, with_count: bool = False, keyless: bool = False) -> DataFrame:
     """One row per non-NULL (bbl, year): the columns of the winning delivery,
-    and with ``with_count`` the number of deliveries of the key."""
+    and with ``with_count`` the number of deliveries of the key.  With
+    ``keyless``, also one row per distinct content of deliveries without
+    ``bbl``."""
     cols = ["update_id", "received_at", *SNAPSHOT_COLUMNS]
     order = F.struct(F.col("received_at"), (-F.col("update_id")).alias("u"))
     aggs = [F.max_by(F.struct(*cols), order).alias("__w")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_deliveries"))
-    won = updates.where(F.col("bbl").isNotNull()).groupBy(*KEY).agg(*aggs)
+    if keyless:
+        won = updates.groupBy(*KEY, F.when(F.col("bbl").isNull(), content_hash()).alias("__content")).agg(*aggs)
+    else:
+        won = updates.where(F.col("bbl").isNotNull()).groupBy(*KEY).agg(*aggs)
     out = [F.col(f"__w.{c}").alias(c) for c in cols]
     return won.select(*out, *(["n_deliveries"] if with_count else []))
 
 
+def content_hash() -> F.Column:
+    """Hash of a row's snapshot columns; a NULL counts as different from every value at its place."""
+    return F.xxhash64(*(F.struct(F.lit(i), c) for i, c in enumerate(SNAPSHOT_COLUMNS)))
+
+
 def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
     """The panel (``src_row``, optional ``update_id``, snapshot columns) with
     the deliveries applied.
@@ -59,8 +69,8 @@ def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.min("update_id").alias("update_id"))
         .select(F.lit(None).cast("long").alias("src_row"), "update_id", *SNAPSHOT_COLUMNS)
     )
-    already = panel.where(F.col("bbl").isNull() & F.col("update_id").isNotNull()).select("update_id")
-    keyless = keyless.join(already, "update_id", "left_anti").select(*MERGED_COLUMNS)
+    already = panel.where(F.col("bbl").isNull() & F.col("update_id").isNotNull()).select(content_hash().alias("__content"))
+    keyless = keyless.withColumn("__content", content_hash()).join(already, "__content", "left_anti").select(*MERGED_COLUMNS)
     return kept.unionByName(updated).unionByName(keyless)
 
 
@@ -78,7 +88,7 @@ def create_panel_table(panel: DataFrame, name: str, buckets: int = 8) -> str:
     full = table_name(panel.sparkSession, name)
     rows = panel.select(*PANEL_COLUMNS).withColumn("update_id", F.lit(None).cast("long")).select(*MERGED_COLUMNS)
     rows = rows.withColumn("bucket", key_bucket(buckets))
-    rows.write.mode("overwrite").partitionBy("year", "bucket").format("parquet").saveAsTable(full)
+    write_table(rows.write.mode("overwrite").partitionBy("year", "bucket").format("parquet"), panel.sparkSession, full)
     return full
 
 

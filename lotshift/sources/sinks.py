@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,10 +18,19 @@ from lotshift.session import table_name
 
 
 def plain_number(c: Column) -> Column:
-    """Number as text without exponent and without trailing zeros."""
-    text = c.try_cast("decimal(38,9)").cast("string")
-    text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", "")
+    """Number as text with all its digits, without exponent and without trailing zeros.
+
+    Numbers of 1e38 and more, and those with more than 37 decimal places, keep
+    their exponent.
+    """
+    text = c.cast("string")
+    size = F.abs(c.cast("double"))
+    digits = F.when(size >= 1e17, text.try_cast("decimal(38,0)").cast("string")).when(
+        size >= 1, text.try_cast("decimal(38,18)").cast("string")
+    )
+    small = F.when(size >= 1e-20, text.try_cast("decimal(38,37)").cast("string"))
+    text = F.when(text.contains("E"), F.coalesce(digits, small, text)).otherwise(text)
+    return F.when(text.contains("."), F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")).otherwise(text)
 
 
 def report_text(df: DataFrame) -> DataFrame:
@@ -37,38 +46,40 @@ def report_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+def write_table(writer: DataFrameWriter, spark: SparkSession, full: str) -> None:
+    """Save ``writer``'s rows as table ``full`` in a folder of its own in the warehouse.
+
+    The folder is named explicitly, so a later session whose catalog does not
+    know the table can replace what an earlier one left there.
+    """
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tables/{full.replace('.', '/')}"
+    writer.option("path", folder).saveAsTable(full)
+
+
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
     """Replace table ``name`` with ``df``; returns the qualified table name."""
     full = table_name(df.sparkSession, name)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
+    write_table(writer, df.sparkSession, full)
     return full
 
 
-def save_report(
-    df: DataFrame, name: str, sep: str = ",", order_by: Sequence[str] = (), drop: Sequence[str] = ()
-) -> str:
+def save_report(df: DataFrame, name: str, sep: str = ",", order_by: Sequence[str] = ()) -> str:
     """Replace report table ``name`` with ``df`` as delimited text with a header.
 
-    NULL is written as ``NA`` and numbers without exponent.  ``sep=","`` gives
-    CSV, ``sep="\\t"`` tab-separated text for spreadsheets.  ``order_by`` sorts
-    the rows of the written files; ``drop`` names columns used only for that.
+    NULL is written as ``NA``, numbers with all digits and without exponent, and
+    text as it is, white space and line breaks included.  ``sep=","`` gives CSV,
+    ``sep="\\t"`` tab-separated text for spreadsheets.  ``order_by`` sorts the rows
+    of the written files.
     """
     full = table_name(df.sparkSession, name)
     if order_by:
         df = df.orderBy(*order_by)
-    out = report_text(df.drop(*drop))
-    (
-        out.write.mode("overwrite")
-        .format("csv")
-        .option("header", "true")
-        .option("sep", sep)
-        .option("nullValue", "NA")
-        .option("escape", '"')
-        .saveAsTable(full)
-    )
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+    text = {"header": "true", "sep": sep, "nullValue": "NA", "escape": '"'}
+    write_table(report_text(df).write.mode("overwrite").format("csv").options(**exact, **text), df.sparkSession, full)
     return full
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lotshift.schema import PANEL_SCHEMA, UPDATES_SCHEMA, conform
 
@@ -23,11 +25,38 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), PANEL_SCHEMA, "tax_lots")
 
 
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The panel stored as CSV with a header, read with the declared schema
-    (no schema inference), ``NA`` and empty fields as NULL."""
-    df = spark.read.schema(PANEL_SCHEMA).option("header", "true").option("nullValue", "NA").csv(path)
-    return conform(df, PANEL_SCHEMA, "tax_lots")
+def read_panel_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
+    """The panel from a folder of CSV files with headers, which hold no row positions.
+
+    ``src_row`` numbers the rows of all files from 1, in order of file path and
+    then of place in the file, the same on every run.  Columns are found by name,
+    in any order; a file that lacks one raises ValueError naming both.  Only
+    ``null_value`` is read as NULL.  Quoted fields may hold line breaks, so one
+    task reads each file; deliver a large panel in many files.
+    """
+    names = [f.name for f in PANEL_SCHEMA if f.name != "src_row"]
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    # One row per file.
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file, header in lines.groupBy("file").agg(F.min_by("value", "at")).orderBy("file").collect():
+        columns = tuple(next(csv.reader([header.lstrip("\ufeff")])))
+        for name in names:
+            if name not in columns:
+                raise ValueError(f"{file} lacks column {name}")
+        headers.setdefault(columns, []).append(file)
+    rows = None
+    for columns, files in headers.items():
+        types = {f.name: f.dataType.simpleString() for f in PANEL_SCHEMA}
+        schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)
+        options = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": null_value, "emptyValue": ""}
+        part = spark.read.schema(schema).options(**options).csv(files)
+        part = part.select(F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__at"), *names)
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.withColumn("__nth", F.row_number().over(Window.partitionBy("__file").orderBy("__at")))
+    sizes = rows.groupBy("__file").agg(F.count("*").alias("n"))
+    before = sizes.select("__file", (F.sum("n").over(Window.orderBy("__file")) - F.col("n")).alias("__before"))
+    placed = rows.join(before, "__file").withColumn("src_row", F.col("__before") + F.col("__nth"))
+    return conform(placed, PANEL_SCHEMA, "tax_lots").select("src_row", *names)
 
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:

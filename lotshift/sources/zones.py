@@ -91,12 +91,17 @@ def read_zone_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Features of GeoJSON FeatureCollection files, numbered in file order.
+    """Features of a GeoJSON FeatureCollection file, numbered in file order.
 
-    A multi-line JSON document is read by one task per file, which suits a
-    neighborhood layer; a large layer is better stored one feature per line
-    and read with :func:`read_zone_features`-style tables.
+    Each feature stays the text it was, so kinds of geometry can be mixed and
+    coordinates keep every digit; entries that are ``null`` stay as NULL.  One
+    task reads the file, which suits a neighborhood layer; a large layer is
+    better stored as a table of features, see :func:`read_zone_features`.
     """
-    doc = spark.read.option("multiLine", "true").json(path)
-    exploded = doc.select(F.posexplode("features").alias("zone_id", "feature"))
-    return exploded.select(F.col("zone_id").cast("int"), F.to_json("feature").alias("feature"))
+    doc = spark.read.schema("features array<string>").option("multiLine", "true").json(path)
+    return doc.select(F.posexplode("features").alias("zone_id", "feature"))
+
+
+def unreadable_features(features: DataFrame, zones: DataFrame) -> DataFrame:
+    """The features whose geometry :func:`parse_zone_features` could not read."""
+    return features.join(zones.where(F.col("parts").isNull()).select("zone_id"), "zone_id", "left_semi")

@@ -43,7 +43,7 @@ from lotshift.plans.stock import stock_rows
 from lotshift.plans.updates import KEY, MERGED_COLUMNS, latest_deliveries, merge_updates
 from lotshift.schema import PANEL_COLUMNS
 from lotshift.session import cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions
+from lotshift.sources.sinks import overwrite_partitions, write_table
 from lotshift.sources.tables import read_panel, table_path
 from lotshift.sources.zones import parse_zone_features, read_zone_features
 from lotshift.streaming.updates import read_deliveries
@@ -89,9 +89,8 @@ def replace_buckets(rows: DataFrame, table: str, touched: list[int]) -> None:
 
 
 def _save_bucketed(rows: DataFrame, table: str, key: str, buckets: int) -> None:
-    rows.withColumn("bucket", key_bucket(buckets, key)).write.mode("overwrite").partitionBy("bucket").format(
-        "parquet"
-    ).saveAsTable(table)
+    bucketed = rows.withColumn("bucket", key_bucket(buckets, key))
+    write_table(bucketed.write.mode("overwrite").partitionBy("bucket").format("parquet"), rows.sparkSession, table)
 
 
 def _patch(table: DataFrame, name: str, key: str, changed: DataFrame, fresh: DataFrame, buckets: int) -> None:
@@ -132,9 +131,9 @@ def _rebuild_all(
     session: SparkSession, base: DataFrame, winners: DataFrame, zones: DataFrame, names: dict[str, str], rules: Rules, buckets: int
 ) -> None:
     merged = merge_updates(base, winners).select(*MERGED_COLUMNS, key_bucket(buckets))
-    merged.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(names["panel"])
+    write_table(merged.write.mode("overwrite").partitionBy("bucket").format("parquet"), session, names["panel"])
     panel = normalize_lots(positioned(session.table(names["panel"])))
-    panel.select("lot_key", "site_key").distinct().write.mode("overwrite").format("parquet").saveAsTable(names["links"])
+    write_table(panel.select("lot_key", "site_key").distinct().write.mode("overwrite").format("parquet"), session, names["links"])
     donors = cut_lineage(area_donors(panel))
     _save_bucketed(history_rows(panel, zones, rules, donors), names["history"], "site_key", buckets)
     _save_bucketed(stock_rows(panel, zones, rules, donors), names["stock"], "lot_key", buckets)
@@ -152,7 +151,9 @@ def _apply_changes(
     merged = cut_lineage(merge_updates(current, winners).select(*MERGED_COLUMNS, key_bucket(buckets)))
     keys = winners.select(*KEY)
     before = normalize_lots(positioned(current.join(keys, KEY, "left_semi")))
-    after_rows = normalize_lots(positioned(merged.join(keys, KEY, "left_semi")))
+    # Deliveries without a key replace nothing, but their rows can bring in sites too.
+    added = merged.where(F.col("bbl").isNull()).join(winners.where(F.col("bbl").isNull()).select("update_id"), "update_id", "left_semi")
+    after_rows = normalize_lots(positioned(merged.join(keys, KEY, "left_semi").unionByName(added.select(*merged.columns))))
     seed_lots = before.select("lot_key").unionByName(after_rows.select("lot_key"))
     seed_sites = before.select("site_key").unionByName(after_rows.select("site_key"))
 
@@ -166,7 +167,7 @@ def _apply_changes(
     stock = session.table(names["stock"])
     _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules, donors), buckets)
     _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules, donors), buckets)
-    new_links.write.mode("append").format("parquet").saveAsTable(names["links"])
+    new_links.write.mode("append").insertInto(names["links"])
     overwrite_partitions(merged, names["panel"])
 
 
@@ -189,7 +190,7 @@ def refresh_reports(
     hundreds or thousands.
     """
     deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
-    current = latest_deliveries(deliveries)
+    current = latest_deliveries(deliveries, keyless=True)
     names = {part: table_name(spark, f"{prefix}{part}") for part in ("panel", "links", "history", "stock")}
     counts: dict[str, int] = {}
 

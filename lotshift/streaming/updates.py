@@ -15,11 +15,8 @@ failure writes the same rows again.
 * :func:`arrivals_by_week` counts deliveries per calendar week of arrival
   (weeks start Monday 00:00 UTC), separating restatements of years before
   ``new_year`` from new-year rows, and counts the distinct keys per week from
-  a state of one row per (week, key).  A week that ended more than
-  ``lateness`` before the newest arrival is taken as finished and appended to
-  the output table once; a delivery that arrives later still than that is
-  counted in the state (and in :func:`weekly_result`) but does not rewrite
-  the appended row.
+  a state of one row per (week, key).  Each trigger corrects the weeks that it
+  changed in the output table, however late their deliveries come.
 """
 
 from __future__ import annotations
@@ -33,11 +30,11 @@ from pyspark.sql import functions as F
 from lotshift.plans.updates import latest_deliveries
 from lotshift.schema import SNAPSHOT_COLUMNS, UPDATES_SCHEMA
 from lotshift.session import checkpoint_dir, cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions
+from lotshift.sources.sinks import overwrite_partitions, write_table
 
 DELIVERY_COLUMNS = ["update_id", "received_at", *SNAPSHOT_COLUMNS, "n_deliveries"]
 WEEK_COLUMNS = ["week_start", "n_updates", "n_restated", "n_new_year", "n_keys"]
-KEY_COLUMNS = ["week_start", "bbl", "year", "n", "n_restated", "n_new_year", "last_arrival"]
+KEY_COLUMNS = ["week_start", "bbl", "year", "n", "n_restated", "n_new_year"]
 
 # Spark's tumbling windows start at the Unix epoch, a Thursday; shifting them
 # by four days makes each window a Monday-to-Monday week.
@@ -52,10 +49,10 @@ def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
     read as a one-file source.
     """
     reader = spark.readStream.schema(UPDATES_SCHEMA)
-    if os.path.isfile(path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
         # A file source lists a folder; a glob that matches just this file
         # keeps the folder as the base of the listing.
-        path = os.path.abspath(path)
         reader = reader.option("basePath", os.path.dirname(path))
         path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
@@ -80,7 +77,7 @@ def upsert_buckets(batch: DataFrame, full: str, keys: list[str], columns: list[s
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
     changed = batch.select(*columns, bucket)
     if batch_id == 0 or not session.catalog.tableExists(full):
-        changed.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable(full)
+        write_table(changed.write.mode("overwrite").partitionBy("bucket").format("parquet"), session, full)
         return
     # At most `buckets` values.
     touched = [r[0] for r in changed.select("bucket").distinct().collect()]
@@ -148,14 +145,13 @@ def arrivals_by_week(
     table: str,
     progress: str,
     new_year: int = 2018,
-    lateness: str = "14 days",
     max_files_per_trigger: int | None = None,
     buckets: int = 64,
 ) -> str:
     """Run the weekly-arrivals stream over all available input and stop.
 
-    Finished weeks are appended to ``table`` once; the per-key state is also
-    kept in table ``<table>_keys`` so the counts of open weeks can be read.
+    ``table`` holds each week once, with the counts of all deliveries so far.
+    They come from table ``<table>_keys``, one row per week and key.
     """
     full = table_name(spark, table)
     keys_table = table_name(spark, f"{table}_keys")
@@ -165,19 +161,14 @@ def arrivals_by_week(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("year") < new_year).alias("n_restated"),
         F.count_if(F.col("year") >= new_year).alias("n_new_year"),
-        F.max("received_at").alias("last_arrival"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         upsert_buckets(batch, keys_table, ["week_start", "bbl", "year"], KEY_COLUMNS, buckets, batch_id)
-        state = batch.sparkSession.table(keys_table)
-        horizon = state.agg(F.max("last_arrival") - F.expr(f"INTERVAL {lateness}")).first()[0]
-        if horizon is None:
-            return
-        finished = weekly_counts(state).where(F.col("week_start") + F.expr(f"INTERVAL {WEEK}") <= F.lit(horizon))
-        if batch.sparkSession.catalog.tableExists(full):
-            finished = finished.join(batch.sparkSession.table(full).select("week_start"), "week_start", "left_anti")
-        finished.select(*WEEK_COLUMNS).write.mode("append").format("parquet").saveAsTable(full)
+        changed = batch.sparkSession.table(keys_table).join(batch.select("week_start").distinct(), "week_start", "left_semi")
+        upsert_buckets(weekly_counts(changed), full, ["week_start"], WEEK_COLUMNS, 1, batch_id)
+        batch.unpersist()
 
     query = (
         per_key.writeStream.outputMode("update")
@@ -195,5 +186,5 @@ def arrivals_by_week(
 
 
 def weekly_result(spark: SparkSession, table: str) -> DataFrame:
-    """All weeks seen so far, finished or not, from the per-key state table."""
-    return weekly_counts(spark.table(table_name(spark, f"{table}_keys"))).select(*WEEK_COLUMNS)
+    """All weeks seen so far, as in the output table."""
+    return spark.table(table_name(spark, table)).select(*WEEK_COLUMNS)
