@@ -13,7 +13,6 @@ from lotshift.plans.conversions import history_rows
 from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import REPORT_TABLES, write_reports
 from lotshift.plans.stock import stock_rows
-from lotshift.plans.updates import latest_deliveries
 from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports, replace_buckets
 from lotshift.streaming.updates import new_checkpoint
 from tests.conftest import data_dir, rows_of_spark
@@ -34,7 +33,7 @@ def test_refresh_matches_batch_reports(spark, folder):
 
     refresh_reports(spark, folder, new_checkpoint(spark, "refresh"), prefix="live_", max_files_per_trigger=1)
 
-    panel = normalize_lots(panel_with_deliveries(jobs.raw_panel(spark, source), latest_deliveries(updates)))
+    panel = normalize_lots(panel_with_deliveries(jobs.raw_panel(spark, source), updates))
     zones = jobs.zone_layer(spark, source)
     write_reports(panel, zones, prefix="batch_")
     for table, _ in REPORT_TABLES.values():
