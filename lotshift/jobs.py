@@ -489,17 +489,21 @@ def merge_lot_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_lot_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the deliveries as a stream into table ``lot_updates_current``."""
+    """Consume the deliveries as a stream into table ``lot_updates_current``.
+
+    A later run over the same folder takes only the files that are new."""
     source = table_path(tables_dir, "lot_updates")
-    progress = stream.new_checkpoint(spark, "lot_updates_current")
+    progress = stream.progress_of(spark, "lot_updates_current", source)
     stream.current_deliveries(spark, source, "lot_updates_current", progress)
     return stream.current_deliveries_table(spark, "lot_updates_current")
 
 
 def update_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the deliveries into weekly arrival counts (table ``update_arrivals``)."""
+    """Stream the deliveries into weekly arrival counts (table ``update_arrivals``).
+
+    A later run over the same folder takes only the files that are new."""
     source = table_path(tables_dir, "lot_updates")
-    progress = stream.new_checkpoint(spark, "update_arrivals")
+    progress = stream.progress_of(spark, "update_arrivals", source)
     stream.arrivals_by_week(spark, source, "update_arrivals", progress)
     return stream.weekly_result(spark, "update_arrivals")
 

@@ -69,14 +69,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``df`` joined with ``per_key``, a table of one row per key; NULL keys match.
+
+    A plain join would reuse the partitioning of the aggregation behind
+    ``per_key``, and adaptive execution could not split a key that holds a
+    large share of ``df``.  The NULL-safe comparison gives each side a shuffle
+    of its own, which can be split.
+    """
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    other = per_key.withColumnsRenamed(renamed)
+    same = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
+    return df.join(other, same, how).drop(*renamed.values())
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """All rows, plus boolean ``name`` that is true on each key's first row."""
     pos = position(order)
-    renamed = [f"__key{i}" for i in range(len(keys))]
-    firsts = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(F.min(pos).alias("__first"))
-    cond = [df[k].eqNullSafe(firsts[r]) for k, r in zip(keys, renamed)]
-    joined = df.join(firsts, cond, "inner")
-    return joined.withColumn(name, pos == F.col("__first")).drop("__first", *renamed)
+    firsts = df.groupBy(*keys).agg(F.min(pos).alias("__first"))
+    return join_back(df, firsts, keys).withColumn(name, pos == F.col("__first")).drop("__first")
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], order: Order, name: str = "seq") -> DataFrame:
@@ -149,6 +160,33 @@ def sequence_number_balanced(
     return numbered.select(*cols, (F.col("__offset") + F.col("__local")).cast("int").alias(name))
 
 
+def median_by_key(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", partitions: int | None = None) -> DataFrame:
+    """One row per key with the exact median of ``value``, for keys of any size.
+
+    NULL values are ignored; an even count gives the mean of the middle two,
+    and a key without values gives NULL.  Equal values of a key are counted
+    first.  The counts are summed in value order inside each (partition, key)
+    piece, so the middle of a key is found without holding its values together.
+    """
+    counts = df.groupBy(*keys, F.col(value).cast("double").alias("__value")).agg(F.count(value).alias("__n"))
+    staged = _pieces(counts, keys, (("__value", "asc"),), partitions)
+    piece = ["__part", *keys]
+    of_key = Window.partitionBy(*keys)
+    sizes = staged.groupBy(*piece).agg(F.sum("__n").alias("__size"))
+    offsets = sizes.select(
+        *piece,
+        (F.sum("__size").over(of_key.orderBy("__part")) - F.col("__size")).alias("__before"),
+        F.sum("__size").over(of_key).alias("__total"),
+    )
+    within = F.sum("__n").over(Window.partitionBy(*piece).orderBy("__value"))
+    ranked = join_back(staged.withColumn("__within", within), offsets, piece)
+    last = F.col("__before") + F.col("__within")
+    first, total = last - F.col("__n") + 1, F.col("__total")
+    in_middle = (F.col("__n") > 0) & (first <= F.floor(total / 2) + 1) & (last >= F.floor((total + 1) / 2))
+    middle = F.when(in_middle, F.col("__value"))
+    return ranked.groupBy(*keys).agg((F.min(middle) * 0.5 + F.max(middle) * 0.5).alias(name))
+
+
 def previous_values_balanced(
     df: DataFrame,
     keys: Sequence[str],

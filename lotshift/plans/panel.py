@@ -26,6 +26,7 @@ from lotshift.functions.columns import (
     unpack_key,
     zero_to_null,
 )
+from lotshift.operators.ordering import join_back
 from lotshift.schema import LOT_COLUMNS
 
 
@@ -83,13 +84,13 @@ def use_category(rules: Rules = SCRIPT) -> F.Column:
 def classify_use(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Rows of sites whose class changed, with ``category``."""
     changed = changed_sites(panel).select("site_key")
-    return panel.join(changed, "site_key", "left_semi").select(*LOT_COLUMNS, use_category(rules).alias("category"))
+    return join_back(panel, changed, ["site_key"], "left_semi").select(*LOT_COLUMNS, use_category(rules).alias("category"))
 
 
 def sites_with(df: DataFrame, predicate: F.Column, key: str = "site_key") -> DataFrame:
     """Whole groups of ``key`` in which some row satisfies ``predicate``."""
     keys = df.where(predicate).select(key).distinct()
-    return df.join(keys, key, "left_semi").select(*df.columns)
+    return join_back(df, keys, [key], "left_semi").select(*df.columns)
 
 
 def site_year_area(classified: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
@@ -109,7 +110,7 @@ def site_year_area(classified: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
         strict_sum("bldg_area").alias("site_area"), F.count_distinct("lot_key").alias("lot_count")
     )
     cols = [*LOT_COLUMNS, "category", "site_area", "lot_count"]
-    return rows.join(totals, ["site_key", "year"], "inner").select(*cols)
+    return join_back(rows, totals, ["site_key", "year"]).select(*cols)
 
 
 def classified_with_sites(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotshift.config import RESIDENTIAL_GROUPS, SCRIPT, Rules
-from lotshift.functions.aggregates import any_strict, median_where, present_sum, strict_sum, value_at_first, value_at_last
+from lotshift.functions.aggregates import any_strict, present_sum, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import (
     CHRONO,
     NEWEST,
     flag_first,
+    join_back,
     keep_first,
+    median_by_key,
     position,
     previous_values_balanced,
     sequence_number_balanced,
@@ -45,15 +47,13 @@ def site_year_sums(panel: DataFrame) -> DataFrame:
 def site_year_lot_count(panel: DataFrame) -> DataFrame:
     """Distinct lots of the row's site and year, on every row."""
     counts = panel.groupBy("site_key", "year").agg(F.count_distinct("lot_key").alias("lot_count"))
-    return panel.select("src_row", "site_key", "year").join(counts, ["site_key", "year"]).select(
-        "src_row", "site_key", "year", "lot_count"
-    )
+    return join_back(panel.select("src_row", "site_key", "year"), counts, ["site_key", "year"])
 
 
 def latest_site_rows(panel: DataFrame) -> DataFrame:
     """All rows of each site's latest year, repeated rows included."""
     latest = panel.groupBy("site_key").agg(F.max("year").alias("year"))
-    return panel.join(latest, ["site_key", "year"], "left_semi").select(*LOT_COLUMNS)
+    return join_back(panel, latest, ["site_key", "year"], "left_semi").select(*LOT_COLUMNS)
 
 
 def newest_row_per_lot(panel: DataFrame) -> DataFrame:
@@ -77,9 +77,11 @@ def new_building_test(classified: DataFrame, built_after: int = 2003) -> DataFra
 
 
 def median_area_by_use(classified: DataFrame) -> DataFrame:
-    return classified.groupBy("site_key").agg(
-        median_where(is_off(), "bldg_area").alias("off_median"),
-        median_where(is_res(), "bldg_area").alias("res_median"),
+    """Median building area of each site's OFF rows and of its RES rows."""
+    medians = median_by_key(classified, ["site_key", "category"], "bldg_area")
+    return medians.groupBy("site_key").agg(
+        F.max(F.when(is_off(), F.col("median"))).alias("off_median"),
+        F.max(F.when(is_res(), F.col("median"))).alias("res_median"),
     )
 
 
@@ -126,8 +128,7 @@ def class_before_first_res(panel: DataFrame) -> DataFrame:
         .where(F.col("__first").isNotNull())
     )
     before = (
-        panel.select("lot_key", pos.alias("__pos"), "bldg_class", "year")
-        .join(firsts.select("lot_key", "__first"), "lot_key")
+        join_back(panel.select("lot_key", pos.alias("__pos"), "bldg_class", "year"), firsts.select("lot_key", "__first"), ["lot_key"])
         .where(F.col("__pos") < F.col("__first"))
         .groupBy("lot_key")
         .agg(F.max_by("bldg_class", "__pos").alias("prev_class"), F.max_by("year", "__pos").alias("prev_year"))
@@ -143,13 +144,14 @@ def lot_sequence(panel: DataFrame) -> DataFrame:
 def fill_area_from_latest(panel: DataFrame) -> DataFrame:
     """Building area of exactly 0 from the lot's newest row with area above 0."""
     donors = area_donors(panel)
-    joined = panel.select("src_row", "lot_key", "bldg_area").join(donors, "lot_key", "left")
+    joined = join_back(panel.select("src_row", "lot_key", "bldg_area"), donors, ["lot_key"], "left")
     filled = F.when(F.col("bldg_area") == 0, F.col("donor_bldg_area")).otherwise(F.col("bldg_area"))
     return joined.select("src_row", "lot_key", filled.alias("bldg_area_filled"), "donor_year")
 
 
 def rounded_median_area(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("lot_key").agg(F.bround(F.median("bldg_area"), 0).alias("median_area"))
+    """Median building area of each lot, rounded half to even."""
+    return median_by_key(panel, ["lot_key"], "bldg_area").select("lot_key", F.bround("median", 0).alias("median_area"))
 
 
 def area_change_ratios(panel: DataFrame) -> DataFrame:

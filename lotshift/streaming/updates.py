@@ -36,6 +36,8 @@ DELIVERY_COLUMNS = ["update_id", "received_at", *SNAPSHOT_COLUMNS, "n_deliveries
 WEEK_COLUMNS = ["week_start", "n_updates", "n_restated", "n_new_year", "n_keys"]
 KEY_COLUMNS = ["week_start", "bbl", "year", "n", "n_restated", "n_new_year"]
 
+SOURCE_PROPERTY, PROGRESS_PROPERTY = "lotshift.source", "lotshift.progress"
+
 # Spark's tumbling windows start at the Unix epoch, a Thursday; shifting them
 # by four days makes each window a Monday-to-Monday week.
 WEEK = "7 days"
@@ -65,6 +67,24 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
+def progress_of(spark: SparkSession, table: str, source: str) -> str:
+    """The progress folder to go on with: the one that ``table`` was last filled
+    from ``source`` with, or a new one if it is missing or holds another source."""
+    full = table_name(spark, table)
+    if spark.catalog.tableExists(full):
+        noted = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+        if noted.get(SOURCE_PROPERTY) == source and PROGRESS_PROPERTY in noted:
+            return noted[PROGRESS_PROPERTY]
+    return new_checkpoint(spark, table)
+
+
+def note_progress(spark: SparkSession, full: str, source: str, progress: str) -> None:
+    """Note with table ``full`` which source fills it and where the progress is kept."""
+    values = {SOURCE_PROPERTY: source, PROGRESS_PROPERTY: progress}
+    quoted = ", ".join("'{}' = '{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'")) for k, v in values.items())
+    spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ({quoted})")
+
+
 def upsert_buckets(batch: DataFrame, full: str, keys: list[str], columns: list[str], buckets: int, batch_id: int) -> None:
     """Upsert the changed rows of one micro-batch into table ``full``.
 
@@ -107,7 +127,11 @@ def current_deliveries(
     agg = latest_deliveries(read_deliveries(spark, source, max_files_per_trigger), with_count=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         upsert_buckets(batch, full, ["bbl", "year"], DELIVERY_COLUMNS, buckets, batch_id)
+        batch.unpersist()
+        if batch_id == 0:
+            note_progress(batch.sparkSession, full, source, progress)
 
     query = (
         agg.writeStream.outputMode("update")
@@ -169,6 +193,8 @@ def arrivals_by_week(
         changed = batch.sparkSession.table(keys_table).join(batch.select("week_start").distinct(), "week_start", "left_semi")
         upsert_buckets(weekly_counts(changed), full, ["week_start"], WEEK_COLUMNS, 1, batch_id)
         batch.unpersist()
+        if batch_id == 0:
+            note_progress(batch.sparkSession, full, source, progress)
 
     query = (
         per_key.writeStream.outputMode("update")

@@ -13,7 +13,9 @@ from lotshift.operators.ordering import (
     NEWEST,
     flag_first,
     global_rank,
+    join_back,
     keep_first,
+    median_by_key,
     previous_values_balanced,
     sequence_number_balanced,
     sort_columns,
@@ -61,3 +63,32 @@ def test_global_rank(skewed):
     expected = skewed.withColumn("rank", F.row_number().over(Window.orderBy(*sort_columns(order))))
     got = global_rank(skewed, order, "rank", partitions=9)
     assert rows_of_spark(got.select(*expected.columns)) == rows_of_spark(expected)
+
+
+@pytest.mark.parametrize("keys", [["key"], ["key", "year"]])
+def test_median_by_key(spark, skewed, keys):
+    # Made-up extras: a key without values and a NULL key.
+    more = spark.createDataFrame([(-1, "none", 2003, None), (-2, None, 2003, 4.0), (-3, None, 2003, 7.0)], skewed.schema)
+    rows = skewed.unionByName(more)
+    expected = rows.groupBy(*keys).agg(F.median("value").alias("median"))
+    assert rows_of_spark(median_by_key(rows, keys, "value", partitions=13)) == rows_of_spark(expected)
+
+
+def test_join_back_splits_a_large_key(spark, skewed):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        counts = skewed.groupBy("key").agg(F.count("*").alias("n"))
+        joined = join_back(skewed.repartition(8), counts, ["key"])
+        assert len(joined.collect()) == 3000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

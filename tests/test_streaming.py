@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from lotshift import jobs
 from lotshift.streaming import updates as stream
 from tests.conftest import data_dir, rows_of_spark
@@ -50,6 +52,26 @@ def test_current_deliveries_restart(spark):
     assert rows_of_spark(stream.current_deliveries_table(spark, restarted)) == rows_of_spark(stream.current_deliveries_table(spark, whole))
 
 
+@pytest.mark.parametrize("job, table", [(jobs.stream_lot_updates, "lot_updates_current"), (jobs.update_arrivals_by_week, "update_arrivals")])
+def test_jobs_go_on_where_they_stopped(spark, job, table):
+    folder, files = split_files(spark, 4)
+    tables = tempfile.mkdtemp(prefix="arrivals-")
+    live = os.path.join(tables, "lot_updates.parquet")
+    os.mkdir(live)
+    for f in files[:2]:
+        os.link(os.path.join(folder, f), os.path.join(live, f))
+    job(spark, tables)
+    progress = stream.progress_of(spark, table, live)
+    for f in files[2:]:
+        os.link(os.path.join(folder, f), os.path.join(live, f))
+    resumed = rows_of_spark(job(spark, tables))
+    assert stream.progress_of(spark, table, live) == progress
+    assert stream.progress_of(spark, table, folder) != progress
+    # Another source replaces the table.
+    whole = rows_of_spark(job(spark, data_dir("sf0.001")))
+    assert resumed == whole
+
+
 def test_weekly_arrivals_any_batch_split(spark):
     folder, _ = split_files(spark, 4)
     stream.arrivals_by_week(spark, folder, "wk_split", stream.new_checkpoint(spark, "ws"), max_files_per_trigger=1)
@@ -59,11 +81,10 @@ def test_weekly_arrivals_any_batch_split(spark):
     assert split == whole
 
 
-def test_finished_weeks_are_final_when_deliveries_arrive_in_time(spark):
+def test_each_week_stands_once_when_deliveries_arrive_in_order(spark):
     folder, _ = split_files(spark, 4, newest_first=False)
     stream.arrivals_by_week(spark, folder, "wk_ordered", stream.new_checkpoint(spark, "wo"), max_files_per_trigger=1)
-    whole = rows_of_spark(stream.weekly_result(spark, "wk_ordered"))
-    finished = rows_of_spark(spark.table("wk_ordered"))
-    assert finished
-    assert all(whole[row] == 1 for row in finished)
-    assert sum(finished.values()) == len(set(r[0] for r in finished))
+    ordered = rows_of_spark(spark.table("wk_ordered").select(*stream.WEEK_COLUMNS))
+    stream.arrivals_by_week(spark, folder, "wk_once", stream.new_checkpoint(spark, "w1"))
+    assert ordered == rows_of_spark(stream.weekly_result(spark, "wk_once"))
+    assert sum(ordered.values()) == len({row[0] for row in ordered})
