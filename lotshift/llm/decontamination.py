@@ -4,7 +4,8 @@ Every run of ten consecutive words of a benchmark item is a pattern; an item of
 fewer words is one pattern.  Patterns of one length are searched together: a
 shift table, indexed by the last two words of the window, tells how far the
 window can move without missing a pattern.  Where it cannot move, the patterns
-that end in those words are picked from suffix buckets and compared word by word.
+that end in those words and begin like the window are picked from suffix buckets
+and compared word by word.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _FOUND = "array<struct<first:bigint,last:bigint>>"
 
 @dataclass
 class Patterns:
-    """Patterns of one length, sorted by the hash of their last words."""
+    """Patterns of one length, sorted by the hash of their last and first words."""
 
     words: np.ndarray  # patterns x length
     items: np.ndarray
@@ -45,11 +46,16 @@ class Patterns:
         for end in range(block, length + 1):  # later places allow smaller shifts, and overwrite
             h = sequence_hashes(list(words[:, end - block : end].T))
             shifts[(h & np.uint64(len(shifts) - 1)).astype(np.int64)] = length - end
-        suffixes = sequence_hashes(list(words[:, length - block :].T))
+        suffixes = _bucket_keys(*(sequence_hashes(list(x.T)) for x in (words[:, length - block :], words[:, :block])))
         order = np.argsort(suffixes, kind="stable")
         return cls(words[order], items[order], suffixes[order], shifts, block)
 
 
+def _bucket_keys(last: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The suffix bucket of each window; its first words keep the buckets of frequent endings small."""
+    return sequence_hashes([last, first])
+
+
 def compile_patterns(texts: pa.Array, items: list[str], window: int = WINDOW) -> list[Patterns]:
     """One search table for each pattern length that occurs."""
     words, by_length = Words(texts), {}
@@ -85,7 +91,7 @@ def search(words: Words, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
         going = at < until
         at, until = at[going], until[going]
     ends = np.concatenate(places)
-    suffix = blocks[ends - patterns.block + 1]
+    suffix = _bucket_keys(blocks[ends - patterns.block + 1], blocks[ends - length + 1])
     low, high = (np.searchsorted(patterns.suffixes, suffix, side=s) for s in ("left", "right"))
     ends, low, high = (x[high > low] for x in (ends, low, high))
     starts = ends - length + 1
@@ -188,4 +194,3 @@ def _match(batch: pa.RecordBatch, tables: list[Patterns], ids: list[str], last:
         "items": pa.array(items, pa.list_(pa.string())),
     }
     return pa.RecordBatch.from_pydict(columns)
-

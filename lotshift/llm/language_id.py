@@ -23,6 +23,8 @@ from lotshift.llm.text_arrays import slices
 DIMENSIONS = 1024
 LETTERS = 128
 SAMPLE_PER_LANGUAGE = 5000
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1024
+BLOCK = 4096
 UNDETERMINED = "und"
 
 
@@ -56,13 +58,18 @@ def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     trigrams = (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
     inside = (row[:-2] == row[2:]) & (letters[1:-1] > 0)
     trigrams, row = trigrams[inside], row[:-2][inside]
-    seen = np.flatnonzero(np.bincount(trigrams, minlength=LETTERS**3))
-    column = np.zeros(LETTERS**3, np.int64)
-    column[seen] = np.arange(len(seen))
-    counts = np.bincount(row * len(seen) + column[trigrams], minlength=len(texts) * len(seen))
+    pairs, counts = np.unique(trigrams.astype(np.int64) * len(texts) + row, return_counts=True)
+    trigrams, row = np.divmod(pairs, len(texts))
+    seen, column = np.unique(trigrams, return_inverse=True)
     first, second, third = _letter_vectors()
-    bound = first[seen // LETTERS**2] * second[seen // LETTERS % LETTERS] * third[seen % LETTERS]
-    vectors = counts.reshape(len(texts), len(seen)).astype(np.float32) @ bound
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(seen), BLOCK):  # so that memory stays the same for any number of distinct trigrams
+        block = seen[start : start + BLOCK]
+        bound = first[block // LETTERS**2] * second[block // LETTERS % LETTERS] * third[block % LETTERS]
+        own = slice(*np.searchsorted(column, [start, start + BLOCK]))
+        times = np.zeros((len(texts), len(block)), np.float32)
+        times[row[own], column[own] - start] = counts[own]
+        vectors += times @ bound
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), has_letter
 
 
@@ -71,8 +78,10 @@ class LanguageProfiles:
     languages: list[str]
     vectors: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[list[str | None], np.ndarray]:
         vectors, has_letter = text_vectors(texts)
+        if not self.languages:
+            return [None if ok else UNDETERMINED for ok in has_letter], np.zeros(len(has_letter))
         cosines = vectors @ self.vectors.T
         best = cosines.argmax(axis=1)
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
@@ -85,15 +94,16 @@ def learn_profiles(
     """Profiles of all languages among the labelled texts.
 
     Each language is learned from a hash sample of about ``sample`` texts (all,
-    if it has fewer).  NULL languages and NULL texts are left out.  The driver
-    receives one vector a language.  Raises ValueError if nothing is labelled.
+    if it has fewer), in which copies of a text count once.  NULL languages and
+    NULL texts are left out.  The driver receives one vector a language.  If
+    nothing is labelled, there are no languages.
     """
     rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
     counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageProfiles([], np.zeros((0, DIMENSIONS), np.float32))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates()
     sums = (
         chosen.mapInArrow(_sum_by_language, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
@@ -108,7 +118,7 @@ def learn_profiles(
 def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", SLICE_BYTES, SLICE_ROWS):
             vectors, _ = text_vectors(part.column("text"))
             langs = np.array(part.column("lang").to_pylist(), object)
             for lang in set(langs):
@@ -119,8 +129,9 @@ def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text_column: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``, the cosine with that language (0 to 1).
 
-    A text that is NULL or has no letter gets ``und`` and 0.  Columns of these
-    two names are replaced; all others stay as they are.
+    A text that is NULL or has no letter gets ``und`` and 0; where no language
+    was learned, all others get NULL and 0.  Columns of these two names are
+    replaced; all others stay as they are.
     """
     others = documents.drop("lang_pred", "score")
     text = f"{text_column}_"
@@ -131,7 +142,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text_co
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text, 1 << 20):
+            for part in slices(batch, text, SLICE_BYTES, SLICE_ROWS):
                 names, scores = model.value.predict(part.column(text))
                 kept = part.drop_columns([text])
                 yield kept.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(scores))

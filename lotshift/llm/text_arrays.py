@@ -34,15 +34,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, columns: str | list[str], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``most`` bytes of text, or one longer row."""
+def slices(batch: pa.RecordBatch, columns: str | list[str], most: int = SLICE_BYTES, most_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of up to ``most_rows`` rows with at most ``most`` bytes of text, or one longer row."""
     columns = [columns] if isinstance(columns, str) else columns
     sizes = sum(pc.binary_length(batch.column(c)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        stop = min(start + most_rows, max(start + 1, int(np.searchsorted(ends, before + most, side="right"))))
         yield batch.slice(start, stop - start)
         start = stop
 

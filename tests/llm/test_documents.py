@@ -7,12 +7,15 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lotshift.llm import language_id
 from lotshift.llm.decontamination import find_passages
 from lotshift.llm.jaccard_join import link_documents
-from lotshift.llm.language_id import identify_languages, learn_profiles
+from lotshift.llm.language_id import identify_languages, learn_profiles, text_vectors
 from lotshift.llm.length_buckets import optimal_boundaries, pack_by_length
 from lotshift.llm.license_scan import find_notices
 from lotshift.llm.line_dedup import remove_repeated_lines
@@ -113,6 +116,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang or "und") and 0 <= r.score <= 1 for r in found) and len(found) == 42
 
 
+def test_no_language_is_named_where_none_is_labelled(documents, texts):
+    found = identify_languages(documents, learn_profiles(documents.withColumn("lang", F.lit(None).cast("string")))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {d: None if re.search("[a-z]", t or "") else "und" for d, t, *_ in texts}
+
+
+def test_text_vectors_add_up_over_blocks(texts, monkeypatch):
+    column = pa.array([t for _, t, *_ in texts])
+    whole, _ = text_vectors(column)
+    monkeypatch.setattr(language_id, "BLOCK", 7)
+    assert np.allclose(text_vectors(column)[0], whole, atol=1e-5)
+
+
 def test_tokens_match_the_library(documents, texts):
     from tokenizers import Tokenizer
 
