@@ -23,7 +23,6 @@ from lotshift.functions.columns import (
     unpack_key,
     zero_to_null,
 )
-from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, global_rank
 from lotshift.plans import conversions as conv
 from lotshift.plans import likelihood as likely
@@ -208,9 +207,8 @@ def _history_and_stock(spark: SparkSession, tables_dir: str, rules: Rules = SCRI
     because every report reads them more than once."""
     panel = lot_panel(spark, tables_dir)
     zones = zone_layer(spark, tables_dir)
-    donors = cut_lineage(area_donors(panel))
-    history = cut_lineage(conv.history_rows(panel, zones, rules, donors))
-    return history, cut_lineage(stk.stock_rows(panel, zones, rules, donors))
+    history = cut_lineage(conv.history_rows(panel, zones, rules))
+    return history, cut_lineage(stk.stock_rows(panel, zones, rules))
 
 
 def _history(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT) -> DataFrame:
@@ -525,8 +523,10 @@ def run_all_reports(spark: SparkSession, tables_dir: str, rules: Rules = SCRIPT)
 
 def refresh_reports_on_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the four reports current while deliveries stream in; returns the
-    row counts of the reports after the last delivery."""
-    progress = stream.new_checkpoint(spark, "live_reports")
+    row counts of the reports after the last delivery.
+
+    A later run over the same folder takes only the files that are new."""
+    progress = stream.progress_of(spark, "live_panel", table_path(tables_dir, "lot_updates"))
     counts = live.refresh_reports(spark, tables_dir, progress)
     return spark.createDataFrame(list(counts.items()), "report string, n_rows long")
 

@@ -19,31 +19,33 @@ from pyspark.sql import functions as F
 from lotshift.operators.ordering import NEWEST, Order, position
 
 
-def latest_donor(
-    df: DataFrame,
-    key: str,
-    valid: Column,
-    columns: Sequence[str],
-    prefix: str = "donor_",
-    order: Order = NEWEST,
-) -> DataFrame:
-    """One row per ``key`` that has a valid row: ``key`` and ``prefix + column``
-    for each column, taken from the first valid row in ``order``."""
-    values = F.struct(*[F.col(c).alias(c) for c in columns])
+def donor_row(valid: Column, columns: Sequence[str], prefix: str = "donor_", order: Order = NEWEST) -> Column:
+    """Aggregate: a struct of ``prefix + column`` for each column, taken from the
+    first valid row in ``order``; NULL if no row is valid."""
+    values = F.struct(*[F.col(c).alias(prefix + c) for c in columns])
     # The first row in `order` is the smallest position.
-    best = F.min_by(values, F.when(valid, position(order)))
-    picked = df.groupBy(key).agg(best.alias("__donor")).where(F.col("__donor").isNotNull())
-    return picked.select(key, *[F.col(f"__donor.{c}").alias(prefix + c) for c in columns])
+    return F.min_by(values, F.when(valid, position(order)))
+
+
+def area_donor() -> Column:
+    """The newest row with building area above 0: its building, residential and
+    office area and year."""
+    return donor_row(F.col("bldg_area") > 0, ["bldg_area", "res_area", "office_area", "year"])
+
+
+def coordinate_donor() -> Column:
+    """The newest row with a latitude: its latitude and longitude."""
+    return donor_row(F.col("lat").isNotNull(), ["lat", "lon"])
+
+
+def donors_of(df: DataFrame, key: str, donor: Column) -> DataFrame:
+    """One row per ``key`` that has a donor: ``key`` and the donor's columns."""
+    return df.groupBy(key).agg(donor.alias("__donor")).where(F.col("__donor").isNotNull()).select(key, "__donor.*")
 
 
 def area_donors(panel: DataFrame, key: str = "lot_key") -> DataFrame:
-    """Each lot's newest row with building area above 0: its building,
-    residential and office area and year."""
-    return latest_donor(
-        panel, key, F.col("bldg_area") > 0, ["bldg_area", "res_area", "office_area", "year"], prefix="donor_"
-    )
+    return donors_of(panel, key, area_donor())
 
 
 def coordinate_donors(panel: DataFrame, key: str = "lot_key") -> DataFrame:
-    """Each lot's newest row with a latitude: its latitude and longitude."""
-    return latest_donor(panel, key, F.col("lat").isNotNull(), ["lat", "lon"], prefix="donor_")
+    return donors_of(panel, key, coordinate_donor())

@@ -160,27 +160,28 @@ def repair_areas(rows: DataFrame, donors: DataFrame, rules: Rules = SCRIPT, offi
     NULL stays NULL unless ``rules.repair_null_area``; office area is repaired
     only when ``office`` is set.
     """
-    joined = rows.join(donors, "lot_key", "left")
+    return rows.join(donors, "lot_key", "left").withColumns(area_fixes(rules, office)).select(*rows.columns, "donor_year")
+
+
+def area_fixes(rules: Rules = SCRIPT, office: bool = False) -> dict[str, F.Column]:
+    """The repaired area columns of rows that carry their donor's columns."""
     bldg = replace_zero("bldg_area", "donor_bldg_area")
     if rules.repair_null_area:
         bldg = F.coalesce(bldg, F.col("donor_bldg_area"))
     fixes = {"bldg_area": bldg, "res_area": replace_zero("res_area", "donor_res_area")}
     if office:
         fixes["office_area"] = replace_zero("office_area", "donor_office_area")
-    return joined.withColumns(fixes).withColumn("donor_year", F.col("donor_year")).select(
-        *rows.columns, "donor_year"
-    )
+    return fixes
 
 
-def repair_history(located: DataFrame, panel: DataFrame, rules: Rules = SCRIPT, donors: DataFrame | None = None) -> DataFrame:
+def repair_history(located: DataFrame, panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Located history rows with areas repaired from the lot's newest panel
     row with building area above 0, plus ``donor_year``."""
-    if donors is None:
-        donors = area_donors(panel.join(located.select("lot_key").distinct(), "lot_key", "left_semi"))
+    donors = area_donors(panel.join(located.select("lot_key").distinct(), "lot_key", "left_semi"))
     return repair_areas(located, donors, rules)
 
 
-def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, donors: DataFrame | None = None) -> DataFrame:
+def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """The repaired, located conversion history of the panel under ``rules``.
 
     Gives the same rows as chaining :func:`lotshift.plans.panel.classify_use`,
@@ -213,8 +214,9 @@ def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, dono
     gate = passing_sites(profile, rules)
     selected = rows.where(in_borough & member_of("class_group", HISTORY_GROUPS)).join(gate, "site_key", "left_semi")
     history = keep_first(selected, ["lot_key", "year", "bldg_class"], NEWEST)
-    located = locate_history(history.select(*rows.columns), zones)
-    return repair_history(located, panel, rules, donors)
+    # Few rows are left, and they are read twice: to find their lots' donors, and to be repaired.
+    located = cut_lineage(locate_history(history.select(*rows.columns), zones))
+    return repair_history(located, panel, rules)
 
 
 def lighter_profile(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from lotshift.config import SCRIPT, Rules
 from lotshift.functions.aggregates import median_where, present_sum, strict_sum, value_at_first
 from lotshift.functions.columns import member_of
-from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import CHRONO, NEWEST, flag_first, global_rank, keep_first, position
 from lotshift.operators.spatial import first_zone
 from lotshift.plans.conversions import history_rows, is_res
@@ -276,10 +275,9 @@ def write_reports(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, pre
     """Build the four reports from a normalized panel and replace their tables
     (named ``prefix`` plus the report table name); returns rows per report.
 
-    The repaired history, the located stock and the lot donors feed several
-    reports, so each is computed once and checkpointed.
+    The repaired history and the located stock feed several reports, so each
+    is computed once and checkpointed.
     """
-    donors = cut_lineage(area_donors(panel))
-    history = cut_lineage(history_rows(panel, zones, rules, donors))
-    stock = cut_lineage(stock_rows(panel, zones, rules, donors))
+    history = cut_lineage(history_rows(panel, zones, rules))
+    stock = cut_lineage(stock_rows(panel, zones, rules))
     return save_reports(build_reports(history, stock, rules), prefix)

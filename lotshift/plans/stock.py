@@ -3,32 +3,34 @@ stock year, with repaired areas and coordinates and their neighborhoods."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotshift.config import SCRIPT, Rules
 from lotshift.functions.columns import member_of
-from lotshift.operators.fill import area_donors, coordinate_donors
-from lotshift.operators.ordering import NEWEST, keep_first
+from lotshift.operators.fill import area_donor, area_donors, coordinate_donor, coordinate_donors
+from lotshift.operators.ordering import NEWEST, keep_first, position
 from lotshift.operators.spatial import locate_points
-from lotshift.plans.conversions import repair_areas
+from lotshift.plans.conversions import area_fixes, repair_areas
 from lotshift.schema import LOT_COLUMNS
 
 
 def current_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Each lot's newest row, kept when it is from ``rules.stock_year`` and in
     ``rules.borough``.  A lot with any later row drops out."""
-    newest = keep_first(panel, ["lot_key"], NEWEST)
-    keep = (F.col("year") == rules.stock_year) & member_of("borough", [rules.borough])
-    return newest.where(keep).select(*LOT_COLUMNS)
+    return keep_first(panel, ["lot_key"], NEWEST).where(in_stock(rules)).select(*LOT_COLUMNS)
 
 
-def repair_stock_area(stock: DataFrame, panel: DataFrame, rules: Rules = SCRIPT, donors: DataFrame | None = None) -> DataFrame:
+def in_stock(rules: Rules) -> Column:
+    """Whether a lot's newest row puts it in the stock."""
+    return (F.col("year") == rules.stock_year) & member_of("borough", [rules.borough])
+
+
+def repair_stock_area(stock: DataFrame, panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Stock rows whose building or residential area is exactly 0 take the
     values of the lot's newest row with building area above 0, plus
     ``donor_year``.  Office area is left as it is unless ``repair_office_area``."""
-    if donors is None:
-        donors = area_donors(panel.join(stock.select("lot_key"), "lot_key", "left_semi"))
+    donors = area_donors(panel.join(stock.select("lot_key"), "lot_key", "left_semi"))
     return repair_areas(stock, donors, rules, office=rules.repair_office_area)
 
 
@@ -36,10 +38,12 @@ def repair_stock_coords(stock: DataFrame, panel: DataFrame) -> DataFrame:
     """Missing latitude and longitude, each on its own, from the lot's newest
     row with a latitude (whose longitude may itself be missing)."""
     donors = coordinate_donors(panel.join(stock.select("lot_key"), "lot_key", "left_semi"))
-    fixed = stock.join(donors, "lot_key", "left").withColumns(
-        {"lat": F.coalesce("lat", "donor_lat"), "lon": F.coalesce("lon", "donor_lon")}
-    )
-    return fixed.select(*stock.columns)
+    return stock.join(donors, "lot_key", "left").withColumns(coordinate_fixes()).select(*stock.columns)
+
+
+def coordinate_fixes() -> dict[str, Column]:
+    """The repaired coordinates of rows that carry their donor's columns."""
+    return {"lat": F.coalesce("lat", "donor_lat"), "lon": F.coalesce("lon", "donor_lon")}
 
 
 def locate_stock(stock: DataFrame, zones: DataFrame, **spatial) -> DataFrame:
@@ -49,9 +53,18 @@ def locate_stock(stock: DataFrame, zones: DataFrame, **spatial) -> DataFrame:
     return locate_points(stock, zones, how="left", **spatial).select(*stock.columns, "zone_id", "neighborhood")
 
 
-def stock_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT, donors: DataFrame | None = None) -> DataFrame:
-    """The located, repaired stock under ``rules``."""
-    stock = repair_stock_area(current_stock(panel, rules), panel, rules, donors)
+def stock_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """The located, repaired stock under ``rules``.
+
+    Gives the same rows as chaining :func:`current_stock`,
+    :func:`repair_stock_area`, :func:`repair_stock_coords` and
+    :func:`locate_stock`, but shuffles the panel once: one aggregation finds
+    the newest row and both donors of every lot.
+    """
+    newest = F.min_by(F.struct(*LOT_COLUMNS), position(NEWEST))
+    lots = panel.groupBy("lot_key").agg(newest.alias("__lot"), area_donor().alias("__area"), coordinate_donor().alias("__point"))
+    stock = lots.select("__lot.*", "__area.*", "__point.*").where(in_stock(rules))
+    stock = stock.withColumns(area_fixes(rules, office=rules.repair_office_area))
     if rules.repair_stock_coords:
-        stock = repair_stock_coords(stock, panel)
-    return locate_stock(stock, zones)
+        stock = stock.withColumns(coordinate_fixes())
+    return locate_stock(stock.select(*LOT_COLUMNS, "donor_year"), zones)

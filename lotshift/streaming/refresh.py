@@ -35,7 +35,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotshift.config import SCRIPT, Rules
-from lotshift.operators.fill import area_donors
 from lotshift.plans.conversions import history_rows
 from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import build_reports, save_reports
@@ -46,7 +45,7 @@ from lotshift.session import cut_lineage, table_name
 from lotshift.sources.sinks import overwrite_partitions, write_table
 from lotshift.sources.tables import read_panel, table_path
 from lotshift.sources.zones import parse_zone_features, read_zone_features
-from lotshift.streaming.updates import read_deliveries
+from lotshift.streaming.updates import note_progress, read_deliveries
 
 # Rows of lot-years new to the panel sort after every input row: their
 # position is this offset plus their delivery id.
@@ -134,9 +133,8 @@ def _rebuild_all(
     write_table(merged.write.mode("overwrite").partitionBy("bucket").format("parquet"), session, names["panel"])
     panel = normalize_lots(positioned(session.table(names["panel"])))
     write_table(panel.select("lot_key", "site_key").distinct().write.mode("overwrite").format("parquet"), session, names["links"])
-    donors = cut_lineage(area_donors(panel))
-    _save_bucketed(history_rows(panel, zones, rules, donors), names["history"], "site_key", buckets)
-    _save_bucketed(stock_rows(panel, zones, rules, donors), names["stock"], "lot_key", buckets)
+    _save_bucketed(history_rows(panel, zones, rules), names["history"], "site_key", buckets)
+    _save_bucketed(stock_rows(panel, zones, rules), names["stock"], "lot_key", buckets)
 
 
 def _apply_changes(
@@ -162,11 +160,10 @@ def _apply_changes(
     sites, lots = affected_slice(links, seed_lots, seed_sites)
     panel = normalize_lots(positioned(stored.where(~F.col("bucket").isin(touched)).unionByName(merged)))
     rows = cut_lineage(panel.join(sites, "site_key", "left_semi"))
-    donors = area_donors(rows)
     history = session.table(names["history"])
     stock = session.table(names["stock"])
-    _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules, donors), buckets)
-    _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules, donors), buckets)
+    _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules), buckets)
+    _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules), buckets)
     new_links.write.mode("append").insertInto(names["links"])
     overwrite_partitions(merged, names["panel"])
 
@@ -181,7 +178,7 @@ def refresh_reports(
     buckets: int = 16,
 ) -> dict[str, int]:
     """Run the refresh over all deliveries available now and stop; returns
-    the report row counts after the last micro-batch.
+    the report row counts after the last delivery.
 
     The first micro-batch of a fresh ``progress`` folder builds the tables
     from the panel; later ones apply only what changed.  ``buckets`` sets how
@@ -189,7 +186,8 @@ def refresh_reports(
     less rewritten per trigger and more files; a very large panel wants
     hundreds or thousands.
     """
-    deliveries = read_deliveries(spark, table_path(tables_dir, "lot_updates"), max_files_per_trigger)
+    source = table_path(tables_dir, "lot_updates")
+    deliveries = read_deliveries(spark, source, max_files_per_trigger)
     current = latest_deliveries(deliveries, keyless=True)
     names = {part: table_name(spark, f"{prefix}{part}") for part in ("panel", "links", "history", "stock")}
     counts: dict[str, int] = {}
@@ -200,14 +198,17 @@ def refresh_reports(
         if batch_id == 0 or not session.catalog.tableExists(names["panel"]):
             base = read_panel(session, table_path(tables_dir, "tax_lots"))
             _rebuild_all(session, base, batch, zones, names, rules, buckets)
+            note_progress(session, names["panel"], source, progress)
         else:
             _apply_changes(session, cut_lineage(batch), zones, names, rules, buckets)
+        publish(session)
+
+    def publish(session: SparkSession) -> None:
         for name in names.values():
             session.catalog.refreshTable(name)
         history = session.table(names["history"]).drop("bucket")
         stock = session.table(names["stock"]).drop("bucket")
-        reports = build_reports(history, stock, rules)
-        counts.update(save_reports(reports, prefix))
+        counts.update(save_reports(build_reports(history, stock, rules), prefix))
 
     query = (
         current.writeStream.outputMode("update")
@@ -219,4 +220,6 @@ def refresh_reports(
     query.awaitTermination()
     for name in names.values():
         spark.catalog.refreshTable(name)
+    if not counts:  # nothing new was delivered
+        publish(spark)
     return counts

@@ -14,7 +14,7 @@ from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import REPORT_TABLES, write_reports
 from lotshift.plans.stock import stock_rows
 from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports, replace_buckets
-from lotshift.streaming.updates import new_checkpoint
+from lotshift.streaming.updates import new_checkpoint, progress_of
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -31,7 +31,11 @@ def test_refresh_matches_batch_reports(spark, folder):
     for i, f in enumerate(sorted(p for p in os.listdir(out) if p.endswith(".parquet"))):
         os.utime(os.path.join(out, f), (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
 
-    refresh_reports(spark, folder, new_checkpoint(spark, "refresh"), prefix="live_", max_files_per_trigger=1)
+    progress = new_checkpoint(spark, "refresh")
+    counts = refresh_reports(spark, folder, progress, prefix="live_", max_files_per_trigger=1)
+    assert progress_of(spark, "live_panel", out) == progress
+    # Without new deliveries, a later run leaves the reports as they are.
+    assert refresh_reports(spark, folder, progress, prefix="live_") == counts
 
     panel = normalize_lots(panel_with_deliveries(jobs.raw_panel(spark, source), updates))
     zones = jobs.zone_layer(spark, source)

@@ -7,11 +7,14 @@ import json
 
 from pyspark.sql import functions as F
 
+from lotshift import jobs
 from lotshift.functions.aggregates import any_strict, present_sum, strict_sum
 from lotshift.functions.columns import borough_digit, compose_key, lenient_long, member_of, parse_mdy, unpack_key
 from lotshift.operators.spatial import locate_points
 from lotshift.plans.panel import use_category
+from lotshift.plans.stock import stock_rows
 from lotshift.sources.zones import parse_zone_features
+from tests.conftest import data_dir
 
 
 def one_col(df, expr):
@@ -143,3 +146,9 @@ def test_many_edge_polygon_matches_direct_test(spark):
     got = {r.pid for r in locate_points(points, zones).where("zone_id = 0").collect()}
     want = {pid for pid, x, y in pts if _inside([outer, hole], x, y)}
     assert got == want
+
+
+def test_stock_reads_the_panel_once(spark):
+    folder = data_dir("sf0.001")
+    stock = stock_rows(jobs.lot_panel(spark, folder), jobs.zone_layer(spark, folder))
+    assert stock._jdf.queryExecution().optimizedPlan().toString().count("Relation [src_row") == 1
