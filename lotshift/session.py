@@ -1,8 +1,8 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs cut long lineages with ``DataFrame.checkpoint()`` into the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a laptop or a test run) does :func:`checkpoint_dir` create a folder of its own.
+cluster names in ``spark.checkpoint.dir``.  Only in local mode, and only when
+that setting is absent, does :func:`checkpoint_dir` create a folder of its own.
 Written tables go to the session catalog, so their storage follows
 ``spark.sql.warehouse.dir``.
 """
@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints are deleted once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,12 +37,18 @@ def build_session(master: str = "local[*]", app_name: str = "lotshift", **conf)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new private folder only when unset."""
+    """The session's checkpoint folder.
+
+    In local mode it is set to a new private folder when unset; executors on
+    other machines could not see such a folder, so there it must be set.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="lotshift-checkpoints-")
     sc.setCheckpointDir(configured)

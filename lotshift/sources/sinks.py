@@ -8,6 +8,7 @@ complete run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -97,3 +98,31 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+
+
+def switch_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for, so that a stop at any moment loses nothing.
+
+    The new files are written first, to a folder of their own; then the catalog
+    is told, partition by partition, where its files are now.  Each partition is
+    whole at all times, old or new.  Files of earlier versions stay until the
+    table is written anew.  ``df`` is read twice.  Partition values are whole
+    numbers.
+    """
+    spark = df.sparkSession
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE FORMATTED {table}").collect()}
+    version = f"{described['Location']}/_version-{uuid.uuid4().hex}"
+    df.select(*spark.table(table).columns).write.partitionBy(*keys).parquet(version)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    # One row per partition, not per data row.
+    for row in df.select(*keys).distinct().orderBy(*keys).collect():
+        values = [f"{k}={int(row[k])}" for k in keys]
+        point_partition(spark, table, values, f"{version}/{'/'.join(values)}", "/".join(values) in known)
+    spark.catalog.refreshTable(table)
+
+
+def point_partition(spark: SparkSession, table: str, values: Sequence[str], folder: str, exists: bool) -> None:
+    """Make ``folder`` the place of one partition's files."""
+    partition, place = f"PARTITION ({', '.join(values)})", folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{place}'" if exists else f"ALTER TABLE {table} ADD {partition} LOCATION '{place}'")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotshift import jobs
 from lotshift.plans.updates import MERGED_COLUMNS, create_panel_table, merge_into_table, merge_updates
+from lotshift.sources import sinks
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -44,3 +46,27 @@ def test_merge_rewrites_only_touched_partitions(spark):
     assert after[2010] != before[2010]
     expected = rows_of_spark(merge_updates(panel, updates).select(*MERGED_COLUMNS))
     assert rows_of_spark(spark.table(table).select(*MERGED_COLUMNS)) == expected
+
+
+def test_a_merge_that_stops_loses_nothing(spark, monkeypatch):
+    path = data_dir("sf0.001")
+    panel = jobs.raw_panel(spark, path)
+    updates = jobs.updates(spark, path).where(F.col("year").isin(2005, 2018))
+    table = create_panel_table(panel, "merge_stopped", buckets=2)
+    point, switched = sinks.point_partition, []
+
+    def stop_at_second(*args):
+        if switched:
+            raise RuntimeError("stopped")
+        switched.append(point(*args))
+
+    monkeypatch.setattr(sinks, "point_partition", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_into_table(spark, table, updates, buckets=2)
+    spark.catalog.refreshTable(table)
+    keys = ["bbl", "year"]
+    assert jobs.raw_panel(spark, path).select(*keys).exceptAll(spark.table(table).select(*keys)).distinct().join(
+        updates.select(*keys), keys, "left_anti").isEmpty()
+    monkeypatch.undo()
+    merge_into_table(spark, table, updates, buckets=2)
+    assert rows_of_spark(spark.table(table).select(*MERGED_COLUMNS)) == rows_of_spark(merge_updates(panel, updates).select(*MERGED_COLUMNS))
