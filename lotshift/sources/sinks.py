@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -116,9 +117,9 @@ def switch_partitions(df: DataFrame, table: str) -> None:
     df.select(*spark.table(table).columns).write.partitionBy(*keys).parquet(version)
     known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     # One row per partition, not per data row.
-    for row in df.select(*keys).distinct().orderBy(*keys).collect():
-        values = [f"{k}={int(row[k])}" for k in keys]
-        point_partition(spark, table, values, f"{version}/{'/'.join(values)}", "/".join(values) in known)
+    parts = [[f"{k}={int(row[k])}" for k in keys] for row in df.select(*keys).distinct().collect()]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda p: point_partition(spark, table, p, f"{version}/{'/'.join(p)}", "/".join(p) in known), parts))
     spark.catalog.refreshTable(table)
 
 

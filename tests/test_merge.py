@@ -53,14 +53,14 @@ def test_a_merge_that_stops_loses_nothing(spark, monkeypatch):
     panel = jobs.raw_panel(spark, path)
     updates = jobs.updates(spark, path).where(F.col("year").isin(2005, 2018))
     table = create_panel_table(panel, "merge_stopped", buckets=2)
-    point, switched = sinks.point_partition, []
+    point = sinks.point_partition
 
-    def stop_at_second(*args):
-        if switched:
+    def stop_at_2018(session, table, values, *place):
+        if "year=2018" in values:
             raise RuntimeError("stopped")
-        switched.append(point(*args))
+        point(session, table, values, *place)
 
-    monkeypatch.setattr(sinks, "point_partition", stop_at_second)
+    monkeypatch.setattr(sinks, "point_partition", stop_at_2018)
     with pytest.raises(RuntimeError, match="stopped"):
         merge_into_table(spark, table, updates, buckets=2)
     spark.catalog.refreshTable(table)
