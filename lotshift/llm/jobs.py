@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotshift.llm.chat_format import format_conversations, learned_text, read_turns
@@ -46,9 +46,13 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2048."""
-    return count_tokens(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path())
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +61,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training batches of all documents by length in words."""
-    return pack_by_length(_table(spark, tables_dir, "documents"), n_words("text"))
-
-
-def n_words(text: str) -> Column:
-    return F.regexp_count(text, F.lit(r"\S+"))
+    """Training batches of all documents by length in tokens."""
+    return pack_by_length(document_tokens(spark, tables_dir), F.col("n_tokens"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,17 +6,20 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lotshift.llm import language_id
 from lotshift.llm.decontamination import find_passages
 from lotshift.llm.jaccard_join import link_documents
+from lotshift.llm.jobs import document_batches, tokenizer_path
 from lotshift.llm.language_id import identify_languages, learn_profiles, text_vectors
-from lotshift.llm.length_buckets import optimal_boundaries, pack_by_length
+from lotshift.llm.length_buckets import TOKEN_BUDGET, optimal_boundaries, pack_by_length
 from lotshift.llm.license_scan import find_notices
 from lotshift.llm.line_dedup import remove_repeated_lines
 from lotshift.llm.repeated_text import remove_repeated_passages
@@ -129,8 +132,6 @@ def test_text_vectors_add_up_over_blocks(texts, monkeypatch):
 
 
 def test_tokens_match_the_library(documents, texts):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     got = {r.doc_id: r.n_tokens for r in count_tokens(documents, path).collect()}
@@ -145,6 +146,17 @@ def test_batches_hold_every_document_once(documents, texts):
     assert optimal_boundaries([1, 2, 9, 10], [5, 5, 1, 1], 2) == [2, 10]
 
 
+def test_batches_are_filled_by_tokens(spark):
+    # Made-up text without spaces: one word each, but thousands of tokens.
+    rows = [(k, "数据处理" * 2000) for k in range(20)]
+    folder = tempfile.mkdtemp(prefix="documents-")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(folder, "documents.parquet"))
+    library = Tokenizer.from_file(tokenizer_path())
+    batches = document_batches(spark, folder).collect()
+    assert {r.n_tokens for r in batches} == {len(library.encode(rows[0][1], add_special_tokens=False))}
+    assert all((r.place + 1) * r.padded_length <= max(TOKEN_BUDGET, r.padded_length) for r in batches)
+
+
 def test_fingerprints(spark):
     rows = [(1, "the same text here", "the same text there"), (2, None, ""), (3, "abc", "abc"), (4, "one thing entirely", "quite another matter")]
     got = fingerprint_texts(spark.createDataFrame(rows, "doc_id int, a string, b string"), {"a": "fa", "b": "fb"}, {"start": ("a", "b")})
