@@ -10,7 +10,8 @@ from lotshift.llm.workspace import Workspace
 
 BUCKETS = 12
 TOKEN_BUDGET = 32_768
-HISTOGRAM = 4096
+EXACT_BITS = 12
+BARS_BITS = 9
 SHARD = 128
 
 
@@ -49,16 +50,17 @@ def pack_by_length(
     (what the bucket pads to), ``batch`` (numbered in each bucket) and ``place``
     in the batch.  A batch has as many sequences as fit into ``token_budget`` when
     padded, one at least; only the last of each bucket may have fewer.  The
-    histogram goes to the driver; lengths are rounded up so that it has at most
-    4096 bars.  Repeated rows each take a place.
+    histogram goes to the driver: lengths below 4096 have a bar each, and each
+    doubling of the length beyond adds at most 512 bars, however long the longest
+    row is.  Repeated rows each take a place.
     """
     space = Workspace(documents.sparkSession)
     rows = space.save("lengths", documents.select(F.col(id_column).alias("id"), F.coalesce(length.cast("long"), F.lit(0)).alias("n_tokens")))
-    longest = rows.agg(F.max("n_tokens")).first()[0] or 0
-    step = max(1, -(-longest // HISTOGRAM))
-    bar = F.ceil(F.greatest("n_tokens", F.lit(1)) / step) * step
-    histogram = rows.groupBy(bar.alias("length")).count().collect()
-    lengths, counts = np.array([r[0] for r in histogram] or [1]), np.array([r[1] for r in histogram] or [0])
+    padded = F.greatest("n_tokens", F.lit(1))
+    bits = F.length(F.bin(padded))
+    step = F.when(bits <= EXACT_BITS, 1).otherwise(F.pow(F.lit(2), bits - 1 - BARS_BITS))
+    histogram = rows.groupBy(bits.alias("bits"), F.floor(padded / step).alias("bar")).agg(F.max(padded), F.count("*")).collect()
+    lengths, counts = np.array([r[2] for r in histogram] or [1]), np.array([r[3] for r in histogram] or [0])
     ends = optimal_boundaries(lengths, counts, buckets)
     members = [int(counts[(lengths > low) & (lengths <= high)].sum()) for low, high in zip([0, *ends], ends)]
 

@@ -146,6 +146,13 @@ def test_batches_hold_every_document_once(documents, texts):
     assert optimal_boundaries([1, 2, 9, 10], [5, 5, 1, 1], 2) == [2, 10]
 
 
+def test_one_very_long_text_leaves_the_other_buckets(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 300 + 1).alias("n"))
+    longest = spark.createDataFrame([(-1, 50_000_000)], "doc_id long, n long")
+    padding = lambda table, buckets: sum(r.padded_length - r.n_tokens for r in pack_by_length(table, F.col("n"), buckets=buckets).collect())
+    assert padding(rows.union(longest), 7) == padding(rows, 6)
+
+
 def test_batches_are_filled_by_tokens(spark):
     # Made-up text without spaces: one word each, but thousands of tokens.
     rows = [(k, "数据处理" * 2000) for k in range(20)]
