@@ -1,38 +1,30 @@
 """Delete runs of lines that an earlier text, or the same text, holds already.
 
-Lines are compared by hash.  A gram is the shortest run of lines from a line on
-that has 25 words; of all grams within 50 words, the one with the smallest hash
-is a fingerprint of the text (winnowing).  A repeated run of 50 words therefore
-always shares a fingerprint with its first occurrence.  Matches of fingerprints
-are extended line by line in both directions, and the later copy is deleted.
+Lines are compared by hash.  A window is the shortest run of lines from a line
+on, or up to a line, that has 25 words.  Windows of these two kinds cover every
+run of 25 words or more, so a line is in a repeated run exactly if it is in a
+window that stands at an earlier place too, whichever text that place is in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotshift.llm.workspace import Workspace
 
 GRAM_WORDS = 25
-RUN_WORDS = 50
-
-
-def _common(a: Column, b: Column) -> Column:
-    """Number of leading elements that two arrays share."""
-    first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(first == 0, F.size(a)).otherwise(first - 1).cast("int")
 
 
 def remove_repeated_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", gram_words: int = GRAM_WORDS, run_words: int = RUN_WORDS
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """``documents`` without later copies of repeated runs of lines, and ``n_removed_lines``.
 
     The first occurrence, by id and then by place in the text, stays.  Runs of
-    ``run_words`` or more are found always, runs of fewer than ``gram_words``
-    never.  Blank lines inside a deleted run go with it; a text without
-    repeats stays as it is, byte by byte, and one that is a copy becomes empty.
+    ``gram_words`` or more are found always, shorter ones never.  Blank lines
+    inside a deleted run go with it; a text without repeats stays as it is, byte
+    by byte, and one of ``gram_words`` or more that is a copy becomes empty.
     NULL texts stay NULL.  Rows that agree in id and text count as one document
     and change alike.  A NULL id counts as the smallest.  A column named
     ``n_removed_lines`` is replaced; all others are kept.
@@ -48,24 +40,25 @@ def remove_repeated_lines(
         .where("words > 0").repartition(*document)
         .groupBy(*document, "number").agg(F.first("line").alias("line"), F.first("words").alias("words"))
     )
-    of_text = Window.partitionBy(*document)
-    so_far = of_text.orderBy("number")
+    so_far = Window.partitionBy(*document).orderBy("number")
+    lines = lines.select(*document, "line", "words", F.row_number().over(so_far).alias("nth"), F.sum("words").over(so_far).alias("end"))
+    lines = lines.withColumn("start", F.col("end") - F.col("words"))
+    near = lambda by, low, high: F.collect_list("line").over(Window.partitionBy(*document).orderBy(by).rangeBetween(low, high))
     lines = lines.select(
-        *document, "line", F.row_number().over(so_far).alias("nth"), (F.sum("words").over(so_far) - F.col("words")).alias("start"), F.sum("words").over(of_text).alias("total"))
-    near = lambda low, high: of_text.orderBy("start").rangeBetween(low, high)
-    spread, left = run_words - gram_words, F.col("total") - F.col("start")
-    grams = lines.withColumn("gram", F.when(left >= gram_words, F.xxhash64(F.collect_list("line").over(near(0, gram_words - 1)))))
-    grams = grams.withColumn("least", F.when(left >= run_words, F.min("gram").over(near(0, spread))))
-    grams = grams.select(
-        *document, "nth", "gram", F.max("least").over(near(-spread, 0)).alias("chosen"),
-        F.reverse(F.collect_list("line").over(near(-run_words, -1))).alias("before"), F.collect_list("line").over(near(0, 2 * run_words)).alias("after"))
-    prints = space.save("fingerprints", grams.where("gram = chosen").drop("chosen"))
+        *document, "nth", "words", "end", near("start", 0, gram_words - 1).alias("on"), near("end", 1 - gram_words, 0).alias("up_to"),
+        (F.max("end").over(Window.partitionBy(*document)) - F.col("start")).alias("left"))
+    window = lambda run, first: F.struct(F.xxhash64(run).alias("gram"), first.alias("nth"), F.size(run).alias("size"))
+    windows = F.array(
+        F.when(F.col("left") >= gram_words, window("on", F.col("nth"))),
+        # A line that is a window by itself is there already.
+        F.when((F.col("end") >= gram_words) & (F.col("words") < gram_words), window("up_to", F.col("nth") - F.size("up_to") + 1)))
+    windows = space.save("windows", lines.select(*document, F.explode(F.array_compact(windows)).alias("window")).select(*document, "window.*"))
 
+    # A window of both kinds stands twice at its place, which is no repeat.
     place = F.struct(*document, "nth")
-    firsts = prints.groupBy("gram").agg(F.min(F.struct(*document, "nth", "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = prints.join(space.save("firsts", firsts.drop("n")), "gram").where(place != F.struct("first.id", "first.version", "first.nth"))
-    runs = matches.select(*document, F.sequence(
-        F.col("nth") - _common(F.col("before"), F.col("first.before")), F.col("nth") + _common(F.col("after"), F.col("first.after")) - 1).alias("run"))
+    firsts = windows.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    matches = windows.join(space.save("firsts", firsts.drop("last")), "gram").where(~place.eqNullSafe(F.col("first")))
+    runs = matches.select(*document, F.sequence("nth", F.col("nth") + F.col("size") - 1).alias("run"))
     repeated = runs.groupBy(*document).agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("repeated"))
     # This table grows with the documents, so it is merged with them and never sent whole to every executor.
     repeated = space.save("repeated", repeated).withColumnsRenamed({"id": "own_id", "version": "own_version"}).hint("merge")

@@ -86,6 +86,29 @@ def test_repeated_lines_leave_first_copies(documents, texts):
     assert all(got[d].text == t for d, t, *_ in texts if got[d].n_removed_lines == 0)
 
 
+def test_repeated_runs_are_found_wherever_they_stood_first(spark):
+    rng = random.Random(4)
+    pool = [" ".join(rng.choices("abcdefgh", k=rng.choice([1, 3, 9, 14, 30]))) + f" {k}" for k in range(40)]
+    texts = [rng.choices(pool, k=15) for _ in range(12)]
+    for _ in range(30):  # copies of near copies
+        text = list(rng.choice(texts))
+        text[rng.randrange(15)] = rng.choice(pool)
+        texts += [text, text]
+    seen, expected = set(), {}
+    for doc, lines in enumerate(texts):
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(len(line.split()) for line in run) >= 25:
+                    if run in seen:
+                        gone.update(range(start, end))
+                    seen.add(run)
+        expected[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    table = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(table).collect()} == expected
+
+
 def test_benchmark_passages(spark, documents, texts):
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", t or "")
     long = " ".join(words(texts[7][1])[3:18])
