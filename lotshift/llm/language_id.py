@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -25,6 +25,7 @@ LETTERS = 128
 SAMPLE_PER_LANGUAGE = 5000
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 1024
 BLOCK = 4096
+LEAST_TEXTS = 100
 UNDETERMINED = "und"
 
 
@@ -98,12 +99,9 @@ def learn_profiles(
     NULL texts are left out.  The driver receives one vector a language.  If
     nothing is labelled, there are no languages.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
-    counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
-    if not counts:
+    chosen = _sample(labelled, text_column, language_column, sample)
+    if chosen is None:
         return LanguageProfiles([], np.zeros((0, DIMENSIONS), np.float32))
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates()
     sums = (
         chosen.mapInArrow(_sum_by_language, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
@@ -115,6 +113,45 @@ def learn_profiles(
     return LanguageProfiles([lang for lang, _ in sums], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
+def _sample(labelled: DataFrame, text_column: str, language_column: str, sample: int) -> DataFrame | None:
+    """Distinct ``text`` and ``lang`` of about ``sample`` rows a language; None if nothing is labelled."""
+    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
+    counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates()
+
+
+def _size(text: Column) -> Column:
+    """Doublings of the number of letters."""
+    return F.length(F.bin(F.length(F.regexp_replace(text, r"\P{L}+", ""))))
+
+
+def reaches_language(
+    labelled: DataFrame, profiles: LanguageProfiles, text_column: str = "text", language_column: str = "lang", sample: int = SAMPLE_PER_LANGUAGE
+) -> Column:
+    """Condition on rows of :func:`identify_languages`: the text is like its language at all.
+
+    It fails where ``score`` is below half of what 99 % of the labelled texts with
+    about as many letters reach in that language.  A number of letters that fewer
+    than 100 of them have is held to the bound of shorter texts, which is lower;
+    without such a bound, the text passes.
+    """
+    chosen = _sample(labelled, text_column, language_column, sample)
+    if chosen is None:
+        return F.lit(True)
+    scored = identify_languages(chosen, profiles).groupBy("lang_pred", _size(F.col("text")).alias("size"))
+    reached = scored.agg(F.percentile_approx("score", 0.01, 10_000).alias("score"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    bounds: dict[str, list[float]] = {}
+    for lang, size, score, _ in reached.orderBy("lang_pred", "size").collect():
+        bounds.setdefault(lang, [0.0] * 32)[size:] = [score / 2] * (32 - size)
+    if not bounds:
+        return F.lit(True)
+    of_language = F.create_map(*(x for lang, b in bounds.items() for x in (F.lit(lang), F.array(*map(F.lit, b)))))
+    return F.coalesce(F.col("score") >= F.get(of_language[F.col("lang_pred")], _size(F.col(text_column))), F.lit(True))
+
+
 def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
