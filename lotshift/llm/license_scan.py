@@ -4,6 +4,7 @@ Every notice has a key phrase that must be there word by word.  The index holds
 the two words of each phrase with the highest inverse document frequency among
 the notices, and their places.  Where both stand in a text at the distance they
 have in the phrase, the phrase is compared, and then the rest of the notice.
+Licences that share a phrase are told apart by the words after it.
 """
 
 from __future__ import annotations
@@ -25,19 +26,40 @@ class Notice:
     label: str
     phrase: str
     text: str
+    #: Pattern that the words after the phrase, joined by spaces, must begin with.
+    then: str = ""
 
 
-# Common licence notices: label, key phrase, and the sentence it stands in.
+NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv"
+VERSION = "(v |version |v)?"
+
+# Common licence notices: label, key phrase, the sentence it stands in, and what must follow the phrase.
 NOTICES = (
     Notice("mit", "under the mit license", "licensed under the mit license"),
     Notice("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Notice("apache-2", "apache license version 2", "licensed under the apache license version 2 0"),
     Notice("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     Notice("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    Notice("cc-by", "creative commons attribution", "licensed under a creative commons attribution 4 0 international license"),
+    Notice("cc-by-nd", "cc by nd", "licensed under cc by nd 4 0"),
+    Notice("cc-by-nc-sa", "cc by nc sa", "licensed under cc by nc sa 4 0"),
+    Notice("cc-by-nc-nd", "cc by nc nd", "licensed under cc by nc nd 4 0"),
+    Notice("cc-by", "cc by", "licensed under cc by 4 0", r"([1-4] \d|licen[cs]e)\b"),
+    Notice("cc-by", "creative commons attribution", "licensed under a creative commons attribution 4 0 international license", f"(?!{NC}|{SA}|{ND})"),
+    Notice("cc-by-nc", "creative commons attribution", "licensed under a creative commons attribution noncommercial 4 0 international license", f"{NC}(?! ({SA}|{ND}))"),
+    Notice("cc-by-sa", "creative commons attribution", "licensed under a creative commons attribution sharealike 4 0 international license", SA),
+    Notice("cc-by-nd", "creative commons attribution", "licensed under a creative commons attribution noderivatives 4 0 international license", ND),
+    Notice("cc-by-nc-sa", "creative commons attribution", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license", f"{NC} {SA}"),
+    Notice("cc-by-nc-nd", "creative commons attribution", "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license", f"{NC} {ND}"),
+    Notice("cc0", "cc0", "cc0 1 0 universal"),
     Notice("gpl-3", "gnu general public license version 3", "this work is licensed under the gnu general public license version 3"),
     Notice("gpl", "terms of the gnu general public license", "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    Notice("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    Notice("gpl-2", "gnu general public license", "this work is licensed under the gnu general public license version 2", rf"{VERSION}2\b"),
+    Notice("lgpl", "gnu lesser general public license", "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    Notice("agpl", "gnu affero general public license", "redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    Notice("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0", rf"{VERSION}2\b"),
+    Notice("mpl-1", "mozilla public license", "subject to the mozilla public license version 1 1", rf"{VERSION}1\b"),
+    Notice("mpl", "mozilla public license", "subject to the terms of the mozilla public license", rf"(?!{VERSION}[12]\b)"),
+    Notice("isc", "for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "provided that"),
     Notice("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
@@ -86,6 +108,8 @@ def find_notices(documents: DataFrame, id_column: str = "doc_id", text_column: s
         starts = [phrase_starts(phrase[k], k) for k in anchors]
         starts = F.array_intersect(*starts) if len(starts) == 2 else starts[0]
         there = F.filter(starts, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(phrase)) == F.array(*map(F.lit, phrase))))
+        if notice.then:
+            there = F.filter(there, lambda s: F.array_join(F.slice("words", s + len(phrase) + 1, 4), " ").rlike(f"^({notice.then})"))
         notice_words = notice.text.split()
         ahead = next(k for k in range(len(notice_words)) if notice_words[k : k + len(phrase)] == phrase)
         same = lambda s: sum((F.when(F.get("words", s + (k - ahead)) == w, 1).otherwise(0) for k, w in enumerate(notice_words)), F.lit(0))

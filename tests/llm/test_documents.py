@@ -132,6 +132,18 @@ def test_license_places(spark):
     assert got == {1: [("mit", 0), ("mit", 4)], 2: [], 3: [], 4: [("cc-by-nc", 0)], 5: []}
 
 
+def test_licenses_that_share_a_phrase(spark):
+    texts = {
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-Noncommercial-Share Alike 3.0": "cc-by-nc-sa", "Creative Commons Attribution-NoDerivs 2.0": "cc-by-nd",
+        "Mozilla Public License 1.1": "mpl-1", "the Mozilla Public License, v. 2.0.": "mpl-2", "Mozilla Public License": "mpl", "CC BY-ND 4.0": "cc-by-nd", "CC BY 4.0": "cc-by",
+        "CC0 1.0 Universal": "cc0", "terms of the GNU Lesser General Public License": "lgpl", "GNU Affero General Public License v3": "agpl",
+        "for any purpose with or without fee is hereby granted, provided that the above": "isc", "GNU General Public License, version 2": "gpl-2",
+    }
+    found = find_notices(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("doc_id", F.col("text"))).collect()
+    assert {r.doc_id: [p.label for p in r.places] for r in found} == {t: [label] for t, label in texts.items()}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     common = {"xx": "the and that with from have this".split(), "yy": "der und nicht mit von haben das".split()}
