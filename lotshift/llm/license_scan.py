@@ -32,6 +32,8 @@ class Notice:
 
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv"
 VERSION = "(v |version |v)?"
+#: Words that most texts hold; the index leaves them out.
+COMMON_WORDS = frozenset("a and any as by for in is it of or that the this to under with without".split())
 
 # Common licence notices: label, key phrase, the sentence it stands in, and what must follow the phrase.
 NOTICES = (
@@ -73,7 +75,7 @@ def _index(notices: tuple[Notice, ...]) -> list[tuple[Notice, list[str], list[in
     for notice in notices:
         phrase = notice.phrase.split()
         rarest = sorted({w: k for k, w in reversed([*enumerate(phrase)])}.items(), key=lambda x: (-math.log(len(notices) / seen[x[0]]), x[1]))
-        out.append((notice, phrase, [place for _, place in rarest[:2]]))
+        out.append((notice, phrase, [place for word, place in rarest if word not in COMMON_WORDS][:2] or [0]))
     return out
 
 
