@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from lotshift.llm.chat_format import format_conversations, learned_text, read_turns
 from lotshift.llm.decontamination import find_passages
+from lotshift.llm.hard_negatives import mine_hard_negatives
 from lotshift.llm.jaccard_join import link_documents
 from lotshift.llm.language_id import identify_languages, learn_profiles
 from lotshift.llm.length_buckets import pack_by_length
 from lotshift.llm.license_scan import find_notices
 from lotshift.llm.line_dedup import remove_repeated_lines
+from lotshift.llm.main_text import extract_main_text
 from lotshift.llm.repeated_text import remove_repeated_passages
 from lotshift.llm.token_counts import count_tokens
+from lotshift.llm.whitening import complete_vectors, identity_error, learn_whitening, whiten
 
 TOKENIZER = "word_bpe_49k.json"
 #: Phrases whose every place is counted; other notices only add labels.
@@ -87,3 +90,40 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     return found.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components of all embeddings, and how far it lies from their mean.
+
+    Entries are rounded down to whole 1024ths first, which makes their sums exact.
+    ``deviation`` is NULL where it exceeds 64 bits.
+    """
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = complete_vectors(_table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", whole.alias("x"))
+    model = learn_whitening(vectors, "x")
+    found = whiten(vectors, "x", model)
+    off = F.zip_with("x", F.array(*map(F.lit, model.sums.tolist())), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    squares = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    shares = F.array(*map(F.lit, (model.variances / model.total).tolist())) if len(model.variances) else F.lit(None).cast("array<double>")
+    return (
+        found.withColumn("deviation", squares)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+        .select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                F.get(shares, F.col("k")).alias("explained"), F.lit(identity_error(found)).alias("identity_error")))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, by inner products in whole 256ths.
+
+    A seventh of the labels is moved on by one, as noise for the search to meet.
+    """
+    rows = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"), "embedding")
+    rows = complete_vectors(rows, "embedding").withColumn("embedding", F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)))
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    found = extract_main_text(_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
