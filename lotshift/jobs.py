@@ -24,10 +24,13 @@ from lotshift.functions.columns import (
     zero_to_null,
 )
 from lotshift.operators.ordering import CHRONO, NEWEST, global_rank
+from lotshift.plans import account as acc
+from lotshift.plans import comparables as comp
 from lotshift.plans import conversions as conv
 from lotshift.plans import likelihood as likely
 from lotshift.plans import lineage as lin
 from lotshift.plans import panel as pan
+from lotshift.plans import permits as per
 from lotshift.plans import quality as qual
 from lotshift.plans import reports as rep
 from lotshift.plans import stock as stk
@@ -37,7 +40,7 @@ from lotshift.plans import zones as zq
 from lotshift.schema import LOT_COLUMNS
 from lotshift.session import cut_lineage
 from lotshift.sources import sinks
-from lotshift.sources.tables import read_panel, read_updates, table_path
+from lotshift.sources.tables import read_panel, read_permits, read_updates, table_path
 from lotshift.sources.zones import ZONE_COLUMNS, parse_zone_features, read_geojson, read_zone_features, unreadable_features
 from lotshift.streaming import refresh as live
 from lotshift.streaming import updates as stream
@@ -157,7 +160,7 @@ def classify_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_year_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pan.site_year_area(pan.classify_use(lot_panel(spark, tables_dir)))
+    return pan.site_year_area(lot_panel(spark, tables_dir))
 
 
 def site_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +168,7 @@ def site_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = site_year_area(spark, tables_dir)
+    rows = cut_lineage(site_year_area(spark, tables_dir))
     return conv.select_conversions(rows, conv.site_profile(rows))
 
 
@@ -296,11 +299,22 @@ def history_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every site with both uses, and the rule that keeps it off report 1 (or ``listed``)."""
     panel = lot_panel(spark, tables_dir)
-    rows = cut_lineage(pan.site_year_area(pan.classify_use(panel)))
+    rows = cut_lineage(pan.site_year_area(panel))
     history = cut_lineage(conv.history_rows(panel, zone_layer(spark, tables_dir), SCRIPT))
     return rep.candidate_outcomes(conv.site_profile(rows), history, panel)
 
 
+def nearest_conversions(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
+    """For every office of the stock, the nearest buildings that were converted to housing."""
+    stock = stk.repaired_stock(lot_panel(spark, tables_dir))
+    return comp.nearest_conversions(stock, _history(spark, tables_dir), count)
+
+
+def office_area_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly balance of office area per neighborhood: what entered, grew, became housing or was lost."""
+    return acc.office_area_account(lot_panel(spark, tables_dir), zone_layer(spark, tables_dir))
+
+
 def notebook_converted_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.converted_buildings(listed(spark, tables_dir, NOTEBOOK))
 
@@ -317,36 +331,32 @@ def notebook_conversion_events(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- per-lot and per-site summaries
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pan.classify_use(lot_panel(spark, tables_dir))
-
-
 def site_year_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.site_year_sums(lot_panel(spark, tables_dir))
 
 
 def new_building_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.new_building_test(_classified(spark, tables_dir))
+    return summ.new_building_test(lot_panel(spark, tables_dir))
 
 
 def median_area_by_use(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.median_area_by_use(_classified(spark, tables_dir))
+    return summ.median_area_by_use(lot_panel(spark, tables_dir))
 
 
 def year_bounds_by_use(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.year_bounds_by_use(_classified(spark, tables_dir))
+    return summ.year_bounds_by_use(lot_panel(spark, tables_dir))
 
 
 def boundary_row_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.boundary_row_values(_classified(spark, tables_dir))
+    return summ.boundary_row_values(lot_panel(spark, tables_dir))
 
 
 def office_before_res(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.office_before_res(_classified(spark, tables_dir))
+    return summ.office_before_res(lot_panel(spark, tables_dir))
 
 
 def sites_with_residential_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pan.sites_with(_classified(spark, tables_dir), conv.is_res())
+    return pan.sites_with(classify_use(spark, tables_dir), conv.is_res())
 
 
 def lot_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +439,29 @@ def conversion_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _share(spark, tables_dir, SCRIPT)
 
 
+# ---------------------------------------------------------------- building permits
+
+
+def _matched_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return per.match_permits(read_permits(spark, table_path(tables_dir, "building_permits")), lot_panel(spark, tables_dir))
+
+
+def match_permits_to_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site of every building permit, by lot key or else by address."""
+    return _matched_permits(spark, tables_dir).select("permit_id", "site_key", "match")
+
+
+def identify_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The buildings that stood on the site of every panel row in its year."""
+    return per.identify_buildings(lot_panel(spark, tables_dir), _matched_permits(spark, tables_dir))
+
+
+def check_conversions_by_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change from office to housing: was the building converted or replaced, and does report 1 list it?"""
+    rows = cut_lineage(site_year_area(spark, tables_dir))
+    return per.check_conversions(rows, conv.site_profile(rows), _matched_permits(spark, tables_dir), listed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- neighborhoods
 
 

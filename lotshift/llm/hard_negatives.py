@@ -176,7 +176,7 @@ def mine_hard_negatives(
         """What every tile holds for each of the anchors."""
         asked = anchors.withColumns({"tile": F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))), "asks": F.lit(True)})
         both = tiled.unionByName(asked, allowMissingColumns=True)
-        return both.repartition(tiles, "tile").sortWithinPartitions("tile", "asks").mapInArrow(_answer(positives, negatives, low, high), _FOUND)
+        return both.repartitionByRange(tiles, "tile").sortWithinPartitions("tile", "asks").mapInArrow(_answer(positives, negatives, low, high), _FOUND)
 
     def best(found: DataFrame, most: int) -> DataFrame:
         place = Window.partitionBy("row", "nth").orderBy(F.desc("score"), "id")

@@ -135,16 +135,16 @@ def conversion_history(selected: DataFrame) -> DataFrame:
     return keep_first(in_groups, ["lot_key", "year", "bldg_class"], NEWEST).select(*selected.columns)
 
 
-def lot_neighborhoods(rows: DataFrame, zones: DataFrame, **spatial) -> DataFrame:
-    """Per lot with a located row: the zone of its newest located row.
+def lot_neighborhoods(rows: DataFrame, zones: DataFrame, key: str = "lot_key", **spatial) -> DataFrame:
+    """Per ``key`` with a located row: the zone of its newest located row.
 
-    ``lot_key``, ``located_year``, ``zone_id`` (smallest containing zone, NULL
+    ``key``, ``located_year``, ``zone_id`` (smallest containing zone, NULL
     if none) and ``neighborhood``.  Older rows never override the newest one.
     """
     located = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    newest = keep_first(located.select("lot_key", "year", "src_row", "lon", "lat"), ["lot_key"], NEWEST)
-    zone = first_zone(newest.select("lot_key", "lon", "lat"), zones, "lot_key", **spatial)
-    return newest.select("lot_key", F.col("year").alias("located_year")).join(zone, "lot_key", "left")
+    newest = keep_first(located.select(key, "year", "src_row", "lon", "lat"), [key], NEWEST)
+    zone = first_zone(newest.select(key, "lon", "lat"), zones, key, **spatial)
+    return newest.select(key, F.col("year").alias("located_year")).join(zone, key, "left")
 
 
 def locate_history(history: DataFrame, zones: DataFrame, **spatial) -> DataFrame:

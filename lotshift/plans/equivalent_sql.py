@@ -753,3 +753,98 @@ site_years AS (
 SELECT s.site_key FROM site_years s
 WHERE s.year = 2017 AND s.is_office AND NOT s.is_res
   AND NOT EXISTS (SELECT 1 FROM site_years p WHERE p.site_key = s.site_key AND p.year < s.year AND p.is_res)"""
+
+
+_METRES = """2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(c.lat - o.lat) / 2), 2)
+    + cos(radians(o.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - o.lon) / 2), 2))))"""
+
+NEAREST_CONVERSIONS = _SCRIPT_CHAIN + _stock(False).rstrip("\n") + f""",
+places AS (
+  SELECT site_key, lon, lat FROM history WHERE lat IS NOT NULL AND lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_key ORDER BY year DESC, src_row) = 1),
+offices AS (
+  SELECT lot_key, site_key, lon, lat FROM stock2
+  WHERE lat IS NOT NULL AND lon IS NOT NULL
+    AND (coalesce(substr(bldg_class, 1, 1) = 'O', false) OR coalesce(bldg_class IN ('RB', 'RC', 'R5'), false))),
+pairs AS (
+  SELECT o.lot_key, c.site_key, {_METRES} AS distance_m
+  FROM offices o JOIN places c ON o.site_key IS DISTINCT FROM c.site_key),
+nearest AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY lot_key ORDER BY distance_m, site_key) AS INTEGER) AS rank FROM pairs)
+SELECT n.lot_key, n.rank, n.site_key, n.distance_m, l.address, e.conv_year, e.conv_area
+FROM nearest n LEFT JOIN events e ON n.site_key = e.site_key LEFT JOIN labels l ON n.site_key = l.site_key
+WHERE n.rank <= 5"""
+
+# The figures that hold for a site in a year are looked up for each year anew.
+OFFICE_AREA_ACCOUNT = _PANEL_ZONES.rstrip("\n") + """,
+spts AS (
+  SELECT site_key AS pid, lon AS x, lat AS y FROM lots WHERE lat IS NOT NULL AND lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_key ORDER BY year DESC, src_row) = 1),""" + _contains_ctes("spts", "scont") + """,
+site_zone AS (SELECT pid AS site_key, arg_min(neighborhood, zone_id) AS neighborhood FROM scont GROUP BY pid),
+lot_areas AS (
+  SELECT site_key, lot_key, year, max(office_area) AS office, max(res_area) AS res FROM lots GROUP BY ALL),
+complete AS (
+  SELECT site_key, year, sum(office) AS office, sum(res) AS res FROM lot_areas
+  GROUP BY site_key, year HAVING count(office) = count(*) AND count(res) = count(*)),
+years AS (SELECT unnest(range((SELECT min(year) FROM lots), 2018)) AS year),
+held AS (
+  SELECT c.site_key, y.year, arg_max(c.office, c.year) AS office, arg_max(c.res, c.year) AS res
+  FROM years y JOIN complete c ON c.year <= y.year GROUP BY c.site_key, y.year),
+steps AS (
+  SELECT n.site_key, n.year, b.site_key IS NULL AS is_new, coalesce(b.office, 0) AS before, n.office AS now, n.res > b.res AS more_res
+  FROM held n LEFT JOIN held b ON b.site_key = n.site_key AND b.year = n.year - 1
+  WHERE n.year > (SELECT min(year) FROM lots))
+SELECT z.neighborhood, CAST(s.year AS INTEGER) AS year, sum(before) AS opening_area,
+       sum(CASE WHEN is_new THEN now ELSE 0 END) AS entered_area,
+       sum(CASE WHEN NOT is_new AND now > before THEN now - before ELSE 0 END) AS gained_area,
+       sum(CASE WHEN NOT is_new AND now < before AND more_res THEN before - now ELSE 0 END) AS converted_area,
+       sum(CASE WHEN NOT is_new AND now < before AND NOT more_res THEN before - now ELSE 0 END) AS lost_area,
+       sum(now) AS closing_area
+FROM steps s LEFT JOIN site_zone z ON s.site_key = z.site_key GROUP BY z.neighborhood, s.year"""
+
+
+def _plain_address(x: str) -> str:
+    words = f"string_split(trim(regexp_replace(upper({x}), ' +', ' ', 'g')), ' ')"
+    long = "CASE w WHEN 'ST' THEN 'STREET' WHEN 'AVE' THEN 'AVENUE' WHEN 'W' THEN 'WEST' WHEN 'E' THEN 'EAST' ELSE w END"
+    return f"nullif(array_to_string(list_transform({words}, lambda w: {long}), ' '), '')"
+
+
+_PERMITS_CTE = f""",
+panel_sites AS (SELECT DISTINCT site_key FROM lots WHERE NOT contains(site_key, 'NA')),
+panel_places AS (
+  SELECT {_plain_address('address')} AS place, zip_code, min(site_key) AS site_key, count(DISTINCT site_key) AS n
+  FROM lots WHERE NOT contains(site_key, 'NA') AND trim(zip_code) <> '' GROUP BY ALL),
+permits AS (SELECT *, {PARENT_KEY.replace('app_bbl', 'bbl')} AS own_key, {_plain_address('address')} AS place FROM building_permits),
+matched AS (
+  SELECT p.*, CASE WHEN s.site_key IS NOT NULL THEN s.site_key WHEN a.n = 1 THEN a.site_key END AS site_key,
+         CASE WHEN s.site_key IS NOT NULL THEN 'bbl' WHEN a.n = 1 THEN 'address' WHEN a.n > 1 THEN 'ambiguous' ELSE 'none' END AS match
+  FROM permits p LEFT JOIN panel_sites s ON p.own_key = s.site_key
+  LEFT JOIN panel_places a ON p.place = a.place AND p.zip_code = a.zip_code)"""
+
+MATCH_PERMITS_TO_SITES = _with(LOTS_CTE).rstrip("\n") + _PERMITS_CTE + "\nSELECT permit_id, site_key, match FROM matched"
+
+IDENTIFY_BUILDINGS = _with(LOTS_CTE).rstrip("\n") + _PERMITS_CTE + """,
+buildings AS (
+  SELECT site_key, building_id,
+         min(year(completed_on)) FILTER (WHERE upper(trim(work)) = 'NEW BUILDING') AS since,
+         max(year(completed_on)) FILTER (WHERE upper(trim(work)) = 'DEMOLITION') AS until
+  FROM matched WHERE site_key IS NOT NULL AND building_id IS NOT NULL GROUP BY ALL),
+stood AS (
+  SELECT l.src_row, list(b.building_id ORDER BY b.building_id) AS ids FROM lots l JOIN buildings b ON l.site_key = b.site_key
+  WHERE coalesce(b.since <= l.year, true) AND coalesce(b.until >= l.year, true) GROUP BY l.src_row)
+SELECT l.src_row, l.year, l.site_key, coalesce(s.ids, []) AS building_ids FROM lots l LEFT JOIN stood s ON l.src_row = s.src_row"""
+
+CHECK_CONVERSIONS_BY_PERMITS = _SCRIPT_CHAIN + _PERMITS_CTE + """,
+changes AS (
+  SELECT site_key, max(year) FILTER (WHERE category = 'OFF') AS off_year, min(year) FILTER (WHERE category = 'RES') AS res_year
+  FROM sya WHERE site_key IN (SELECT site_key FROM prof WHERE converted) GROUP BY site_key),
+counted AS (
+  SELECT c.site_key, upper(trim(m.work)) AS work, m.building_id
+  FROM changes c JOIN matched m ON c.site_key = m.site_key AND year(m.completed_on) BETWEEN c.off_year AND c.res_year
+  WHERE upper(trim(m.work)) IN ('ALTERATION', 'DEMOLITION', 'NEW BUILDING')),
+proof AS (
+  SELECT site_key, bool_or(work <> 'ALTERATION') AS rebuilt,
+         list(DISTINCT building_id ORDER BY building_id) FILTER (WHERE building_id IS NOT NULL) AS ids FROM counted GROUP BY site_key)
+SELECT c.site_key, c.off_year, c.res_year, CASE WHEN p.rebuilt THEN 'rebuilt' WHEN p.site_key IS NOT NULL THEN 'converted' ELSE 'unproven' END AS outcome,
+       coalesce(p.ids, []) AS building_ids, c.site_key IN (SELECT site_key FROM listed_focus) AS listed
+FROM changes c LEFT JOIN proof p ON c.site_key = p.site_key"""

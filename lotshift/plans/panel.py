@@ -8,7 +8,7 @@ Lineage is followed one hop, as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotshift.config import OFF, OTHER, RES, SCRIPT, Rules
@@ -93,35 +93,40 @@ def sites_with(df: DataFrame, predicate: F.Column, key: str = "site_key") -> Dat
     return join_back(df, keys, [key], "left_semi").select(*df.columns)
 
 
-def site_year_area(classified: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
-    """Sites with an OFF or RES row, with site-year totals on every row.
+def site_year_area(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """Classified rows of changed sites with an OFF or RES row, with site-year totals on every row.
 
     Under the full rule set a building area of 0 becomes NULL first.
     ``site_area`` is the strict sum of building area over the rows of the same
     site and year (NULL if any is NULL, repeated rows counting each time) and
-    ``lot_count`` the number of distinct lots of that site and year.  Totals
-    are aggregated once per site-year and joined back, so a site holding a
-    large share of the rows is combined map-side instead of in one task.
+    ``lot_count`` the number of distinct lots of that site and year.
+
+    One aggregation per site and year finds the totals, and what its few rows a
+    site say together decides which sites go on; the panel is joined back once.
+    A site holding a large share of the rows is combined map-side.
     """
-    rows = sites_with(classified, member_of("category", [OFF, RES]))
+    rows = panel.withColumn("category", use_category(rules))
     if rules.null_zero_areas:
         rows = rows.withColumn("bldg_area", zero_to_null("bldg_area"))
     totals = rows.groupBy("site_key", "year").agg(
-        strict_sum("bldg_area").alias("site_area"), F.count_distinct("lot_key").alias("lot_count")
+        strict_sum("bldg_area").alias("site_area"),
+        F.count_distinct("lot_key").alias("lot_count"),
+        F.min("bldg_class").alias("__low"),
+        F.max("bldg_class").alias("__high"),
+        F.bool_or(F.isnull("bldg_class")).alias("__unknown"),
+        F.bool_or(member_of("category", [OFF, RES])).alias("__used"),
     )
+    site = Window.partitionBy("site_key")
+    low, high = F.min("__low").over(site), F.max("__high").over(site)
+    # A missing class is a class of its own.
+    changed = F.coalesce((low != high) | F.bool_or("__unknown").over(site), F.lit(False)) & low.isNotNull()
+    kept = totals.withColumn("__keep", changed & F.bool_or("__used").over(site)).where("__keep")
     cols = [*LOT_COLUMNS, "category", "site_area", "lot_count"]
-    return join_back(rows, totals, ["site_key", "year"]).select(*cols)
-
-
-def classified_with_sites(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
-    """The classified rows of sites with an OFF or RES row, before any totals
-    (the starting point of the lighter rule set)."""
-    return sites_with(classify_use(panel, rules), member_of("category", [OFF, RES]))
+    return join_back(rows, kept.select("site_key", "year", "site_area", "lot_count"), ["site_key", "year"]).select(*cols)
 
 
 __all__ = [
     "changed_sites",
-    "classified_with_sites",
     "classify_use",
     "normalize_lots",
     "site_year_area",

@@ -53,13 +53,12 @@ def locate_stock(stock: DataFrame, zones: DataFrame, **spatial) -> DataFrame:
     return locate_points(stock, zones, how="left", **spatial).select(*stock.columns, "zone_id", "neighborhood")
 
 
-def stock_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
-    """The located, repaired stock under ``rules``.
+def repaired_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """The stock with repaired areas and coordinates under ``rules``.
 
     Gives the same rows as chaining :func:`current_stock`,
-    :func:`repair_stock_area`, :func:`repair_stock_coords` and
-    :func:`locate_stock`, but shuffles the panel once: one aggregation finds
-    the newest row and both donors of every lot.
+    :func:`repair_stock_area` and :func:`repair_stock_coords`, but shuffles the
+    panel once: one aggregation finds the newest row and both donors of every lot.
     """
     newest = F.min_by(F.struct(*LOT_COLUMNS), position(NEWEST))
     lots = panel.groupBy("lot_key").agg(newest.alias("__lot"), area_donor().alias("__area"), coordinate_donor().alias("__point"))
@@ -67,4 +66,9 @@ def stock_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> Dat
     stock = stock.withColumns(area_fixes(rules, office=rules.repair_office_area))
     if rules.repair_stock_coords:
         stock = stock.withColumns(coordinate_fixes())
-    return locate_stock(stock.select(*LOT_COLUMNS, "donor_year"), zones)
+    return stock.select(*LOT_COLUMNS, "donor_year")
+
+
+def stock_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+    """The located, repaired stock under ``rules``."""
+    return locate_stock(repaired_stock(panel, rules), zones)

@@ -12,11 +12,11 @@ the rows first, so a lot with a large share of the rows spans many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotshift.config import RESIDENTIAL_GROUPS, SCRIPT, Rules
-from lotshift.functions.aggregates import any_strict, present_sum, strict_sum, value_at_first, value_at_last
+from lotshift.functions.aggregates import any_strict, count_levels, present_sum, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donors
 from lotshift.operators.ordering import (
@@ -31,7 +31,7 @@ from lotshift.operators.ordering import (
     sequence_number_balanced,
 )
 from lotshift.plans.conversions import is_off, is_res
-from lotshift.plans.panel import use_category
+from lotshift.plans.panel import changed_sites, use_category
 from lotshift.schema import LOT_COLUMNS, SNAPSHOT_COLUMNS
 
 
@@ -69,36 +69,46 @@ def office_rows_first_of_site(panel: DataFrame) -> DataFrame:
     return flagged.where(keep).select("src_row", "site_key", "first_of_site")
 
 
-def new_building_test(classified: DataFrame, built_after: int = 2003) -> DataFrame:
+def _of_changed_sites(panel: DataFrame, *measures: Column, rules: Rules = SCRIPT) -> DataFrame:
+    """``measures`` over the rows of each site whose class changed.
+
+    The use category depends on the row alone, so the aggregation that computes
+    the measures also tells which sites changed, and the panel is read once.
+    """
+    rows = panel.withColumn("category", use_category(rules))
+    found = rows.groupBy("site_key").agg(count_levels("bldg_class").alias("__n_classes"), *measures)
+    return found.where(F.col("__n_classes") > 1).drop("__n_classes")
+
+
+def new_building_test(panel: DataFrame, built_after: int = 2003) -> DataFrame:
+    """RES rows of each changed site, and whether one was built after that year
+    (NULL if a building year is missing)."""
     res = is_res()
-    return classified.groupBy("site_key").agg(
-        F.count_if(res).alias("n_res"), any_strict(res, F.col("year_built") > built_after).alias("newly_built")
-    )
+    return _of_changed_sites(panel, F.count_if(res).alias("n_res"), any_strict(res, F.col("year_built") > built_after).alias("newly_built"))
 
 
-def median_area_by_use(classified: DataFrame) -> DataFrame:
-    """Median building area of each site's OFF rows and of its RES rows."""
-    medians = median_by_key(classified, ["site_key", "category"], "bldg_area")
-    return medians.groupBy("site_key").agg(
+def median_area_by_use(panel: DataFrame) -> DataFrame:
+    """Median building area of the OFF rows and of the RES rows of each changed site."""
+    medians = median_by_key(panel.withColumn("category", use_category()), ["site_key", "category"], "bldg_area")
+    by_site = medians.groupBy("site_key").agg(
         F.max(F.when(is_off(), F.col("median"))).alias("off_median"),
         F.max(F.when(is_res(), F.col("median"))).alias("res_median"),
     )
+    return by_site.join(changed_sites(panel), "site_key", "left_semi")
 
 
-def year_bounds_by_use(classified: DataFrame) -> DataFrame:
-    off, res = is_off(), is_res()
-    return classified.groupBy("site_key").agg(
-        F.min(F.when(off, F.col("year"))).alias("first_off_year"),
-        F.max(F.when(off, F.col("year"))).alias("last_off_year"),
-        F.min(F.when(res, F.col("year"))).alias("first_res_year"),
-        F.max(F.when(res, F.col("year"))).alias("last_res_year"),
-    )
+def year_bounds_by_use(panel: DataFrame) -> DataFrame:
+    """First and last year of the OFF rows and of the RES rows of each changed site."""
+    off, res = F.when(is_off(), F.col("year")), F.when(is_res(), F.col("year"))
+    return _of_changed_sites(
+        panel, F.min(off).alias("first_off_year"), F.max(off).alias("last_off_year"), F.min(res).alias("first_res_year"), F.max(res).alias("last_res_year"))
 
 
-def boundary_row_values(classified: DataFrame) -> DataFrame:
-    """Class and area on each site's last OFF row and first RES row."""
+def boundary_row_values(panel: DataFrame) -> DataFrame:
+    """Class and area on the last OFF row and first RES row of each changed site."""
     off, res, pos = is_off(), is_res(), position(CHRONO)
-    return classified.groupBy("site_key").agg(
+    return _of_changed_sites(
+        panel,
         value_at_last("bldg_class", off, pos).alias("off_last_class"),
         value_at_last("bldg_area", off, pos).alias("off_last_area"),
         value_at_first("bldg_class", res, pos).alias("res_first_class"),
@@ -106,11 +116,11 @@ def boundary_row_values(classified: DataFrame) -> DataFrame:
     )
 
 
-def office_before_res(classified: DataFrame) -> DataFrame:
-    """Both uses occur and every OFF row precedes every RES row; never NULL."""
+def office_before_res(panel: DataFrame) -> DataFrame:
+    """Whether both uses occur at a changed site and every OFF row precedes every RES row; never NULL."""
     off, res, pos = is_off(), is_res(), position(CHRONO)
     before = F.max(F.when(off, pos)) < F.min(F.when(res, pos))
-    return classified.groupBy("site_key").agg(F.coalesce(before, F.lit(False)).alias("office_first"))
+    return _of_changed_sites(panel, F.coalesce(before, F.lit(False)).alias("office_first"))
 
 
 def class_before_first_res(panel: DataFrame) -> DataFrame:

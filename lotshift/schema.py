@@ -43,6 +43,19 @@ UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+PERMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("permit_id", T.LongType()),
+        T.StructField("filed_on", T.DateType()),
+        T.StructField("completed_on", T.DateType()),
+        T.StructField("work", T.StringType()),
+        T.StructField("building_id", T.LongType()),
+        T.StructField("bbl", T.LongType()),
+        T.StructField("address", T.StringType()),
+        T.StructField("zip_code", T.StringType()),
+    ]
+)
+
 ZONE_FEATURES_SCHEMA = T.StructType(
     [T.StructField("zone_id", T.IntegerType()), T.StructField("feature", T.StringType())]
 )

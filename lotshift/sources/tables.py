@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotshift.schema import PANEL_SCHEMA, UPDATES_SCHEMA, conform
+from lotshift.schema import PANEL_SCHEMA, PERMITS_SCHEMA, UPDATES_SCHEMA, conform
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,3 +62,8 @@ def read_panel_csv(spark: SparkSession, path: str, null_value: str = "NA") -> Da
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """Panel rows delivered after the panel, checked against :data:`UPDATES_SCHEMA`."""
     return conform(spark.read.parquet(path), UPDATES_SCHEMA, "lot_updates")
+
+
+def read_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Filings for work on buildings, checked against :data:`PERMITS_SCHEMA`."""
+    return conform(spark.read.parquet(path), PERMITS_SCHEMA, "building_permits")

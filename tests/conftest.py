@@ -46,7 +46,7 @@ def spark():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("tax_lots", "lot_updates", "zone_features"):
+    for name in ("tax_lots", "lot_updates", "zone_features", "building_permits"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

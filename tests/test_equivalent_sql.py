@@ -81,6 +81,11 @@ CASES = {
     "lot_use_spells": sql.LOT_USE_SPELLS,
     "converted_area_by_class_pair": sql.CONVERTED_AREA_BY_CLASS_PAIR,
     "zone_layer_checks": sql.ZONE_LAYER_CHECKS,
+    "nearest_conversions": sql.NEAREST_CONVERSIONS,
+    "office_area_account": sql.OFFICE_AREA_ACCOUNT,
+    "match_permits_to_sites": sql.MATCH_PERMITS_TO_SITES,
+    "identify_buildings": sql.IDENTIFY_BUILDINGS,
+    "check_conversions_by_permits": sql.CHECK_CONVERSIONS_BY_PERMITS,
 }
 
 
