@@ -1,6 +1,7 @@
 """Command line: build the reports, or run one named job.
 
     python -m lotshift reports TABLES_DIR [--preset script|notebook] [--borough MN] [--stock-year 2017]
+                              [--focus-zone NAME ...]
     python -m lotshift job NAME TABLES_DIR [--show N]
 
 Uses the active Spark configuration (``spark-submit`` options or
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     reports.add_argument("--preset", default="script", choices=["script", "notebook"])
     reports.add_argument("--borough")
     reports.add_argument("--stock-year", type=int)
+    reports.add_argument("--focus-zone", action="append", metavar="NAME", help="neighborhood to report on; repeat for several")
     one = sub.add_parser("job", help="run one named job and show its first rows")
     one.add_argument("name", choices=job_names())
     one.add_argument("tables_dir")
@@ -50,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
             changes["borough"] = args.borough
         if args.stock_year:
             changes["stock_year"] = args.stock_year
+        if args.focus_zone:
+            changes["focus_zones"] = tuple(args.focus_zone)
         rules = preset(args.preset).with_(**changes)
         jobs.run_all_reports(spark, args.tables_dir, rules).show(truncate=False)
     else:

@@ -85,20 +85,8 @@ def save_report(df: DataFrame, name: str, sep: str = ",", order_by: Sequence[str
     return full
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for.
-
-    Dynamic partition overwrite is a session setting for ``insertInto``; it is
-    switched on for this write only and restored afterwards.
-    """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+#: Where this process put the partitions that it switched, by table and partition.
+_switched: dict[tuple[str, str], str] = {}
 
 
 def switch_partitions(df: DataFrame, table: str) -> None:
@@ -106,9 +94,9 @@ def switch_partitions(df: DataFrame, table: str) -> None:
 
     The new files are written first, to a folder of their own; then the catalog
     is told, partition by partition, where its files are now.  Each partition is
-    whole at all times, old or new.  Files of earlier versions stay until the
-    table is written anew.  ``df`` is read twice.  Partition values are whole
-    numbers.
+    whole at all times, old or new.  Files that this process wrote are deleted
+    once it has replaced them; those of earlier runs stay until the table is
+    written anew.  ``df`` is read twice.  Partition values are whole numbers.
     """
     spark = df.sparkSession
     keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
@@ -121,6 +109,17 @@ def switch_partitions(df: DataFrame, table: str) -> None:
     with ThreadPoolExecutor(16) as pool:
         list(pool.map(lambda p: point_partition(spark, table, p, f"{version}/{'/'.join(p)}", "/".join(p) in known), parts))
     spark.catalog.refreshTable(table)
+    for part in map("/".join, parts):
+        replaced = _switched.get((described["Location"], part))
+        _switched[described["Location"], part] = f"{version}/{part}"
+        if replaced:
+            remove_folder(spark, replaced)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def point_partition(spark: SparkSession, table: str, values: Sequence[str], folder: str, exists: bool) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,25 +26,43 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), PANEL_SCHEMA, "tax_lots")
 
 
+def first_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Each text file under ``path`` that is not empty, in order of name, with its first line; no more is read of it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return file.toString(), reader.readLine()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return [(file, line) for file, line in pool.map(first_line, sorted(spark.read.text(path).inputFiles())) if line]
+
+
 def read_panel_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """The panel from a folder of CSV files with headers, which hold no row positions.
 
     ``src_row`` numbers the rows of all files from 1, in order of file path and
     then of place in the file, the same on every run.  Columns are found by name,
     in any order; a file that lacks one raises ValueError naming both.  Only
-    ``null_value`` is read as NULL.  Quoted fields may hold line breaks, so one
+    ``null_value`` and fields with nothing in them, not even quotes, are NULL.  Quoted fields may hold line breaks, so one
     task reads each file; deliver a large panel in many files.
     """
     names = [f.name for f in PANEL_SCHEMA if f.name != "src_row"]
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
-    # One row per file.
     headers: dict[tuple[str, ...], list[str]] = {}
-    for file, header in lines.groupBy("file").agg(F.min_by("value", "at")).orderBy("file").collect():
+    for file, header in first_lines(spark, path):
         columns = tuple(next(csv.reader([header.lstrip("\ufeff")])))
         for name in names:
             if name not in columns:
                 raise ValueError(f"{file} lacks column {name}")
         headers.setdefault(columns, []).append(file)
+    if not headers:
+        raise ValueError(f"{path} holds no file with a header")
     rows = None
     for columns, files in headers.items():
         types = {f.name: f.dataType.simpleString() for f in PANEL_SCHEMA}

@@ -42,7 +42,7 @@ from lotshift.plans.stock import stock_rows
 from lotshift.plans.updates import KEY, MERGED_COLUMNS, latest_deliveries, merge_updates
 from lotshift.schema import PANEL_COLUMNS
 from lotshift.session import cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions, write_table
+from lotshift.sources.sinks import switch_partitions, write_table
 from lotshift.sources.tables import read_panel, table_path
 from lotshift.sources.zones import parse_zone_features, read_zone_features
 from lotshift.streaming.updates import note_progress, read_deliveries
@@ -73,15 +73,15 @@ def replace_buckets(rows: DataFrame, table: str, touched: list[int]) -> None:
     """Make the ``touched`` buckets of ``table`` hold exactly ``rows`` (which
     carry a ``bucket`` column and lie in those buckets).
 
-    The rows are materialized first, written with dynamic partition
-    overwrite, and touched buckets left without rows are dropped, so a bucket
-    whose last site or lot went away does not keep stale rows.
+    The rows are materialized first, each bucket is switched to its new files,
+    and touched buckets left without rows are dropped, so a bucket whose last
+    site or lot went away does not keep stale rows.
     """
     session = rows.sparkSession
     staged = cut_lineage(rows)
     # At most len(touched) values.
     present = {r[0] for r in staged.select("bucket").distinct().collect()}
-    overwrite_partitions(staged, table)
+    switch_partitions(staged, table)
     for bucket in sorted(set(touched) - present):
         session.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket = {int(bucket)})")
     session.catalog.refreshTable(table)
@@ -165,7 +165,7 @@ def _apply_changes(
     _patch(history, names["history"], "site_key", sites, history_rows(rows, zones, rules), buckets)
     _patch(stock, names["stock"], "lot_key", lots, stock_rows(rows, zones, rules), buckets)
     new_links.write.mode("append").insertInto(names["links"])
-    overwrite_partitions(merged, names["panel"])
+    switch_partitions(merged, names["panel"])
 
 
 def refresh_reports(

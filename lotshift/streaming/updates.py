@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lotshift.plans.updates import latest_deliveries
 from lotshift.schema import SNAPSHOT_COLUMNS, UPDATES_SCHEMA
 from lotshift.session import checkpoint_dir, cut_lineage, table_name
-from lotshift.sources.sinks import overwrite_partitions, write_table
+from lotshift.sources.sinks import switch_partitions, write_table
 
 DELIVERY_COLUMNS = ["update_id", "received_at", *SNAPSHOT_COLUMNS, "n_deliveries"]
 WEEK_COLUMNS = ["week_start", "n_updates", "n_restated", "n_new_year", "n_keys"]
@@ -90,8 +90,9 @@ def upsert_buckets(batch: DataFrame, full: str, keys: list[str], columns: list[s
 
     The table is partitioned by a hash bucket of ``keys``; only the buckets
     the batch touches are read, merged (changed keys replaced) and rewritten.
-    Batch 0 of a fresh stream replaces the table.  Replaying a batch writes
-    the same rows again, so a restart after a failure gives the same table.
+    Batch 0 of a fresh stream replaces the table.  A bucket is whole at all
+    times, before or after the batch, and replaying a batch writes the same rows
+    again, so a restart after a stop at any moment gives the same table.
     """
     session = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
@@ -105,7 +106,7 @@ def upsert_buckets(batch: DataFrame, full: str, keys: list[str], columns: list[s
         return
     current = session.table(full).where(F.col("bucket").isin(touched))
     kept = current.join(changed.select(*keys), [current[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-    overwrite_partitions(cut_lineage(kept.unionByName(changed)), full)
+    switch_partitions(cut_lineage(kept.unionByName(changed)), full)
 
 
 def current_deliveries(

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from lotshift import jobs
+from lotshift.sources import sinks
 from lotshift.streaming import updates as stream
 from tests.conftest import data_dir, rows_of_spark
 
@@ -88,3 +89,25 @@ def test_each_week_stands_once_when_deliveries_arrive_in_order(spark):
     stream.arrivals_by_week(spark, folder, "wk_once", stream.new_checkpoint(spark, "w1"))
     assert ordered == rows_of_spark(stream.weekly_result(spark, "wk_once"))
     assert sum(ordered.values()) == len({row[0] for row in ordered})
+
+
+@pytest.mark.parametrize("run, read", [
+    (stream.current_deliveries, stream.current_deliveries_table), (stream.arrivals_by_week, stream.weekly_result)])
+def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, monkeypatch, run, read):
+    folder, _ = split_files(spark, 3)
+    name, progress = f"t_stopped_{run.__name__}", stream.new_checkpoint(spark, "x")
+    point, left = sinks.point_partition, [3]
+
+    def stop_later(*args):
+        left[0] -= 1
+        if left[0] < 0:
+            raise RuntimeError("stopped")
+        point(*args)
+
+    monkeypatch.setattr(sinks, "point_partition", stop_later)
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, folder, name, progress, max_files_per_trigger=1, buckets=8)
+    monkeypatch.undo()
+    run(spark, folder, name, progress, max_files_per_trigger=1, buckets=8)
+    run(spark, folder, f"{name}_whole", stream.new_checkpoint(spark, "y"))
+    assert rows_of_spark(read(spark, name)) == rows_of_spark(read(spark, f"{name}_whole"))
