@@ -145,7 +145,7 @@ def find_passages(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
         F.lit(0).cast("long").alias("n_words"), F.array().cast(_FOUND).alias("spans"), F.array().cast("array<string>").alias("items"),
     )
-    schema = f"id {dict(documents.dtypes)[id_column]}, text string, n_words bigint, spans {_FOUND}, items array<string>"
+    schema = out.schema
     for patterns in _blocks_of_items(items, block_bytes):
         block = documents.sparkSession.sparkContext.broadcast(patterns)
         out = out.mapInArrow(_matcher(block, window), schema)

@@ -46,7 +46,11 @@ def _letter_vectors() -> list[np.ndarray]:
 
 
 def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of the texts, and which of them have a letter at all."""
+    """Sums of the texts' trigram vectors, and which texts have a letter at all.
+
+    The sums are whole numbers and exact, so equal texts have equal vectors
+    whatever texts stand around them.
+    """
     codes, bounds = [], [0]
     for text in texts.to_pylist():
         codes.append(f"\n{(text or '').lower()}\n\n".encode("utf-32-le", "surrogatepass"))
@@ -54,6 +58,7 @@ def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = _letter_numbers()[np.frombuffer(b"".join(codes), np.uint32)]
     has_letter = np.maximum.reduceat(letters, bounds[:-1]) > 0
     keep = (letters > 0) | np.r_[True, letters[:-1] > 0]  # one gap between words
+    keep[bounds[:-1]] = True  # and one before the first
     row = np.repeat(np.arange(len(texts)), np.diff(bounds))[keep]
     letters = letters[keep]
     trigrams = (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
@@ -63,27 +68,39 @@ def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     trigrams, row = np.divmod(pairs, len(texts))
     seen, column = np.unique(trigrams, return_inverse=True)
     first, second, third = _letter_vectors()
-    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    exact = np.float32 if len(row) == 0 or counts.sum() < 1 << 24 else np.float64
+    vectors = np.zeros((len(texts), DIMENSIONS), exact)
     for start in range(0, len(seen), BLOCK):  # so that memory stays the same for any number of distinct trigrams
         block = seen[start : start + BLOCK]
         bound = first[block // LETTERS**2] * second[block // LETTERS % LETTERS] * third[block % LETTERS]
         own = slice(*np.searchsorted(column, [start, start + BLOCK]))
-        times = np.zeros((len(texts), len(block)), np.float32)
+        times = np.zeros((len(texts), len(block)), exact)
         times[row[own], column[own] - start] = counts[own]
         vectors += times @ bound
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), has_letter
+    return vectors.astype(np.float64), has_letter
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
 
 
 @dataclass
 class LanguageProfiles:
+    """``vectors`` has one row a language, at unit length but for rounding to whole 65536ths."""
+
     languages: list[str]
     vectors: np.ndarray
 
+    def __post_init__(self):
+        # Products of whole numbers add up exactly in any order, so a score does not depend on the batch.
+        self.whole = np.round(self.vectors * 65536)
+
     def predict(self, texts: pa.Array) -> tuple[list[str | None], np.ndarray]:
         vectors, has_letter = text_vectors(texts)
         if not self.languages:
             return [None if ok else UNDETERMINED for ok in has_letter], np.zeros(len(has_letter))
-        cosines = vectors @ self.vectors.T
+        cosines = vectors @ self.whole.T / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
+        cosines /= np.sqrt((self.whole**2).sum(axis=1))
         best = cosines.argmax(axis=1)
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
         return names, np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float)
@@ -101,7 +118,7 @@ def learn_profiles(
     """
     chosen = _sample(labelled, text_column, language_column, sample)
     if chosen is None:
-        return LanguageProfiles([], np.zeros((0, DIMENSIONS), np.float32))
+        return LanguageProfiles([], np.zeros((0, DIMENSIONS)))
     sums = (
         chosen.mapInArrow(_sum_by_language, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
@@ -109,14 +126,13 @@ def learn_profiles(
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("values"))
         .select("lang", "values.value").orderBy("lang").collect()
     )
-    vectors = np.array([x for _, x in sums], np.float32).reshape(-1, DIMENSIONS)
-    return LanguageProfiles([lang for lang, _ in sums], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+    return LanguageProfiles([lang for lang, _ in sums], unit(np.array([x for _, x in sums], float).reshape(-1, DIMENSIONS)))
 
 
 def _sample(labelled: DataFrame, text_column: str, language_column: str, sample: int) -> DataFrame | None:
-    """Distinct ``text`` and ``lang`` of about ``sample`` rows a language; None if nothing is labelled."""
+    """About ``sample`` distinct texts of each language, as ``text`` and ``lang``; None if nothing is labelled."""
     rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
-    counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
+    counts = {lang: n for lang, n in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).collect()}
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
@@ -156,7 +172,7 @@ def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES, SLICE_ROWS):
-            vectors, _ = text_vectors(part.column("text"))
+            vectors = unit(text_vectors(part.column("text"))[0])
             langs = np.array(part.column("lang").to_pylist(), object)
             for lang in set(langs):
                 sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(axis=0, dtype=np.float64)

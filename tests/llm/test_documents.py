@@ -109,6 +109,21 @@ def test_repeated_runs_are_found_wherever_they_stood_first(spark):
     assert {r.doc_id: r.text for r in remove_repeated_lines(table).collect()} == expected
 
 
+def test_very_long_repeated_texts(spark):
+    """Time grows with the number of lines: these would take minutes if every line met every other."""
+    text = "\n".join(f"line {k} of a long made-up text" for k in range(60_000))
+    table = spark.createDataFrame([(1, text), (2, text), (3, text + "\nnew")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed_lines, r.repeats_itself) for r in remove_repeated_lines(table).collect()}
+    assert found == {1: (text, 0, False), 2: ("", 60_000, False), 3: ("new", 60_000, False)}
+
+
+def test_texts_that_repeat_themselves(spark):
+    run = " ".join(f"w{k}" for k in range(30))
+    table = spark.createDataFrame([(1, f"{run}\n\n{run}\n{run}\nend", True)], "doc_id long, text string, repeats_itself boolean")
+    (row,) = remove_repeated_lines(table).collect()
+    assert (row.text, row.n_removed_lines, row.repeats_itself) == (f"{run}\n\nend", 2, True)
+
+
 def test_benchmark_passages(spark, documents, texts):
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", t or "")
     long = " ".join(words(texts[7][1])[3:18])
@@ -163,7 +178,23 @@ def test_text_vectors_add_up_over_blocks(texts, monkeypatch):
     column = pa.array([t for _, t, *_ in texts])
     whole, _ = text_vectors(column)
     monkeypatch.setattr(language_id, "BLOCK", 7)
-    assert np.allclose(text_vectors(column)[0], whole, atol=1e-5)
+    assert (text_vectors(column)[0] == whole).all()
+
+
+def test_equal_texts_have_equal_scores_anywhere(spark):
+    rng = random.Random(8)
+    some = ["a", "ß", "the and", "und der", "the", "x " * 5000]
+    rows = [(k, rng.choice([*some, " ".join(rng.choices("the and der und von mit".split(), k=rng.randint(1, 40)))])) for k in range(600)]
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    profiles = learn_profiles(spark.createDataFrame([("the and with that", "xx"), ("der und mit von", "yy")], "text string, lang string"))
+    found = [identify_languages(table.repartition(n), profiles).select("text", "lang_pred", "score").distinct() for n in (1, 7, 100)]
+    assert found[0].union(found[1]).union(found[2]).distinct().count() == len({t for _, t in rows})
+    assert all(r.score > 0 for r in found[0].where("text in ('the', 'the and')").collect())
+
+
+def test_few_texts_copied_often_are_learned_whole(spark):
+    copies = spark.range(20_000).select(F.concat(F.lit("text "), F.element_at(F.array(*map(F.lit, "abcde")), (F.col("id") % 5 + 1).cast("int"))).alias("text"), F.lit("xx").alias("lang"))
+    assert language_id._sample(copies, "text", "lang", sample=100).count() == 5
 
 
 def test_tokens_match_the_library(documents, texts):
