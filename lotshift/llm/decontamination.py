@@ -10,6 +10,7 @@ and compared word by word.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -147,16 +148,24 @@ def find_passages(
     )
     schema = out.schema
     for patterns in _blocks_of_items(items, block_bytes):
-        block = documents.sparkSession.sparkContext.broadcast(patterns)
+        block = documents.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, *patterns))
         out = out.mapInArrow(_matcher(block, window), schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.last - s.first + 1)
     return out.select(F.col("id").alias(id_column), "n_words", hit.alias("n_hit"), "spans", "items")
 
 
+#: Search tables of the latest blocks, which the tasks of a worker share.
+_compiled: dict[tuple[str, int], list[Patterns]] = {}
+
+
 def _matcher(block, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, last = block.value
-        tables = compile_patterns(pa.array(texts, pa.string()), ids, window)
+        key, ids, texts, last = block.value
+        if (key, window) not in _compiled:
+            while len(_compiled) > 1:  # each is as large as its block
+                _compiled.pop(next(iter(_compiled)))
+            _compiled[key, window] = compile_patterns(pa.array(texts, pa.string()), ids, window)
+        tables = _compiled[key, window]
         for batch in batches:
             for part in slices(batch, "text"):
                 yield _match(part, tables, ids, last)

@@ -5,6 +5,7 @@ meet in tiles: rows of similar size that share a band of minimum hashes.  In a
 tile, hashed bitmaps bound the overlap of each pair from above; pairs that could
 reach the threshold connect their classes to a candidate group.  The sets of each
 group are then intersected exactly, again in tiles, and links join components.
+Large groups are banded by size, and their rows meet a few representatives first.
 
 Bands decide only where classes meet.  With the default 28 bands of two hashes a
 pair at a similarity of exactly 0.8 misses all of them with probability 4e-13.
@@ -16,20 +17,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotshift.llm.components import connected_components
 from lotshift.llm.text_arrays import NOT_WHITE_SPACE, Words, groups, mix, run_hashes, sequence_hashes, slices
 from lotshift.llm.workspace import Workspace
+from lotshift.operators.ordering import join_back
 
 SHINGLE = 5
 PERCENT = 80
 BANDS = 28
 TILE = 96
+REPRESENTATIVES = 8
 
 _SKETCH = "id bigint, n_shingles bigint, set_hash binary, bands array<bigint>, bits binary"
-_SETS = "id bigint, component bigint, members bigint, n_shingles bigint, bits binary, shingles binary"
+_LINKS = "a bigint, b bigint, crowd bigint, mask bigint"
+_SETS = "id bigint, group bigint, members bigint, n_shingles bigint, bits binary, shingles binary"
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -93,23 +97,73 @@ def overlap_needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _in_tiles(rows: DataFrame, group: str, members: str) -> DataFrame:
-    """Deal the rows of each group into tiles so that every two rows meet in one.
+def _main_class(masks: Column) -> Column:
+    """Representatives that hang together, from the sets of representatives that rows are joined to; 0 if there are none.
 
-    A group of up to ``TILE`` rows is one tile.  A larger one is cut into blocks,
-    and every two blocks are a tile.  ``tells`` marks the rows of each block in
-    the one tile that reports links inside the block.
+    ``masks`` are pairs of a number of rows and a set, as bits.  It begins with the
+    most frequent set and adds those that share a member with what was found.
     """
-    blocks = F.ceil(F.col(members) / TILE).cast("int")
-    return (
-        rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("blocks = 1 or block != other")
-        .withColumn("tile", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
-        .withColumn("tells", (F.col("block") + 1) % F.col("blocks") == F.col("other"))
-        .drop("blocks", "other", group, members)
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile").sortWithinPartitions("tile")
-    )
+    known = F.filter(masks, lambda m: m["mask"] != 0)
+    grow = lambda found, m: F.when(m["mask"].bitwiseAND(found) != 0, found.bitwiseOR(m["mask"])).otherwise(found)
+    start = F.coalesce(F.array_max(known)["mask"], F.lit(0).cast("long"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(REPRESENTATIVES)), start, lambda found, _: F.aggregate(known, found, grow))
+
+
+def _by_size(rows: DataFrame, percent: int, space: Workspace, name: str) -> DataFrame:
+    """The rows of large groups, banded by size: ``crowd`` and its number of ``members``.
+
+    Sets that link lie in the same size band or in neighbouring ones, so each row
+    is in two crowds, and every two rows that can link share one.
+    """
+    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * (1 + 1e-9))).cast("long")
+    banded = space.save(f"{name}_banded", rows.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("crowd", F.xxhash64("group", "band")).drop("group", "members", "band"))
+    return join_back(banded, banded.groupBy("crowd").agg(F.count("*").alias("members")), ["crowd"])
+
+
+def _star_tiles(rows: DataFrame) -> DataFrame:
+    """Blocks of each crowd, with its representatives added to every block."""
+    blocks = F.ceil(F.col("members") / TILE).cast("int")
+    first = Window.partitionBy("crowd").orderBy(F.xxhash64("id", F.lit("representative")), "id")
+    chosen = rows.withColumn("star", F.row_number().over(first)).where(F.col("star") <= REPRESENTATIVES)
+    chosen = chosen.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = rows.withColumns({"star": F.lit(0), "block": F.pmod(F.xxhash64("id"), blocks).cast("int")})
+    return others.unionByName(chosen).withColumns({"tile": F.xxhash64("crowd", "block"), "main": F.lit(False)}).drop("members", "block")
+
+
+def _rest_tiles(rows: DataFrame, rest: DataFrame) -> DataFrame:
+    """Tiles in which each of the ``rest`` (``crowd``, ``id``) meets all rows of its crowd once more."""
+    left = rest.groupBy("crowd").agg(F.count("*").alias("n_rest"))
+    marked = rest.select(F.col("crowd").alias("of"), F.col("id").alias("who"), F.lit(True).alias("is_rest"))
+    rows = join_back(rows, left, ["crowd"]).join(marked, (F.col("crowd") == F.col("of")) & (F.col("id") == F.col("who")), "left").drop("of", "who")
+    few, all_ = (F.ceil(F.col(n) * 2 / TILE).cast("int") for n in ("n_rest", "members"))
+    side = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), n).cast("int")
+    across = rows.withColumns({"block": side(all_, "all"), "other": F.explode(F.sequence(F.lit(0), few - 1))})
+    along = rows.where("is_rest").withColumns({"other": side(few, "few"), "block": F.explode(F.sequence(F.lit(0), all_ - 1))})
+    tiles = across.unionByName(along).withColumns({"tile": F.xxhash64("crowd", "block", "other"), "main": F.col("is_rest").isNull(), "star": F.lit(0)})
+    return tiles.drop("members", "n_rest", "is_rest", "block", "other")
+
+
+def _group_links(rows: DataFrame, percent: int, exact: bool, space: Workspace, name: str) -> DataFrame:
+    """Links ``a``, ``b`` that join the rows of each ``group`` wherever two of them link.
+
+    A group of up to ``TILE`` rows is one tile, in which all meet.  A larger one is
+    banded by size and dealt into blocks, and a few representatives meet every
+    block.  In a group of near copies that joins almost all rows; only those left
+    out go on to meet every other row, so the work grows with the group, not with
+    its square.
+    """
+    tiles = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meet = lambda dealt: dealt.repartition(tiles, "tile").sortWithinPartitions("tile").mapInArrow(_links(percent, exact), _LINKS)
+    small = rows.where(F.col("members") <= TILE).withColumns({"tile": F.xxhash64("group"), "crowd": F.lit(0).cast("long"), "star": F.lit(0), "main": F.lit(False)})
+    links = space.save(f"{name}_small", meet(small.drop("group", "members")).where("b is not null").select("a", "b"))
+    large = _by_size(rows.where(F.col("members") > TILE), percent, space, name)
+    stars = space.save(f"{name}_stars", meet(_star_tiles(large)))
+    links = links.union(stars.where("b is not null").select("a", "b"))
+    masks = stars.where("b is null").groupBy("crowd", "mask").agg(F.count("*").alias("n"))
+    main = masks.groupBy("crowd").agg(_main_class(F.collect_list(F.struct("n", "mask"))).alias("joined"))
+    rest = join_back(stars.where("b is null"), main, ["crowd"]).where(F.col("mask").bitwiseAND(F.col("joined")) == 0)
+    rest = space.save(f"{name}_rest", rest.select("crowd", F.col("a").alias("id")))
+    return links.union(meet(_rest_tiles(large, rest)).where("b is not null").select("a", "b"))
 
 
 def _bounded_pairs(sizes: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,31 +187,41 @@ def _folded(bits: list[bytes], width: int) -> np.ndarray:
 
 
 def _links(percent: int, exact: bool) -> Callable:
-    """Links that join the rows of each tile; without ``exact``, wherever the bitmaps allow one."""
+    """Links that join the rows of each tile; without ``exact``, wherever the bitmaps allow one.
+
+    Rows marked ``main`` count as joined already.  For each row that is no added
+    representative, ``mask`` tells which representatives it is joined to.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
-            ids, sizes, links = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), []
+            ids, sizes, star = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["star"].to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()] if exact else None
-            block, tells = tile["block"].to_numpy(), tile["tells"].to_numpy()
-            pairs = list(_bounded_pairs(sizes, tile["bits"].to_pylist(), percent))
-            inside = [(i, others[block[others] == block[i]], tells[i]) for i, others in pairs]
-            across = [(i, others[block[others] != block[i]], True) for i, others in pairs]
-            joined = np.arange(len(ids))  # rows with one number are connected already
-            for i, others, told in inside + across:
+            joined = np.where(tile["main"].to_numpy(), -1, np.arange(len(ids)))  # rows with one number are connected already
+            links = []
+            for i, others in _bounded_pairs(sizes, tile["bits"].to_pylist(), percent):
                 while len(others := others[joined[others] != joined[i]]):
                     j, others = others[0], others[1:]
                     if exact and len(np.intersect1d(sets[i], sets[j], assume_unique=True)) < overlap_needed(sizes[i], sizes[j], percent):
                         continue
                     joined[joined == joined[j]] = joined[i]
-                    if told:
-                        links.append((ids[i], ids[j]))
+                    links.append((ids[i], ids[j]))
             if links:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+                yield _as_links(*zip(*links), tile["crowd"][0].as_py())
+            if star.any():
+                masks = np.zeros(len(ids), np.int64)
+                for k in np.flatnonzero(star):
+                    masks[joined == joined[k]] |= 1 << int(star[k] - 1)
+                yield _as_links(ids[star == 0], None, tile["crowd"][0].as_py(), masks[star == 0])
 
     return run
 
 
+def _as_links(a, b, crowd: int, mask=None) -> pa.RecordBatch:
+    none = [None] * len(a)
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, none if b is None else b, [crowd] * len(a), none if mask is None else mask)], ["a", "b", "crowd", "mask"])
+
+
 def link_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle: int = SHINGLE, percent: int = PERCENT, bands: int = BANDS,
@@ -180,15 +244,15 @@ def link_documents(
     # Bands that several classes share; bands shared by the same classes count once.
     bands_of = classes.select("id", F.explode("bands").alias("band"))
     crowds = bands_of.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("crowd")).where("members > 1")
-    meeting = bands_of.join(space.save("crowds", crowds), "band").select("crowd", "members", "id").distinct()
+    meeting = bands_of.join(space.save("crowds", crowds), "band").select(F.col("crowd").alias("group"), "members", "id").distinct()
     meeting = space.save("meeting", meeting).join(classes.select("id", "n_shingles", "bits"), "id")
-    possible = _in_tiles(meeting, "crowd", "members").mapInArrow(_links(percent, exact=False), "a bigint, b bigint")
+    possible = _group_links(meeting, percent, False, space, "bounded")
     candidates = connected_components(possible, space, "possible")
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("members"))
-    members = space.save("members", candidates.join(space.save("sizes", sizes), "component"))
+    members = space.save("members", candidates.join(space.save("sizes", sizes), "component").withColumnRenamed("component", "group"))
     sets = rows.join(members, "id").mapInArrow(_exact_sets(shingle), _SETS)
-    links = _in_tiles(sets, "component", "members").mapInArrow(_links(percent, exact=True), "a bigint, b bigint")
+    links = _group_links(sets, percent, True, space, "compared")
     linked = connected_components(links, space, "exact")
 
     found = space.save("components", classes.select("set_hash", "id").join(linked, "id", "left").select("set_hash", F.coalesce("component", "id").alias("component")))
@@ -202,7 +266,7 @@ def _exact_sets(size: int) -> Callable:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
                 yield pa.RecordBatch.from_pydict({
-                    **{c: part.column(c) for c in ("id", "component", "members")},
+                    **{c: part.column(c) for c in ("id", "group", "members")},
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "bits": pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
                     "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),

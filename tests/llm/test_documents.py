@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotshift.llm import language_id
+from lotshift.llm import jaccard_join, language_id
 from lotshift.llm.decontamination import find_passages
 from lotshift.llm.jaccard_join import link_documents
 from lotshift.llm.jobs import document_batches, tokenizer_path
@@ -65,7 +65,42 @@ def test_repeated_passages(documents, texts):
     assert got == expected
 
 
-def test_near_duplicates(documents, texts):
+@pytest.mark.parametrize("tile", [96, 4])
+def test_near_duplicates(documents, texts, tile, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", tile)
+    assert {tuple(r) for r in link_documents(documents).collect()} == components(texts)
+
+
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """Chains, copies of copies and texts that only seem alike, in groups far larger than a tile."""
+    monkeypatch.setattr(jaccard_join, "TILE", 6)
+    rng = random.Random(12)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts = []
+    for base in (words(60), words(60), words(90)):
+        group = [base]
+        for _ in range(50):
+            text = list(rng.choice(group[-12:]))
+            text[rng.randrange(len(text))] = words(1)[0]
+            group.append(text[: rng.choice([None, -1, -9])])
+        texts += group
+    table = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    found = {tuple(r) for r in link_documents(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+    assert found == components(table) and len({c for *_, c in found}) > 3
+
+
+def test_tiles_of_near_copies_grow_with_the_group(spark):
+    """All rows are alike but for a few, which alone are compared with all others."""
+    def tile_rows(n):
+        rows = spark.range(n).select("id", F.lit(1).cast("long").alias("crowd"), F.lit(n).alias("members"), F.lit(50).cast("long").alias("n_shingles"))
+        rest = rows.where("id < 10").select("crowd", "id")
+        return jaccard_join._star_tiles(rows).count() + jaccard_join._rest_tiles(rows, rest).count()
+
+    assert tile_rows(8000) < 2.2 * tile_rows(4000) and tile_rows(4000) < 3 * 4000
+
+
+def components(texts):
+    """Id, number of shingles and component of each document, by comparing all pairs."""
     sets = {}
     for doc, text, *_ in texts:
         words = re.findall("[^\x20\x09-\x0d]+", text or "")
@@ -76,7 +111,7 @@ def test_near_duplicates(documents, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {d: low if c == high else c for d, c in component.items()}
-    assert {tuple(r) for r in link_documents(documents).collect()} == {(d, len(s), component[d]) for d, s in sets.items()}
+    return {(d, len(s), component[d]) for d, s in sets.items()}
 
 
 def test_repeated_lines_leave_first_copies(documents, texts):
