@@ -5,7 +5,7 @@ meet in tiles: rows of similar size that share a band of minimum hashes.  In a
 tile, hashed bitmaps bound the overlap of each pair from above; pairs that could
 reach the threshold connect their classes to a candidate group.  The sets of each
 group are then intersected exactly, again in tiles, and links join components.
-Large groups are banded by size, and their rows meet a few representatives first.
+Rows of large groups meet a few representatives first.
 
 Bands decide only where classes meet.  With the default 28 bands of two hashes a
 pair at a similarity of exactly 0.8 misses all of them with probability 4e-13.
@@ -29,6 +29,8 @@ SHINGLE = 5
 PERCENT = 80
 BANDS = 28
 TILE = 96
+#: Tiles of bitmaps alone, which are small, can hold more rows.
+BITMAP_TILE = 1024
 REPRESENTATIVES = 8
 
 _SKETCH = "id bigint, n_shingles bigint, set_hash binary, bands array<bigint>, bits binary"
@@ -109,15 +111,14 @@ def _main_class(masks: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(REPRESENTATIVES)), start, lambda found, _: F.aggregate(known, found, grow))
 
 
-def _by_size(rows: DataFrame, percent: int, space: Workspace, name: str) -> DataFrame:
-    """The rows of large groups, banded by size: ``crowd`` and its number of ``members``.
+def _banded(bands: Column, sizes: Column, percent: int) -> Column:
+    """Keys under which rows of similar size meet that share a band of minimum hashes.
 
-    Sets that link lie in the same size band or in neighbouring ones, so each row
-    is in two crowds, and every two rows that can link share one.
+    Sets that link lie in the same size band or in neighbouring ones, so with two
+    keys a row, every two that can link share one.
     """
-    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * (1 + 1e-9))).cast("long")
-    banded = space.save(f"{name}_banded", rows.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("crowd", F.xxhash64("group", "band")).drop("group", "members", "band"))
-    return join_back(banded, banded.groupBy("crowd").agg(F.count("*").alias("members")), ["crowd"])
+    size = F.floor(F.log(sizes) / float(np.log(100 / percent) * (1 + 1e-9))).cast("long")
+    return F.flatten(F.transform(bands, lambda b: F.array(F.xxhash64(b, size), F.xxhash64(b, size + 1))))
 
 
 def _star_tiles(rows: DataFrame) -> DataFrame:
@@ -130,12 +131,12 @@ def _star_tiles(rows: DataFrame) -> DataFrame:
     return others.unionByName(chosen).withColumns({"tile": F.xxhash64("crowd", "block"), "main": F.lit(False)}).drop("members", "block")
 
 
-def _rest_tiles(rows: DataFrame, rest: DataFrame) -> DataFrame:
-    """Tiles in which each of the ``rest`` (``crowd``, ``id``) meets all rows of its crowd once more."""
+def _rest_tiles(rows: DataFrame, rest: DataFrame, size: int) -> DataFrame:
+    """Tiles of about ``size`` rows in which each of the ``rest`` (``crowd``, ``id``) meets all rows of its crowd."""
     left = rest.groupBy("crowd").agg(F.count("*").alias("n_rest"))
     marked = rest.select(F.col("crowd").alias("of"), F.col("id").alias("who"), F.lit(True).alias("is_rest"))
     rows = join_back(rows, left, ["crowd"]).join(marked, (F.col("crowd") == F.col("of")) & (F.col("id") == F.col("who")), "left").drop("of", "who")
-    few, all_ = (F.ceil(F.col(n) * 2 / TILE).cast("int") for n in ("n_rest", "members"))
+    few, all_ = (F.ceil(F.col(n) * 2 / size).cast("int") for n in ("n_rest", "members"))
     side = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), n).cast("int")
     across = rows.withColumns({"block": side(all_, "all"), "other": F.explode(F.sequence(F.lit(0), few - 1))})
     along = rows.where("is_rest").withColumns({"other": side(few, "few"), "block": F.explode(F.sequence(F.lit(0), all_ - 1))})
@@ -147,8 +148,7 @@ def _group_links(rows: DataFrame, percent: int, exact: bool, space: Workspace, n
     """Links ``a``, ``b`` that join the rows of each ``group`` wherever two of them link.
 
     A group of up to ``TILE`` rows is one tile, in which all meet.  A larger one is
-    banded by size and dealt into blocks, and a few representatives meet every
-    block.  In a group of near copies that joins almost all rows; only those left
+    dealt into blocks, and a few representatives meet every block.  In a group of near copies that joins almost all rows; only those left
     out go on to meet every other row, so the work grows with the group, not with
     its square.
     """
@@ -156,14 +156,14 @@ def _group_links(rows: DataFrame, percent: int, exact: bool, space: Workspace, n
     meet = lambda dealt: dealt.repartition(tiles, "tile").sortWithinPartitions("tile").mapInArrow(_links(percent, exact), _LINKS)
     small = rows.where(F.col("members") <= TILE).withColumns({"tile": F.xxhash64("group"), "crowd": F.lit(0).cast("long"), "star": F.lit(0), "main": F.lit(False)})
     links = space.save(f"{name}_small", meet(small.drop("group", "members")).where("b is not null").select("a", "b"))
-    large = _by_size(rows.where(F.col("members") > TILE), percent, space, name)
+    large = space.save(f"{name}_large", rows.where(F.col("members") > TILE).withColumnRenamed("group", "crowd"))
     stars = space.save(f"{name}_stars", meet(_star_tiles(large)))
     links = links.union(stars.where("b is not null").select("a", "b"))
     masks = stars.where("b is null").groupBy("crowd", "mask").agg(F.count("*").alias("n"))
     main = masks.groupBy("crowd").agg(_main_class(F.collect_list(F.struct("n", "mask"))).alias("joined"))
     rest = join_back(stars.where("b is null"), main, ["crowd"]).where(F.col("mask").bitwiseAND(F.col("joined")) == 0)
     rest = space.save(f"{name}_rest", rest.select("crowd", F.col("a").alias("id")))
-    return links.union(meet(_rest_tiles(large, rest)).where("b is not null").select("a", "b"))
+    return links.union(meet(_rest_tiles(large, rest, TILE if exact else BITMAP_TILE)).where("b is not null").select("a", "b"))
 
 
 def _bounded_pairs(sizes: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -242,7 +242,7 @@ def link_documents(
     classes = space.save("classes", sketches.where("id is not null and set_hash is not null").groupBy("set_hash").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
     # Bands that several classes share; bands shared by the same classes count once.
-    bands_of = classes.select("id", F.explode("bands").alias("band"))
+    bands_of = classes.select("id", F.explode(_banded(F.col("bands"), F.col("n_shingles"), percent)).alias("band"))
     crowds = bands_of.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("crowd")).where("members > 1")
     meeting = bands_of.join(space.save("crowds", crowds), "band").select(F.col("crowd").alias("group"), "members", "id").distinct()
     meeting = space.save("meeting", meeting).join(classes.select("id", "n_shingles", "bits"), "id")

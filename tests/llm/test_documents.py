@@ -74,6 +74,7 @@ def test_near_duplicates(documents, texts, tile, monkeypatch):
 def test_large_groups_of_near_copies(spark, monkeypatch):
     """Chains, copies of copies and texts that only seem alike, in groups far larger than a tile."""
     monkeypatch.setattr(jaccard_join, "TILE", 6)
+    monkeypatch.setattr(jaccard_join, "BITMAP_TILE", 10)
     rng = random.Random(12)
     words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
     texts = []
@@ -94,7 +95,7 @@ def test_tiles_of_near_copies_grow_with_the_group(spark):
     def tile_rows(n):
         rows = spark.range(n).select("id", F.lit(1).cast("long").alias("crowd"), F.lit(n).alias("members"), F.lit(50).cast("long").alias("n_shingles"))
         rest = rows.where("id < 10").select("crowd", "id")
-        return jaccard_join._star_tiles(rows).count() + jaccard_join._rest_tiles(rows, rest).count()
+        return jaccard_join._star_tiles(rows).count() + jaccard_join._rest_tiles(rows, rest, 96).count()
 
     assert tile_rows(8000) < 2.2 * tile_rows(4000) and tile_rows(4000) < 3 * 4000
 
