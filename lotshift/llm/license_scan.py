@@ -1,16 +1,19 @@
 """Find licence notices in texts through a positional index of their rarest words.
 
-Every notice has a key phrase that must be there word by word.  The index holds
-the two words of each phrase with the highest inverse document frequency among
-the notices, and their places.  Where both stand in a text at the distance they
-have in the phrase, the phrase is compared, and then the rest of the notice.
-Licences that share a phrase are told apart by the words after it.
+Every notice has a key phrase that must be there word by word.  The words of all
+phrases are counted over the documents, and the index gives each phrase's two
+rarest words a posting: the notice, and the word's place in the phrase.  In a
+text, each indexed word looks up its postings, which tell where a phrase would
+begin.  Where both words of a phrase name the same place, the phrase is compared,
+and then the rest of the notice.  Licences that share a phrase are told apart by
+the words after it.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What lies between words, once A-Z are lower case.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: More than the words of any text: an array has fewer entries.
+PLACES = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,6 @@ class Notice:
 
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv"
 VERSION = "(v |version |v)?"
-#: Words that most texts hold; the index leaves them out.
-COMMON_WORDS = frozenset("a and any as by for in is it of or that the this to under with without".split())
 
 # Common licence notices: label, key phrase, the sentence it stands in, and what must follow the phrase.
 NOTICES = (
@@ -67,24 +70,35 @@ NOTICES = (
 )
 
 
-def _index(notices: tuple[Notice, ...]) -> list[tuple[Notice, list[str], list[int]]]:
-    """For each notice, the words of its phrase and the places of the two rarest."""
-    texts = [set(n.text.split()) | set(n.phrase.split()) for n in notices]
-    seen = Counter(w for words in texts for w in words)
-    out = []
-    for notice in notices:
-        phrase = notice.phrase.split()
-        rarest = sorted({w: k for k, w in reversed([*enumerate(phrase)])}.items(), key=lambda x: (-math.log(len(notices) / seen[x[0]]), x[1]))
-        out.append((notice, phrase, [place for word, place in rarest if word not in COMMON_WORDS][:2] or [0]))
-    return out
-
-
 def split_words(text: Column) -> Column:
     """Words of letters, digits and characters beyond ASCII, A-Z lower-cased; the last may be empty."""
     words = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN_WORDS)
     return F.when(F.get(words, F.lit(0)) == "", F.slice(words, 2, 2**31 - 1)).otherwise(words)
 
 
+def document_frequencies(documents: DataFrame, text_column: str = "text", notices: tuple[Notice, ...] = NOTICES) -> tuple[int, dict[str, int]]:
+    """The number of documents, and how many hold each word of the notices' phrases."""
+    vocabulary = sorted({w for n in notices for w in n.phrase.split()})
+    known = F.array_intersect(split_words(F.col(text_column).cast("string")), F.array(*map(F.lit, vocabulary)))
+    rows = documents.select(F.explode(F.array_append(known, F.lit(""))).alias("word")).groupBy("word").count().collect()
+    counts = {r["word"]: r["count"] for r in rows}
+    return counts.pop("", 0), counts
+
+
+def build_postings(notices: tuple[Notice, ...], total: int, counts: dict[str, int]) -> tuple[dict[str, list[tuple[int, int]]], dict[str, list[tuple[int, int]]]]:
+    """Postings (notice, place in its phrase) of each phrase's rarest word, and of its second rarest.
+
+    A phrase of one word has it in both.
+    """
+    rarest, second = defaultdict(list), defaultdict(list)
+    for number, notice in enumerate(notices):
+        places = {w: k for k, w in reversed([*enumerate(notice.phrase.split())])}
+        ranked = sorted(places, key=lambda w: (-math.log((total + 1) / (counts.get(w, 0) + 1)), places[w]))
+        for postings, word in ((rarest, ranked[0]), (second, ranked[:2][-1])):
+            postings[word].append((number, places[word]))
+    return dict(rarest), dict(second)
+
+
 def find_notices(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """Licence notices of each text, as one row per input row: the id, ``n_words`` and ``places``.
 
@@ -93,31 +107,51 @@ def find_notices(documents: DataFrame, id_column: str = "doc_id", text_column: s
     notice that stands around it.  Places come in order of the notices, then of
     words.  NULL and empty texts have no words and no places.  Each of several
     rows with one id is scanned by itself; other columns are ignored.
+
+    The documents are read once to count words when this is called, and again
+    for the result.  The counts decide which words are looked up, never what is found.
     """
-    index = _index(notices)
-    rare = sorted({phrase[k] for _, phrase, places in index for k in places})
+    postings = build_postings(notices, *document_frequencies(documents, text_column, notices))
+    indexed = sorted({*postings[0], *postings[1]})
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     words = texts.select("id", split_words(F.col("text")).alias("words"))
     last = F.get("words", F.size("words") - 1)
-    numbered = F.transform("words", lambda w, k: F.struct(w.alias("word"), k.alias("at")))
-    hits = F.when(F.arrays_overlap("words", F.array(*map(F.lit, rare))), F.filter(numbered, lambda h: h.word.isin(*rare)))
+    numbered = F.transform("words", lambda w, k: F.struct(w.alias("word"), k.cast("long").alias("at")))
+    hits = F.when(F.arrays_overlap("words", F.array(*map(F.lit, indexed))), F.filter(numbered, lambda h: h.word.isin(*indexed)))
     found = words.select("id", "words", (F.size("words") - F.when(last == "", 1).otherwise(0)).cast("long").alias("n_words"), hits.alias("hits"))
 
-    def phrase_starts(word: str, place: int) -> Column:
-        return F.transform(F.filter("hits", lambda h: h.word == word), lambda h: h["at"] - place)
-
-    def places(notice: Notice, phrase: list[str], anchors: list[int]) -> Column:
-        starts = [phrase_starts(phrase[k], k) for k in anchors]
-        starts = F.array_intersect(*starts) if len(starts) == 2 else starts[0]
-        there = F.filter(starts, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(phrase)) == F.array(*map(F.lit, phrase))))
-        if notice.then:
-            there = F.filter(there, lambda s: F.array_join(F.slice("words", s + len(phrase) + 1, 4), " ").rlike(f"^({notice.then})"))
-        notice_words = notice.text.split()
-        ahead = next(k for k in range(len(notice_words)) if notice_words[k : k + len(phrase)] == phrase)
-        same = lambda s: sum((F.when(F.get("words", s + (k - ahead)) == w, 1).otherwise(0) for k, w in enumerate(notice_words)), F.lit(0))
-        return F.transform(there, lambda s: F.struct(
-            F.lit(notice.label).alias("label"), F.lit(notice.phrase).alias("phrase"), s.cast("long").alias("word"), (same(s) / len(notice_words)).alias("score")))
-
-    everywhere = F.flatten(F.array(*(places(*x) for x in index)))
+    def begins(postings: dict[str, list[tuple[int, int]]]) -> Column:
+        """Where phrases would begin by these postings, as notice * PLACES + place."""
+        of_word = _constant(postings, "map<string,array<array<bigint>>>")
+        own = F.filter("hits", lambda h: h.word.isin(*postings))
+        return F.flatten(F.transform(own, lambda h: F.transform(
+            F.filter(of_word[h.word], lambda p: p[1] <= h["at"]), lambda p: p[0] * PLACES + h["at"] - p[1])))
+
+    of_notice = _constant([_described(n) for n in notices], "array<struct<label:string,phrase:string,words:array<string>,text:array<string>,ahead:int,then:string>>")
+    candidates = F.transform(F.array_sort(F.array_intersect(begins(postings[0]), begins(postings[1]))), lambda c: F.struct(
+        F.get(of_notice, F.floor(c / PLACES).cast("int")).alias("notice"), (c % PLACES).cast("int").alias("start")))
+
+    def stands(c: Column) -> Column:
+        size = F.size(c.notice.words)
+        following = F.array_join(F.slice("words", c.start + size + 1, F.lit(4)), " ")
+        return (F.slice("words", c.start + 1, size) == c.notice.words) & F.rlike(following, c.notice.then)
+
+    def score(c: Column) -> Column:
+        same = F.filter(c.notice.text, lambda w, k: F.get("words", c.start + k - c.notice.ahead) == w)
+        return F.size(same) / F.size(c.notice.text)
+
+    places = F.transform(F.filter(candidates, stands), lambda c: F.struct(
+        c.notice.label.alias("label"), c.notice.phrase.alias("phrase"), c.start.cast("long").alias("word"), score(c).alias("score")))
     none = F.array().cast("array<struct<label:string,phrase:string,word:bigint,score:double>>")
-    return found.select(F.col("id").alias(id_column), "n_words", F.when(F.col("hits").isNull(), none).otherwise(everywhere).alias("places"))
+    return found.select(F.col("id").alias(id_column), "n_words", F.coalesce(places, none).alias("places"))
+
+
+def _described(notice: Notice) -> dict:
+    phrase, text = notice.phrase.split(), notice.text.split()
+    ahead = next(k for k in range(len(text)) if text[k : k + len(phrase)] == phrase)
+    return {"label": notice.label, "phrase": notice.phrase, "words": phrase, "text": text, "ahead": ahead, "then": f"^({notice.then})"}
+
+
+def _constant(value: list | dict, schema: str) -> Column:
+    """A nested constant; Spark reads it once, while it plans."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

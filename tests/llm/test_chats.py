@@ -15,3 +15,8 @@ def test_round_trip(spark):
     assert [tuple(t) for t in got[1].turns] == [("user", "<end>&lt;"), ("assistant", "<turn user>&amp;[x]\n")] and got[1].valid
     assert got[1].learned == "<turn user>&amp;[x]\n" and got[2].learned == ""
     assert [tuple(t) for t in got[2].turns] == [("", ""), ("assistant", "")] and not got[2].valid
+
+
+def test_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert format_conversations(none).count() == 0

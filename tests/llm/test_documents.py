@@ -276,4 +276,6 @@ def test_fingerprints(spark):
 def test_empty_tables(documents, spark):
     none = documents.limit(0)
     assert remove_repeated_passages(none).count() == link_documents(none).count() == remove_repeated_lines(none).count() == 0
+    assert identify_languages(none, learn_profiles(none.withColumn("lang", F.lit("xx")))).count() == find_notices(none).count() == 0
+    assert fingerprint_texts(none, {"text": "fingerprint"}, {}).count() == count_tokens(none, tokenizer_path()).count() == 0
     assert pack_by_length(none, F.length("text")).count() == find_passages(none, spark.createDataFrame([], "item_id int, text string")).count() == 0
