@@ -9,8 +9,9 @@ comparing what surrounds equal anchors finds all repeated passages.
 2. Hashes of the anchors, dealt into buckets, tell which anchors recur at all.
 3. Suffixes at recurring anchors are range-partitioned by their leading bytes at
    sampled splitters.  Each range sorts its suffixes by multikey quicksort, and
-   common prefixes of neighbours tell which passages are equal.  Splitters lie
-   between different leading bytes, so no group of equal suffixes spans two ranges.
+   common prefixes of neighbours tell which passages are equal.  Splitters are
+   whole anchors, so a common beginning is split wherever texts go on differently,
+   while equal anchors stay together.  A passage in every document is sent once a chunk.
 4. Each chunk removes the passages that were found in an earlier document.
 """
 
@@ -35,7 +36,7 @@ CHUNK_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 
 _NO_ID = np.iinfo(np.int64).max
-_CHUNK = "chunk bigint, n_bytes bigint, ids binary, offsets binary, texts binary, leads array<bigint>"
+_CHUNK = "chunk bigint, n_bytes bigint, ids binary, offsets binary, texts binary, leads array<binary>"
 _RESULT = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 U = np.uint64
 
@@ -44,20 +45,23 @@ def _packed(*arrays: np.ndarray) -> list[bytes]:
     return [np.ascontiguousarray(a).tobytes() for a in arrays]
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for part in slices(batch, "text", CHUNK_BYTES):
-            data, offsets = text_bytes(part.column("text"))
-            at, _ = anchors(data, offsets)
-            leads = _leading(data[at[:: max(1, len(at) // 64)][:, None] + np.arange(8)])
-            ids = part.column("id").fill_null(_NO_ID).to_numpy()
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([number]), "n_bytes": pa.array([len(data)]),
-                **dict(zip(("ids", "offsets"), ([x] for x in _packed(ids, offsets)))),
-                "texts": pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()), "leads": pa.array([leads.tolist()], pa.list_(pa.int64())),
-            })
-            number += 1
+def _pack(chunk_bytes: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch, "text", chunk_bytes):
+                data, offsets = text_bytes(part.column("text"))
+                at, _ = anchors(data, offsets)
+                leads = [data[k : k + ANCHOR].tobytes() for k in at[:: max(1, len(at) // 64)]]
+                ids = part.column("id").fill_null(_NO_ID).to_numpy()
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array([number]), "n_bytes": pa.array([len(data)]),
+                    **dict(zip(("ids", "offsets"), ([x] for x in _packed(ids, offsets)))),
+                    "texts": pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()), "leads": pa.array([leads], pa.list_(pa.binary())),
+                })
+                number += 1
+
+    return run
 
 
 class _Chunk:
@@ -154,9 +158,12 @@ def _recurring(bucket: pa.Table) -> pa.Table:
     return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"], "recurs": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
 
 
-def _leading(eight: np.ndarray) -> np.ndarray:
-    """Eight leading bytes of each suffix as a number that sorts like them."""
-    return (np.ascontiguousarray(eight).view(">u8")[:, 0].astype(np.uint64) >> U(1)).astype(np.int64)
+def sampled_splitters(leads: DataFrame, parts: int) -> np.ndarray:
+    """Up to ``parts - 1`` different anchors that cut the sampled ones into ranges of like size."""
+    if parts == 1:
+        return np.zeros(0, f"S{ANCHOR}")
+    ranges = leads.repartitionByRange(parts, "lead").groupBy(F.spark_partition_id().alias("part")).agg(F.min("lead").alias("lead"))
+    return np.unique(np.array([bytes(r.lead) for r in ranges.collect()], f"S{ANCHOR}"))[1:]
 
 
 def _suffixes(buckets: int, splitters: np.ndarray) -> Callable:
@@ -185,7 +192,7 @@ def _suffixes(buckets: int, splitters: np.ndarray) -> Callable:
         _, first, group = np.unique(same, return_index=True, return_inverse=True)
         later = np.zeros(len(ids), bool)
         later[order] = ids[order] > ids[order][first][group]
-        part = np.searchsorted(splitters, _leading(around[:, :8]), side="right")
+        part = np.searchsorted(splitters, np.ascontiguousarray(around[:, :ANCHOR]).view(splitters.dtype)[:, 0], side="right")
         out = {c: [] for c in ("part", "chunk", "ids", "places", "around", "decided")}
         for p in np.unique(part):
             own = part == p
@@ -296,7 +303,10 @@ def _removal(with_text: bool) -> Callable:
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = True) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = True,
+    chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
     """Every document without the passages that also begin in a document with a smaller id.
 
     Texts count as UTF-8 bytes, and passages may overlap; repeats are judged on
@@ -307,15 +317,18 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
 
     NULL texts count as empty.  A NULL id counts as larger than all others; rows
     with equal ids do not remove each other's passages.  Other columns are ignored.
+
+    A task holds one chunk of ``chunk_bytes`` of text, or the suffixes of about
+    ``range_bytes``; each chunk sends at most one row to each range.  The defaults
+    suit executors of 3 GB.  For terabytes, raise both with the executors' memory:
+    eight times as much of each makes up to 64 times fewer rows.  The result stays the same.
     """
     space = Workspace(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    chunks = space.save("chunks", rows.mapInArrow(_pack, _CHUNK))
+    chunks = space.save("chunks", rows.mapInArrow(_pack(chunk_bytes), _CHUNK))
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 0
-    parts = max(1, -(-total // RANGE_BYTES))
-    leads = chunks.select(F.explode("leads").alias("lead"))
-    fractions = [k / parts for k in range(1, parts)]
-    splitters = np.unique(np.array(leads.agg(F.percentile_approx("lead", fractions or [0.5], 10 * parts + 100)).first()[0] or [], np.int64))
+    parts = max(1, -(-total // range_bytes))
+    splitters = sampled_splitters(chunks.select(F.explode("leads").alias("lead")), parts)
 
     texts = chunks.select("chunk", "n_bytes", "ids", "offsets", "texts")
     keys = texts.mapInArrow(_anchor_keys(parts), "bucket bigint, chunk bigint, keys binary, several binary")

@@ -22,7 +22,7 @@ from lotshift.llm.language_id import identify_languages, learn_profiles, text_ve
 from lotshift.llm.length_buckets import TOKEN_BUDGET, optimal_boundaries, pack_by_length
 from lotshift.llm.license_scan import find_notices
 from lotshift.llm.line_dedup import remove_repeated_lines
-from lotshift.llm.repeated_text import remove_repeated_passages
+from lotshift.llm.repeated_text import remove_repeated_passages, sampled_splitters
 from lotshift.llm.text_fingerprints import fingerprint_texts, likeness
 from lotshift.llm.token_counts import count_tokens
 
@@ -51,7 +51,8 @@ def documents(spark, texts):
     return spark.createDataFrame(texts, SCHEMA).repartition(3).cache()
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("sizes", [{}, {"chunk_bytes": 3000, "range_bytes": 5000}])
+def test_repeated_passages(documents, texts, sizes):
     first, expected = {}, {}
     for doc, text, *_ in texts:
         data = (text or "").encode()
@@ -61,10 +62,18 @@ def test_repeated_passages(documents, texts):
                 gone.update(range(k, k + 50))
         kept = bytes(b for k, b in enumerate(data) if k not in gone)
         expected[doc] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest())
-    got = {r[0]: tuple(r)[1:] for r in remove_repeated_passages(documents, with_text=False).collect()}
+    got = {r[0]: tuple(r)[1:] for r in remove_repeated_passages(documents, with_text=False, **sizes).collect()}
     assert got == expected
 
 
+def test_a_common_beginning_is_split(spark):
+    """All anchors begin with the same 16 bytes, and a third of them are equal."""
+    leads = spark.range(3000).select(F.encode(F.concat(F.lit("the same start, "), F.lpad(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).cast("string"), 8, "0")), "UTF-8").alias("lead"))
+    splitters = sampled_splitters(leads, 10)
+    counts = np.bincount(np.searchsorted(splitters, np.array([bytes(r.lead) for r in leads.collect()], splitters.dtype), side="right"))
+    assert len(counts) >= 6 and sorted(counts)[-2] < 600 and 1000 <= max(counts) < 1600
+
+
 @pytest.mark.parametrize("tile", [96, 4])
 def test_near_duplicates(documents, texts, tile, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
