@@ -194,9 +194,10 @@ def _suffixes(buckets: int, splitters: np.ndarray) -> Callable:
         later[order] = ids[order] > ids[order][first][group]
         part = np.searchsorted(splitters, np.ascontiguousarray(around[:, :ANCHOR]).view(splitters.dtype)[:, 0], side="right")
         out = {c: [] for c in ("part", "chunk", "ids", "places", "around", "decided")}
-        for p in np.unique(part):
-            own = part == p
-            go, stay = own & ~later, own & later
+        by_part = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[by_part], return_index=True)
+        for p, own in zip(parts, np.split(by_part, starts[1:])):
+            go, stay = own[~later[own]], own[later[own]]
             decided = np.stack([places[stay], _all_shifts(before[stay], after[stay])], axis=1)
             for name, value in zip(out, (p, chunk.number, *_packed(ids[go], places[go].astype(np.int64)), pa.compress(around[go].tobytes(), "zstd", asbytes=True), *_packed(decided.astype(np.int64)))):
                 out[name].append(value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from lotshift.llm import jaccard_join, language_id
 from lotshift.llm.decontamination import find_passages
 from lotshift.llm.jaccard_join import link_documents
-from lotshift.llm.jobs import document_batches, tokenizer_path
+from lotshift.llm.jobs import document_batches, document_languages, tokenizer_path
 from lotshift.llm.language_id import identify_languages, learn_profiles, text_vectors
 from lotshift.llm.length_buckets import TOKEN_BUDGET, optimal_boundaries, pack_by_length
 from lotshift.llm.license_scan import find_notices
@@ -214,6 +215,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang or "und") and 0 <= r.score <= 1 for r in found) and len(found) == 42
 
 
+def test_languages_of_the_given_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
+    rows = document_languages(spark, folder).join(labels, "doc_id").where("held_out and lang is not null and lang_pred != 'und'").collect()
+    assert rows and sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
+
+
 def test_no_language_is_named_where_none_is_labelled(documents, texts):
     found = identify_languages(documents, learn_profiles(documents.withColumn("lang", F.lit(None).cast("string")))).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {d: None if re.search("[a-z]", t or "") else "und" for d, t, *_ in texts}
@@ -257,6 +265,17 @@ def test_batches_hold_every_document_once(documents, texts):
     assert optimal_boundaries([1, 2, 9, 10], [5, 5, 1, 1], 2) == [2, 10]
 
 
+def test_boundaries_pad_least_of_all_choices():
+    rng = random.Random(3)
+    for _ in range(60):
+        lengths = sorted(rng.sample(range(1, 60), rng.randint(1, 8)))
+        counts, buckets = [rng.randint(0, 9) for _ in lengths], rng.randint(1, 5)
+        padding = lambda ends: sum(n * (min(e for e in ends if e >= x) - x) for x, n in zip(lengths, counts))
+        choices = [[*c, lengths[-1]] for k in range(min(buckets, len(lengths))) for c in itertools.combinations(lengths[:-1], k)]
+        ends = optimal_boundaries(lengths, counts, buckets)
+        assert len(ends) <= buckets and padding(ends) == min(map(padding, choices))
+
+
 def test_one_very_long_text_leaves_the_other_buckets(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 300 + 1).alias("n"))
     longest = spark.createDataFrame([(-1, 50_000_000)], "doc_id long, n long")
