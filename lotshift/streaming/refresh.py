@@ -15,9 +15,10 @@ does grows with what those keys touch, not with the panel:
    are closed under "shares a row" until nothing new is added, starting from
    the lots and sites of the changed rows before and after the change.  The
    closure reads table ``<prefix>links``, the distinct (lot, site) pairs the
-   panel has held: one row per pair instead of one per lot-year.  Pairs are
-   only ever added; a pair a later delivery made stale can only widen the
-   slice, and a wider slice is recomputed just as exactly.
+   panel has held, with the bucket of their rows: one row per pair instead of
+   one per lot-year.  Pairs are only ever added; a pair a later delivery made
+   stale can only widen the slice, and a wider slice is recomputed just as
+   exactly.  Only the buckets that hold rows of the slice are read.
 3. The repaired history and the located stock are recomputed for that slice
    only and replace it in tables ``<prefix>history`` (bucketed by site) and
    ``<prefix>stock`` (bucketed by lot), rewriting only the buckets of the
@@ -126,13 +127,23 @@ def affected_slice(links: DataFrame, seed_lots: DataFrame, seed_sites: DataFrame
         sizes = grown
 
 
+def panel_links(panel: DataFrame, buckets: int) -> DataFrame:
+    """The distinct lots and sites of normalized panel rows, and the buckets that hold their rows."""
+    return panel.select("lot_key", "site_key", key_bucket(buckets)).distinct()
+
+
+def buckets_of(links: DataFrame, sites: DataFrame) -> list[int]:
+    """The panel buckets that hold rows of ``sites``; at most as many values as there are buckets."""
+    return sorted(r[0] for r in links.join(sites, "site_key", "left_semi").select("bucket").distinct().collect())
+
+
 def _rebuild_all(
     session: SparkSession, base: DataFrame, winners: DataFrame, zones: DataFrame, names: dict[str, str], rules: Rules, buckets: int
 ) -> None:
     merged = merge_updates(base, winners).select(*MERGED_COLUMNS, key_bucket(buckets))
     write_table(merged.write.mode("overwrite").partitionBy("bucket").format("parquet"), session, names["panel"])
     panel = normalize_lots(positioned(session.table(names["panel"])))
-    write_table(panel.select("lot_key", "site_key").distinct().write.mode("overwrite").format("parquet"), session, names["links"])
+    write_table(panel_links(panel, buckets).write.mode("overwrite").format("parquet"), session, names["links"])
     _save_bucketed(history_rows(panel, zones, rules), names["history"], "site_key", buckets)
     _save_bucketed(stock_rows(panel, zones, rules), names["stock"], "lot_key", buckets)
 
@@ -155,10 +166,11 @@ def _apply_changes(
     seed_lots = before.select("lot_key").unionByName(after_rows.select("lot_key"))
     seed_sites = before.select("site_key").unionByName(after_rows.select("site_key"))
 
-    new_links = cut_lineage(after_rows.select("lot_key", "site_key").distinct())
+    new_links = cut_lineage(panel_links(after_rows, buckets))
     links = session.table(names["links"]).unionByName(new_links)
     sites, lots = affected_slice(links, seed_lots, seed_sites)
-    panel = normalize_lots(positioned(stored.where(~F.col("bucket").isin(touched)).unionByName(merged)))
+    others = stored.where(F.col("bucket").isin([b for b in buckets_of(links, sites) if b not in touched]))
+    panel = normalize_lots(positioned(others.unionByName(merged)))
     rows = cut_lineage(panel.join(sites, "site_key", "left_semi"))
     history = session.table(names["history"])
     stock = session.table(names["stock"])

@@ -13,7 +13,7 @@ from lotshift.plans.conversions import history_rows
 from lotshift.plans.panel import normalize_lots
 from lotshift.plans.reports import REPORT_TABLES, write_reports
 from lotshift.plans.stock import stock_rows
-from lotshift.streaming.refresh import affected_slice, panel_with_deliveries, refresh_reports, replace_buckets
+from lotshift.streaming.refresh import affected_slice, buckets_of, panel_with_deliveries, refresh_reports, replace_buckets
 from lotshift.streaming.updates import new_checkpoint, progress_of
 from tests.conftest import data_dir, rows_of_spark
 
@@ -61,6 +61,13 @@ def test_affected_slice_is_the_connected_part(spark):
     assert {r[0] for r in lots.collect()} == {"a", "b", "d"}
 
 
+def test_only_buckets_with_rows_of_the_sites_are_read(spark):
+    # Made-up keys: the rows of site S lie in two buckets, W has none.
+    links = spark.createDataFrame([("a", "S", 3), ("b", "S", 0), ("c", "T", 5)], "lot_key string, site_key string, bucket int")
+    chosen = lambda *sites: buckets_of(links, spark.createDataFrame([(s,) for s in sites], "site_key string"))
+    assert (chosen("S", "W"), chosen("T"), chosen("W")) == ([0, 3], [5], [])
+
+
 def test_replace_buckets_clears_emptied_buckets(spark):
     rows = spark.createDataFrame([(i, i % 4) for i in range(12)], "id long, bucket int")
     rows.write.mode("overwrite").partitionBy("bucket").format("parquet").saveAsTable("bucket_probe")
