@@ -22,7 +22,6 @@ from lotshift.llm.text_arrays import slices
 
 DIMENSIONS = 1024
 LETTERS = 128
-SAMPLE_PER_LANGUAGE = 5000
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 1024
 BLOCK = 4096
 LEAST_TEXTS = 100
@@ -106,21 +105,16 @@ class LanguageProfiles:
         return names, np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float)
 
 
-def learn_profiles(
-    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", sample: int = SAMPLE_PER_LANGUAGE
-) -> LanguageProfiles:
+def learn_profiles(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageProfiles:
     """Profiles of all languages among the labelled texts.
 
-    Each language is learned from a hash sample of about ``sample`` texts (all,
-    if it has fewer), in which copies of a text count once.  NULL languages and
-    NULL texts are left out.  The driver receives one vector a language.  If
-    nothing is labelled, there are no languages.
+    Each language is learned from all of its texts, in which copies of a text
+    count once.  NULL languages and NULL texts are left out.  The driver receives
+    one vector a language.  If nothing is labelled, there are no languages.
     """
-    chosen = _sample(labelled, text_column, language_column, sample)
-    if chosen is None:
-        return LanguageProfiles([], np.zeros((0, DIMENSIONS)))
     sums = (
-        chosen.mapInArrow(_sum_by_language, "lang string, vector array<double>")
+        _labelled_texts(labelled, text_column, language_column).dropDuplicates()
+        .mapInArrow(_sum_by_language, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
         .groupBy("lang", "pos").agg(F.sum("col").alias("value"))
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("values"))
@@ -129,14 +123,9 @@ def learn_profiles(
     return LanguageProfiles([lang for lang, _ in sums], unit(np.array([x for _, x in sums], float).reshape(-1, DIMENSIONS)))
 
 
-def _sample(labelled: DataFrame, text_column: str, language_column: str, sample: int) -> DataFrame | None:
-    """About ``sample`` distinct texts of each language, as ``text`` and ``lang``; None if nothing is labelled."""
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
-    counts = {lang: n for lang, n in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).collect()}
-    if not counts:
-        return None
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates()
+def _labelled_texts(labelled: DataFrame, text_column: str, language_column: str) -> DataFrame:
+    """``text`` and ``lang`` of the rows that have both."""
+    return labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).dropna()
 
 
 def _size(text: Column) -> Column:
@@ -144,20 +133,18 @@ def _size(text: Column) -> Column:
     return F.length(F.bin(F.length(F.regexp_replace(text, r"\P{L}+", ""))))
 
 
-def reaches_language(
-    labelled: DataFrame, profiles: LanguageProfiles, text_column: str = "text", language_column: str = "lang", sample: int = SAMPLE_PER_LANGUAGE
-) -> Column:
+def reaches_language(labelled: DataFrame, profiles: LanguageProfiles, text_column: str = "text", language_column: str = "lang") -> Column:
     """Condition on rows of :func:`identify_languages`: the text is like its language at all.
 
-    It fails where ``score`` is below half of what 99 % of the labelled texts with
-    about as many letters reach in that language.  A number of letters that fewer
-    than 100 of them have is held to the bound of shorter texts, which is lower;
-    without such a bound, the text passes.
+    It fails where ``score`` is below half of what 99 % of all labelled texts with
+    about as many letters reach in that language; copies of a text count once.  A
+    number of letters that fewer than 100 of them have is held to the bound of
+    shorter texts, which is lower; without such a bound, the text passes.
     """
-    chosen = _sample(labelled, text_column, language_column, sample)
-    if chosen is None:
-        return F.lit(True)
-    scored = identify_languages(chosen, profiles).groupBy("lang_pred", _size(F.col("text")).alias("size"))
+    found = identify_languages(_labelled_texts(labelled, text_column, language_column), profiles)
+    # Copies are told by two hashes, so that no text is shuffled.
+    one_each = found.select("lang", "lang_pred", "score", _size(F.col("text")).alias("size"), F.xxhash64("text"), F.hash("text")).distinct()
+    scored = one_each.groupBy("lang_pred", "size")
     reached = scored.agg(F.percentile_approx("score", 0.01, 10_000).alias("score"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
     bounds: dict[str, list[float]] = {}
     for lang, size, score, _ in reached.orderBy("lang_pred", "size").collect():

@@ -247,7 +247,15 @@ def test_equal_texts_have_equal_scores_anywhere(spark):
 
 def test_few_texts_copied_often_are_learned_whole(spark):
     copies = spark.range(20_000).select(F.concat(F.lit("text "), F.element_at(F.array(*map(F.lit, "abcde")), (F.col("id") % 5 + 1).cast("int"))).alias("text"), F.lit("xx").alias("lang"))
-    assert language_id._sample(copies, "text", "lang", sample=100).count() == 5
+    once = copies.distinct()
+    assert once.count() == 5 and (learn_profiles(copies).whole == learn_profiles(once).whole).all()
+
+
+def test_every_labelled_text_is_learned(spark):
+    made_up = [f"und der {''.join(chr(97 + int(d)) for d in str(k))}" for k in range(12_000)]
+    learned = learn_profiles(spark.createDataFrame([(t, "yy") for t in made_up], "text string, lang string"))
+    whole = sum(language_id.unit(text_vectors(pa.array(made_up[k : k + 1000]))[0]).sum(axis=0) for k in range(0, 12_000, 1000))
+    assert np.allclose(learned.vectors, language_id.unit(whole[None]), atol=1e-9)
 
 
 def test_tokens_match_the_library(documents, texts):
