@@ -57,13 +57,13 @@ def repaired_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """The stock with repaired areas and coordinates under ``rules``.
 
     Gives the same rows as chaining :func:`current_stock`,
-    :func:`repair_stock_area` and :func:`repair_stock_coords`, but shuffles the
-    panel once: one aggregation finds the newest row and both donors of every lot.
+    :func:`repair_stock_area` and :func:`repair_stock_coords`, but one
+    aggregation over the rows of the stock's lots finds both donors.
     """
-    newest = F.min_by(F.struct(*LOT_COLUMNS), position(NEWEST))
-    lots = panel.groupBy("lot_key").agg(newest.alias("__lot"), area_donor().alias("__area"), coordinate_donor().alias("__point"))
-    stock = lots.select("__lot.*", "__area.*", "__point.*").where(in_stock(rules))
-    stock = stock.withColumns(area_fixes(rules, office=rules.repair_office_area))
+    stock = current_stock(panel, rules)
+    lots = panel.join(stock.select("lot_key"), "lot_key", "left_semi").groupBy("lot_key")
+    donors = lots.agg(area_donor().alias("__area"), coordinate_donor().alias("__point")).select("lot_key", "__area.*", "__point.*")
+    stock = stock.join(donors, "lot_key", "left").withColumns(area_fixes(rules, office=rules.repair_office_area))
     if rules.repair_stock_coords:
         stock = stock.withColumns(coordinate_fixes())
     return stock.select(*LOT_COLUMNS, "donor_year")
