@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotshift.config import SCRIPT, Rules
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donor, area_donors, coordinate_donor, coordinate_donors
-from lotshift.operators.ordering import NEWEST, keep_first, position
+from lotshift.operators.ordering import NEWEST, keep_first
 from lotshift.operators.spatial import locate_points
 from lotshift.plans.conversions import area_fixes, repair_areas
 from lotshift.schema import LOT_COLUMNS
@@ -17,8 +17,10 @@ from lotshift.schema import LOT_COLUMNS
 
 def current_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Each lot's newest row, kept when it is from ``rules.stock_year`` and in
-    ``rules.borough``.  A lot with any later row drops out."""
-    return keep_first(panel, ["lot_key"], NEWEST).where(in_stock(rules)).select(*LOT_COLUMNS)
+    ``rules.borough``.  A lot with any later row drops out.
+
+    Rows from before that year decide nothing, so they are neither sorted nor shuffled."""
+    return keep_first(panel.where(F.col("year") >= rules.stock_year), ["lot_key"], NEWEST).where(in_stock(rules)).select(*LOT_COLUMNS)
 
 
 def in_stock(rules: Rules) -> Column:
