@@ -58,7 +58,10 @@ def latest_site_rows(panel: DataFrame) -> DataFrame:
 
 def newest_row_per_lot(panel: DataFrame) -> DataFrame:
     """Each lot's first row, newest year first, ties by input position."""
-    return keep_first(panel, ["lot_key"], NEWEST).select(*LOT_COLUMNS)
+    # First the years of a lot come together, in tasks of even size: little is sorted at a time,
+    # and one row a lot goes on.  A lot with very many rows spans several tasks.
+    together = panel.withColumn("__lot", F.xxhash64("lot_key")).hint("rebalance", "__lot")
+    return keep_first(together, ["lot_key"], NEWEST).select(*LOT_COLUMNS)
 
 
 def office_rows_first_of_site(panel: DataFrame) -> DataFrame:
