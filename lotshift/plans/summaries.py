@@ -216,12 +216,14 @@ def lot_year_gaps(panel: DataFrame) -> DataFrame:
 def duplicate_lot_years(panel: DataFrame) -> DataFrame:
     """Lot-years with more than one row; how many of them differ in content."""
     content = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])
-    groups = panel.groupBy("lot_key", "year").agg(
+    # Whole rows are compared only where there are several.
+    repeated = panel.groupBy("lot_key", "year").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    groups = join_back(panel, repeated, ["lot_key", "year"], "left_semi").groupBy("lot_key", "year").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(content).alias("n_distinct"),
         F.min("src_row").alias("min_src_row"),
     )
-    return groups.where(F.col("n_rows") > 1).select(
+    return groups.select(
         "lot_key", "year", "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"), "min_src_row"
     )
 
