@@ -71,7 +71,8 @@ def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_lot_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the panel, derive its keys and write it as table ``lot_panel``
     partitioned by year; returns the written table."""
-    name = sinks.save_table(lot_panel(spark, tables_dir), "lot_panel", partition_by=["year"])
+    # Tasks of even size, of a year or a part of one, have little to sort and write few files.
+    name = sinks.save_table(lot_panel(spark, tables_dir).hint("rebalance", "year"), "lot_panel", partition_by=["year"])
     return spark.table(name).select(*LOT_COLUMNS)
 
 
