@@ -206,13 +206,14 @@ def refresh_reports(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        changes = cut_lineage(batch)  # read several times
         zones = cut_lineage(parse_zone_features(read_zone_features(session, table_path(tables_dir, "zone_features"))))
         if batch_id == 0 or not session.catalog.tableExists(names["panel"]):
             base = read_panel(session, table_path(tables_dir, "tax_lots"))
-            _rebuild_all(session, base, batch, zones, names, rules, buckets)
+            _rebuild_all(session, base, changes, zones, names, rules, buckets)
             note_progress(session, names["panel"], source, progress)
         else:
-            _apply_changes(session, cut_lineage(batch), zones, names, rules, buckets)
+            _apply_changes(session, changes, zones, names, rules, buckets)
         publish(session)
 
     def publish(session: SparkSession) -> None:
