@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotshift.schema import PANEL_COLUMNS, SNAPSHOT_COLUMNS
-from lotshift.session import cut_lineage, table_name
+from lotshift.session import table_name
 from lotshift.sources.sinks import switch_partitions, write_table
 
 MERGED_COLUMNS = ["src_row", "update_id", *SNAPSHOT_COLUMNS]
@@ -98,8 +98,7 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, bucket
 
     Only the (year, bucket) partitions holding a delivered key are read and
     rewritten; every other partition is left as it is.  The merged partitions
-    are first materialized in the checkpoint folder, so the table is never
-    read and written by the same job.  Each partition is switched to its new
+    are written once, to a new folder.  Each partition is switched to its new
     files once all are written, so a stop never loses rows, and because the
     merge is idempotent, a rerun after a stop leaves the same table.
     """
@@ -113,5 +112,5 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, bucket
     stored = spark.table(table).where(F.col("year").isin(years) & F.col("bucket").isin(ids))
     current = stored.join(F.broadcast(touched), ["year", "bucket"], "left_semi")
     merged = merge_updates(current, updates).withColumn("bucket", key_bucket(buckets))
-    switch_partitions(cut_lineage(merged), table)
+    switch_partitions(merged, table)
     return table

@@ -96,7 +96,8 @@ def switch_partitions(df: DataFrame, table: str) -> None:
     is told, partition by partition, where its files are now.  Each partition is
     whole at all times, old or new.  Files that this process wrote are deleted
     once it has replaced them; those of earlier runs stay until the table is
-    written anew.  ``df`` is read twice.  Partition values are whole numbers.
+    written anew.  ``df`` is read once, before anything is switched, so it may
+    read ``table`` itself.  Partition values are whole numbers.
     """
     spark = df.sparkSession
     keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
@@ -105,7 +106,8 @@ def switch_partitions(df: DataFrame, table: str) -> None:
     df.select(*spark.table(table).columns).write.partitionBy(*keys).parquet(version)
     known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     # One row per partition, not per data row.
-    parts = [[f"{k}={int(row[k])}" for k in keys] for row in df.select(*keys).distinct().collect()]
+    written = spark.read.schema(spark.table(table).schema).parquet(version)
+    parts = [[f"{k}={int(row[k])}" for k in keys] for row in written.select(*keys).distinct().collect()]
     with ThreadPoolExecutor(16) as pool:
         list(pool.map(lambda p: point_partition(spark, table, p, f"{version}/{'/'.join(p)}", "/".join(p) in known), parts))
     spark.catalog.refreshTable(table)
