@@ -300,9 +300,9 @@ def history_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every site with both uses, and the rule that keeps it off report 1 (or ``listed``)."""
     panel = lot_panel(spark, tables_dir)
-    rows = cut_lineage(pan.site_year_area(panel))
+    profile = conv.site_profile(pan.site_year_area(panel))
     history = cut_lineage(conv.history_rows(panel, zone_layer(spark, tables_dir), SCRIPT))
-    return rep.candidate_outcomes(conv.site_profile(rows), history, panel)
+    return rep.candidate_outcomes(profile, history, panel)
 
 
 def nearest_conversions(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
