@@ -459,7 +459,8 @@ def identify_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_conversions_by_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change from office to housing: was the building converted or replaced, and does report 1 list it?"""
-    rows = cut_lineage(site_year_area(spark, tables_dir))
+    used = ["site_key", "year", "src_row", "category", "site_area", "class_group", "year_built", "year_alter1"]
+    rows = cut_lineage(site_year_area(spark, tables_dir).select(*used))
     return per.check_conversions(rows, conv.site_profile(rows), _matched_permits(spark, tables_dir), listed(spark, tables_dir))
 
 
