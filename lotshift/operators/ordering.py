@@ -83,6 +83,20 @@ def join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return df.join(other, same, how).drop(*renamed.values())
 
 
+#: So many keys of a few dozen bytes are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, a table with that column alone.
+
+    The keys are counted first.  If they are few, they go to every task, and no
+    row of ``df`` is shuffled.
+    """
+    keys = cut_lineage(keys.distinct())
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_semi").select(*df.columns)
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """All rows, plus boolean ``name`` that is true on each key's first row."""
     pos = position(order)

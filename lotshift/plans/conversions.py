@@ -23,7 +23,7 @@ from lotshift.config import HISTORY_GROUPS, OFF, RES, SCRIPT, Rules
 from lotshift.functions.aggregates import any_strict, count_levels, median_where, strict_sum, value_at_first, value_at_last
 from lotshift.functions.columns import member_of, replace_zero, zero_to_null
 from lotshift.operators.fill import area_donors
-from lotshift.operators.ordering import CHRONO, NEWEST, keep_first, position
+from lotshift.operators.ordering import CHRONO, NEWEST, keep_first, position, rows_of
 from lotshift.operators.spatial import first_zone
 from lotshift.plans.panel import sites_with, use_category
 from lotshift.session import cut_lineage
@@ -177,7 +177,7 @@ def area_fixes(rules: Rules = SCRIPT, office: bool = False) -> dict[str, F.Colum
 def repair_history(located: DataFrame, panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
     """Located history rows with areas repaired from the lot's newest panel
     row with building area above 0, plus ``donor_year``."""
-    donors = area_donors(panel.join(located.select("lot_key").distinct(), "lot_key", "left_semi"))
+    donors = area_donors(rows_of(panel, located.select("lot_key"), "lot_key"))
     return repair_areas(located, donors, rules)
 
 
@@ -199,11 +199,11 @@ def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> D
         F.count_if(is_off()).alias("__n_off"),
         F.count_if(is_res() & in_borough).alias("__n_res_here"),
     )
-    flags = cut_lineage(flags)
     # Only sites with both uses and a RES row in the borough can pass the gate.
     # The rest, unmatched records of all boroughs among them, go no further.
     keep = flags.where((F.col("__n_classes") > 1) & (F.col("__n_off") > 0) & (F.col("__n_res_here") > 0)).select("site_key")
-    rows = classified.join(keep, "site_key", "left_semi").select(*classified.columns)
+    # What is left is read several times, the panel only twice.
+    rows = cut_lineage(rows_of(classified, keep, "site_key"))
     if rules.null_zero_areas:
         rows = rows.withColumn("bldg_area", zero_to_null("bldg_area"))
         totals = rows.groupBy("site_key", "year").agg(
