@@ -37,12 +37,15 @@ def match_permits(permits: DataFrame, panel: DataFrame) -> DataFrame:
     its address and postal code.  ``ambiguous``: several did.  ``none``: none did.
     Sites whose key lacks a part are never matched.
     """
-    rows = panel.where(~F.contains("site_key", F.lit("NA"))).select("site_key", plain_address("address").alias("place"), "zip_code").distinct()
+    rows = panel.where(~F.contains("site_key", F.lit("NA"))).select("site_key", "address", "zip_code")
     sites = rows.select("site_key").distinct().withColumn("known", F.lit(True))
-    # An address with many sites needs to tell only that it has more than one.
+    # An address with many sites needs to tell only that it has more than one.  It comes
+    # once a year, so rows that write it alike are put together before it is spelled out.
+    written = rows.where("trim(zip_code) != ''").groupBy("address", "zip_code").agg(F.min("site_key").alias("site"), F.max("site_key").alias("last_site"))
     places = (
-        rows.where("place is not null and trim(zip_code) != ''").groupBy("place", "zip_code")
-        .agg(F.min("site_key").alias("site"), F.max("site_key").alias("last_site")))
+        written.withColumn("place", plain_address("address")).groupBy("place", "zip_code")
+        # A blank address has no site.
+        .agg(F.min(F.when(F.col("place").isNotNull(), F.col("site"))).alias("site"), F.max("last_site").alias("last_site")))
     keyed = permits.withColumns({"own_key": unpack_key("bbl"), "place": plain_address("address")})
     found = join_back(join_back(keyed, sites.withColumnRenamed("site_key", "own_key"), ["own_key"], "left"), places, ["place", "zip_code"], "left")
     one = F.col("site") == F.col("last_site")

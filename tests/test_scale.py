@@ -84,7 +84,8 @@ def test_a_merge_writes_its_rows_once(spark, folder):
 
 
 def test_addresses_are_put_together_before_they_are_spelled_out(spark, panel):
-    filings = spark.createDataFrame([(1, "x", "1 main street", "1", 5)], "permit_id int, bbl string, address string, zip_code string, building_id int")
+    filings = spark.createDataFrame([(1, None, "1 main street", "1", 5)], "permit_id int, bbl long, address string, zip_code string, building_id int")
     plan = plan_of(permits.match_permits(filings, panel))
-    assert "Aggregate [address" in plan and "STREET" not in plan[plan.rindex("Aggregate [address") :]
+    before = plan[plan.rindex("Aggregate [address") :].split("\n", 1)[1]
+    assert "address" in before and "STREET" not in before
     assert [r.match for r in permits.match_permits(filings, panel).collect()] == ["ambiguous"]
