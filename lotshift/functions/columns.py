@@ -82,17 +82,19 @@ def compose_key(*parts: Column | str, whole: tuple[Column | str, ...] = ()) -> C
 def unpack_key(packed: Column | str) -> Column:
     """Decode a packed lot key (digit, block, four-digit lot) into ``d_block_lot``.
 
-    The decimal text splits into its first character, the middle up to the
-    fifth-last character and the last four characters, each read as a number.
-    0 and NULL mean "no key" and give NULL, so ``1000160100`` becomes
-    ``1_16_100``.
+    ``packed`` is a whole number.  Its decimal text splits into its first
+    character, the middle up to the fifth-last character and the last four
+    characters, each read as a number.  0 and NULL mean "no key" and give NULL,
+    so ``1000160100`` becomes ``1_16_100``.
     """
     p = as_col(packed)
     text = p.cast("string")
     head = text.substr(F.lit(1), F.lit(1))
     middle = text.substr(F.lit(2), F.length(text) - F.lit(5))
     tail = F.substring(text, -4, 4)
-    return F.when(p.isNull() | (p == 0), F.lit(None).cast("string")).otherwise(compose_key(head, middle, tail))
+    # Pieces of a whole number are whole: every row has a key, and reading them as decimals costs several times as much.
+    parts = tuple(part.try_cast("long") for part in (head, middle, tail))
+    return F.when(p.isNull() | (p == 0), F.lit(None).cast("string")).otherwise(compose_key(whole=parts))
 
 
 def lenient_long(c: Column | str) -> Column:
@@ -115,14 +117,10 @@ def parse_mdy(c: Column | str, pivot: int = 69) -> Column:
     and dates that do not exist give NULL.
     """
     c = as_col(c)
-    parts = F.split(c, "/")
-    m = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    d = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    ytext = F.try_element_at(parts, F.lit(3))
-    y2 = ytext.try_cast("int")
-    y = F.when(F.length(ytext) == 4, y2).when(y2 >= pivot, y2 + 1900).otherwise(y2 + 2000)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    # Java compiles no long methods, and a panel row has many expressions: this one is kept short.
+    century = F.when(c.rlike("/[0-9]{4}$"), "").when(F.substring(c, -2, 2) >= f"{pivot:02d}", "19").otherwise("20")
+    text = F.concat(century, F.regexp_replace(c, DATE_SHAPE, "$3-$1-$2"))
+    return F.when(c.rlike(DATE_SHAPE), text.try_cast("date"))
 
 
 def class_group(bldg_class: Column | str = "bldg_class") -> Column:

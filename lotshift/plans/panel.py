@@ -47,8 +47,8 @@ def normalize_lots(raw: DataFrame) -> DataFrame:
             "class_group": class_group("bldg_class"),
         }
     )
-    # block and lot are integers by the schema, so they need no number reading.
-    with_lot = with_boro.withColumn("lot_key", compose_key("boro_code", whole=("block", "lot")))
+    # The borough code is one character, and block and lot are integers by the schema.
+    with_lot = with_boro.withColumn("lot_key", compose_key(whole=(F.col("boro_code").try_cast("long"), "block", "lot")))
     return with_lot.withColumn("site_key", F.coalesce("parent_key", "lot_key")).select(*LOT_COLUMNS)
 
 

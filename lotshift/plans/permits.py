@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotshift.functions.columns import as_col, unpack_key
 from lotshift.operators.ordering import join_back
 from lotshift.plans.conversions import is_off, is_res
+from lotshift.session import cut_lineage
 
 # Words of addresses that are written in two ways.
 SHORT_WORDS = {"ST": "STREET", "AVE": "AVENUE", "W": "WEST", "E": "EAST"}
@@ -20,10 +21,11 @@ ALTERATION, DEMOLITION, NEW_BUILDING = "ALTERATION", "DEMOLITION", "NEW BUILDING
 
 def plain_address(address: Column | str) -> Column:
     """An address in upper case with single spaces and long words; NULL if blank."""
-    text = F.trim(F.regexp_replace(F.upper(as_col(address)), " +", " "))
+    # Two spaces between words give each word spaces of its own, so plain replacement finds every one.
+    text = F.concat(F.lit(" "), F.regexp_replace(F.upper(as_col(address)), " +", "  "), F.lit(" "))
     for short, long in SHORT_WORDS.items():
-        text = F.regexp_replace(text, f"(?<![^ ]){short}(?![^ ])", long)
-    return F.nullif(text, F.lit(""))
+        text = F.replace(text, F.lit(f" {short} "), F.lit(f" {long} "))
+    return F.nullif(F.trim(F.replace(text, F.lit("  "), F.lit(" "))), F.lit(""))
 
 
 def kind_of_work(work: Column | str = "work") -> Column:
@@ -37,10 +39,12 @@ def match_permits(permits: DataFrame, panel: DataFrame) -> DataFrame:
     its address and postal code.  ``ambiguous``: several did.  ``none``: none did.
     Sites whose key lacks a part are never matched.
     """
-    rows = panel.where(~F.contains("site_key", F.lit("NA"))).select("site_key", "address", "zip_code")
+    # A site has the same few addresses year after year.  One row for each is all that is
+    # looked up, and one pass over the panel finds them.
+    rows = cut_lineage(panel.where(~F.contains("site_key", F.lit("NA"))).select("site_key", "address", "zip_code").distinct())
     sites = rows.select("site_key").distinct().withColumn("known", F.lit(True))
-    # An address with many sites needs to tell only that it has more than one.  It comes
-    # once a year, so rows that write it alike are put together before it is spelled out.
+    # An address with many sites needs to tell only that it has more than one.
+    # Rows that write it alike are put together before it is spelled out.
     written = rows.where("trim(zip_code) != ''").groupBy("address", "zip_code").agg(F.min("site_key").alias("site"), F.max("site_key").alias("last_site"))
     places = (
         written.withColumn("place", plain_address("address")).groupBy("place", "zip_code")

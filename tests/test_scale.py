@@ -89,3 +89,8 @@ def test_addresses_are_put_together_before_they_are_spelled_out(spark, panel):
     before = plan[plan.rindex("Aggregate [address") :].split("\n", 1)[1]
     assert "address" in before and "STREET" not in before
     assert [r.match for r in permits.match_permits(filings, panel).collect()] == ["ambiguous"]
+
+
+def test_permits_take_one_pass_over_the_panel(spark, panel):
+    filings = spark.createDataFrame([(1, None, "1 main street", "1", 5)], "permit_id int, bbl long, address string, zip_code string, building_id int")
+    assert "Relation [" not in plan_of(permits.match_permits(filings, panel))
