@@ -307,7 +307,7 @@ def candidate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_conversions(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
     """For every office of the stock, the nearest buildings that were converted to housing."""
-    stock = stk.repaired_stock(lot_panel(spark, tables_dir))
+    stock = stk.repaired_stock(lot_panel(spark, tables_dir), only=is_office_class())
     return comp.nearest_conversions(stock, _history(spark, tables_dir), count)
 
 

@@ -9,6 +9,7 @@ from lotshift.functions.columns import is_office_class
 from lotshift.operators.nearest import nearest_points
 from lotshift.operators.ordering import NEWEST, join_back, keep_first
 from lotshift.plans.reports import conversion_events, label_events, site_labels
+from lotshift.session import cut_lineage
 
 NEAREST_COLUMNS = ["lot_key", "rank", "site_key", "distance_m", "address", "conv_year", "conv_area"]
 
@@ -22,7 +23,8 @@ def nearest_conversions(stock: DataFrame, history: DataFrame, count: int = 5) ->
     """
     placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     sites = keep_first(history.where(placed).select("site_key", "year", "src_row", "lon", "lat"), ["site_key"], NEWEST)
-    offices = stock.where(placed & is_office_class()).select("lot_key", F.col("site_key").alias("own_site"), "lon", "lat")
+    # Read twice: for the places to search from, and for the lots that stand there.
+    offices = cut_lineage(stock.where(placed & is_office_class()).select("lot_key", F.col("site_key").alias("own_site"), "lon", "lat"))
     # One more than asked for, as one of them may be the office's own site.
     found = nearest_points(offices, sites, count + 1)
     # Many lots can stand at one spot, which has a few rows here.

@@ -203,7 +203,7 @@ def history_rows(panel: DataFrame, zones: DataFrame, rules: Rules = SCRIPT) -> D
     # The rest, unmatched records of all boroughs among them, go no further.
     keep = flags.where((F.col("__n_classes") > 1) & (F.col("__n_off") > 0) & (F.col("__n_res_here") > 0)).select("site_key")
     # What is left is read several times, the panel only twice.
-    rows = cut_lineage(rows_of(classified, keep, "site_key"))
+    rows = cut_lineage(rows_of(panel, keep, "site_key").withColumn("category", use_category(rules)))
     if rules.null_zero_areas:
         rows = rows.withColumn("bldg_area", zero_to_null("bldg_area"))
         totals = rows.groupBy("site_key", "year").agg(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from lotshift.config import SCRIPT, Rules
 from lotshift.functions.columns import member_of
 from lotshift.operators.fill import area_donor, area_donors, coordinate_donor, coordinate_donors
-from lotshift.operators.ordering import NEWEST, keep_first
+from lotshift.operators.ordering import NEWEST, keep_first, rows_of
 from lotshift.operators.spatial import locate_points
 from lotshift.plans.conversions import area_fixes, repair_areas
 from lotshift.schema import LOT_COLUMNS
+from lotshift.session import cut_lineage
 
 
 def current_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
@@ -55,15 +56,19 @@ def locate_stock(stock: DataFrame, zones: DataFrame, **spatial) -> DataFrame:
     return locate_points(stock, zones, how="left", **spatial).select(*stock.columns, "zone_id", "neighborhood")
 
 
-def repaired_stock(panel: DataFrame, rules: Rules = SCRIPT) -> DataFrame:
+def repaired_stock(panel: DataFrame, rules: Rules = SCRIPT, only: Column | None = None) -> DataFrame:
     """The stock with repaired areas and coordinates under ``rules``.
 
+    ``only`` is a test on columns that are not repaired; rows that fail it are left out first.
+
     Gives the same rows as chaining :func:`current_stock`,
     :func:`repair_stock_area` and :func:`repair_stock_coords`, but one
     aggregation over the rows of the stock's lots finds both donors.
     """
     stock = current_stock(panel, rules)
-    lots = panel.join(stock.select("lot_key"), "lot_key", "left_semi").groupBy("lot_key")
+    # It is read twice: to find its lots' donors, and to be repaired.
+    stock = cut_lineage(stock if only is None else stock.where(only))
+    lots = rows_of(panel, stock.select("lot_key"), "lot_key").groupBy("lot_key")
     donors = lots.agg(area_donor().alias("__area"), coordinate_donor().alias("__point")).select("lot_key", "__area.*", "__point.*")
     stock = stock.join(donors, "lot_key", "left").withColumns(area_fixes(rules, office=rules.repair_office_area))
     if rules.repair_stock_coords:

@@ -14,6 +14,7 @@ from lotshift.plans import permits, stock, summaries, updates
 from lotshift.plans.panel import normalize_lots
 from lotshift.schema import PANEL_SCHEMA
 from lotshift.sources.tables import read_panel_csv
+from tests.conftest import data_dir
 
 
 def plan_of(df) -> str:
@@ -42,6 +43,14 @@ def test_both_donors_come_from_lots_of_the_stock(panel):
     assert "LeftSemi" in plan_of(stock.repaired_stock(panel)) and stock.repaired_stock(panel).count() == 10
 
 
+def test_only_the_wanted_stock_is_repaired(panel):
+    assert [r.lot for r in stock.repaired_stock(panel, only=F.col("lot") == 1).collect()] == [1]
+
+
+def test_offices_are_found_once_for_their_comparables(spark):
+    assert "Relation [src_row" not in plan_of(jobs.nearest_conversions(spark, data_dir("sf0.001")))
+
+
 def test_years_of_a_lot_come_together_before_they_are_sorted(panel):
     assert "RebalancePartitions" in plan_of(summaries.newest_row_per_lot(panel))
 
